@@ -122,11 +122,15 @@ def impute_feature_means(normalized: DataFrame, min_patients: int = 10) -> DataF
         .agg(F.collect_list("e").alias("eligible"))
         .scalar()
     )
-    per_patient = normalized.groupBy("patient_id").agg(F.collect_set(F.col("idx").cast("int")).alias("have"))
+    empty = F.array().cast("array<struct<idx:int,mean:double>>")
+    per_patient = (
+        normalized.groupBy("patient_id")
+        .agg(F.collect_set(F.col("idx").cast("int")).alias("have"))
+        .withColumn("eligible", F.coalesce(eligible, empty))
+    )
     gaps = per_patient.select(
         "patient_id",
-        F.explode(F.filter(F.coalesce(eligible, F.array().cast("array<struct<idx:int,mean:double>>")),
-                           lambda e: ~F.array_contains(F.col("have"), e["idx"]))).alias("g"),
+        F.explode(F.filter(F.col("eligible"), lambda e: ~F.array_contains(F.col("have"), e["idx"]))).alias("g"),
     ).select("patient_id", F.col("g.idx").alias("idx"), F.col("g.mean").alias("feature_value"),
              F.lit(True).alias("imputed"))
     kept = normalized.select("patient_id", F.col("idx").cast("int").alias("idx"),
