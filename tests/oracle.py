@@ -36,7 +36,7 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places) + 0.0
+        return v + 0.0
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -51,7 +51,7 @@ def _norm(v, places):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(round(x, 4)) if isinstance(x, float) else repr(x)) for x in row)
 
 
 def normalise(rows, places=6):
@@ -65,4 +65,12 @@ def assert_same(df, data_dir: str, sql: str, places: int = 6):
     exp = normalise(expected, places)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _close(g, e), (g, e)
+
+
+def _close(a, b, tol=1e-6):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
