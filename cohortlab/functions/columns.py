@@ -63,7 +63,7 @@ def days_between(later: Column, earlier: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """Parse a ``yyyy-MM-dd`` string into a date; null unless it has exactly
     that shape and names a real day."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def strict_long(text: Column) -> Column:
