@@ -165,15 +165,16 @@ def committed_runs(spark: SparkSession, table_dir: str) -> list[str]:
 EVENT_TABLE_COLUMNS = ["feed_file", "line_no", "patient_id", "event_id", "event_description", "event_date", "value"]
 
 
-def ingest_event_lines(landing: DataFrame, table_dir: str) -> str:
+def ingest_event_lines(landing: DataFrame, table_dir: str, run_id: str | None = None) -> str:
     """Load event lines of files not yet in the ledger: valid rows go to
     ``events/run_id=...``, rejects with their reason to
     ``quarantine/run_id=...``, then the files are committed. Returns the run
-    id (files already loaded make an empty run that commits nothing)."""
+    id (files already loaded make an empty run that commits nothing). A
+    given ``run_id`` (such as a stream's batch id) is overwritten if rerun."""
     spark = landing.sparkSession
     loaded = read_ledger(spark, table_dir).select("feed_file").distinct()
     fresh = distinct_lines(landing, "events").join(loaded, "feed_file", "left_anti")
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     checkpoint_root(spark)
     parsed = parse_event_lines(fresh).checkpoint(eager=True)
     parsed.where(F.col("reason").isNull()).select(*EVENT_TABLE_COLUMNS).write.mode("overwrite").parquet(
