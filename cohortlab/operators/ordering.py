@@ -1,10 +1,12 @@
 """Running totals in a global order without funnelling rows into one task.
 
-A window with no ``partitionBy`` moves every row to a single partition. Here
-rows are range-partitioned on the sort key instead, running totals are taken
-inside each range, and each range adds the totals of all ranges before it
-(a table with one row per range). The partition assignment is checkpointed
-first so that every later pass sees the same ranges.
+A window with no ``partitionBy`` moves every row to a single partition. That
+is only done here for inputs whose row count has been checked to be small
+(``SMALL_ORDER_ROWS``). Larger inputs are range-partitioned on the sort key,
+running totals are taken inside each range, and each range adds the totals
+of all ranges before it (a table with one row per range). The input, and the
+partition assignment, are checkpointed so that every pass sees the same rows
+and ranges.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 from cohortlab.sources.workspace import checkpoint_root
 
 
+# Inputs up to this many rows are ordered by a single window task.
+SMALL_ORDER_ROWS = 1_000_000
+
+
 def _default_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -36,6 +42,12 @@ def running_totals(
     n = num_partitions or _default_parts(df)
     full_order = [F.col(c).asc() for c in group_cols] + list(order)
 
+    df = df.checkpoint(eager=True)
+    if df.count() <= SMALL_ORDER_ROWS:
+        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+        return df.select("*", *[F.sum(c).over(w).alias(f"{prefix}{c}") for c in sum_cols])
+
     ranged = (
         df.repartitionByRange(n, *full_order)
         .sortWithinPartitions(*full_order)

@@ -138,14 +138,26 @@ def _grouped_pass(staged: DataFrame, group_cols: list[str], init_cols: list[str]
     return staged.groupBy(*group_cols).applyInPandas(run, schema)
 
 
-def _as_init(rows, model_cols: list[str], n_features: int) -> dict:
+def _as_init(table, model_cols: list[str], n_features: int) -> dict:
+    """``{model key: dense weights}`` from an Arrow table of weight rows."""
     out: dict = {}
-    for r in rows:
-        key = tuple(r[c] for c in model_cols)
-        out.setdefault(key, np.zeros(n_features))[r["idx"]] = r["weight"]
+    if table.num_rows == 0:
+        return out
+    pdf = table.to_pandas()
+    for key, part in pdf.groupby(model_cols, sort=False):
+        key = key if isinstance(key, tuple) else (key,)
+        w = out.setdefault(tuple(k.item() if hasattr(k, "item") else k for k in key), np.zeros(n_features))
+        w[part["idx"].to_numpy(dtype=np.int64)] = part["weight"].to_numpy(dtype=np.float64)
     return out
 
 
+def _rows_seen(table, model_cols: list[str]) -> dict:
+    if table.num_rows == 0:
+        return {}
+    pdf = table.to_pandas().drop_duplicates(model_cols)
+    return {tuple(getattr(r, c) for c in model_cols): int(r.rows) for r in pdf.itertuples(index=False)}
+
+
 def with_params(samples: DataFrame, eta: float, mu: float = 0.0, penalty: str = "l2") -> DataFrame:
     """Attach constant hyperparameters (grids carry their own columns)."""
     return samples.withColumn("eta", F.lit(float(eta))).withColumn("mu", F.lit(float(mu))).withColumn(
@@ -182,12 +194,10 @@ def sequential_sgd(samples: DataFrame, order_cols: list[str], model_cols: list[s
     staged.write.mode("overwrite").partitionBy("_chunk").parquet(path)
     for chunk in range(n_chunks):
         part = spark.read.parquet(path).where(F.col("_chunk") == chunk)
-        result = _grouped_pass(part, group_cols, group_cols, order_cols, weights, n_features).collect()
+        result = _grouped_pass(part, group_cols, group_cols, order_cols, weights, n_features).toArrow()
         weights.update(_as_init(result, group_cols, n_features))
-        for r in result:
-            if r["idx"] == 0:
-                key = tuple(r[c] for c in group_cols)
-                rows_seen[key] = rows_seen.get(key, 0) + r["rows"]
+        for key, n in _rows_seen(result, group_cols).items():
+            rows_seen[key] = rows_seen.get(key, 0) + n
     if not model_cols:
         weights = {(): w for (_k, w) in weights.items()}
         rows_seen = {(): n for (_k, n) in rows_seen.items()}
@@ -229,10 +239,10 @@ def sharded_sgd(samples: DataFrame, key_cols: list[str], order_cols: list[str],
             (F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")).alias("weight"),
             F.sum("rows").alias("rows"),
         )
-        collected = averaged.collect()
+        collected = averaged.toArrow()
         weights = _as_init(collected, keys, n_features)
         spark = samples.sparkSession
-        averaged = spark.createDataFrame(collected, averaged.schema)
+        averaged = spark.createDataFrame(collected.to_pandas(), averaged.schema)
         if on_epoch is not None:
             on_epoch(epoch, averaged if model_cols else averaged.drop("_model"))
     return averaged if model_cols else averaged.drop("_model")
@@ -242,12 +252,17 @@ def weights_frame(spark, weights: dict, model_cols: list[str], nonzero: bool = T
     """Turn ``{model key: vector}`` into ``(model cols..., idx, weight)``
     rows, keeping non-zero weights only by default. The input is bounded by
     models x features."""
-    rows = []
+    parts = []
     for key, w in weights.items():
-        for i in (np.flatnonzero(w) if nonzero else range(len(w))):
-            rows.append((*key, int(i), float(w[i])))
+        ids = np.flatnonzero(w) if nonzero else np.arange(len(w))
+        part = pd.DataFrame({c: np.full(len(ids), k, dtype=np.int32) for c, k in zip(model_cols, key)})
+        part["idx"] = ids.astype(np.int32)
+        part["weight"] = w[ids].astype(np.float64)
+        parts.append(part)
     schema = T.StructType(
         [T.StructField(c, T.IntegerType()) for c in model_cols]
         + [T.StructField("idx", T.IntegerType()), T.StructField("weight", T.DoubleType())]
     )
-    return spark.createDataFrame(rows, schema)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.createDataFrame(pd.concat(parts, ignore_index=True), schema)

@@ -227,33 +227,44 @@ def unencoded_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.unencoded_codes(counts, read_table(spark, data_dir, "feature_dictionary"))
 
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a stage as Parquet and continue from the written table, so no
+    later stage recomputes it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_feature_etl(events: DataFrame, outcomes: DataFrame, out: str, days: int = 2000,
                     include_future: bool = False, test_fraction: float = 0.2) -> DataFrame:
-    """The whole feature job, writing every stage under ``out``: aligned
-    events, filtered events, counts, the dictionary (space separated),
-    encoded and scaled features, and all, training and testing samples as
-    SVMLight text. Returns ``(patient_id, label, line, split, features)`` as
-    read back from its written table."""
-    spark = events.sparkSession
-    stages = build_feature_stages(events, outcomes, days, include_future)
-    write_stage(stages.aligned.select("patient_id", "event_id", "value", "label", "time_difference"),
-                f"{out}/aligned")
-    write_stage(stages.windowed.select("patient_id", "event_id", "value", "label", "time_difference"),
-                f"{out}/filtered")
-    write_stage(stages.counts, f"{out}/features_aggregate")
-    write_stage(stages.dictionary.select("idx", "event_id"), f"{out}/features", sep=" ")
-    stages.dictionary.write.mode("overwrite").parquet(f"{out}/dictionary")
-    stages.maxima.write.mode("overwrite").parquet(f"{out}/maxima")
-    write_stage(stages.encoded, f"{out}/features_map")
-    write_stage(stages.normalized, f"{out}/features_normalized")
-    split = features.train_test_split(stages.samples, test_fraction=test_fraction).select(
+    """The whole feature job, writing every stage under ``out`` as a table:
+    aligned events, window- and null-filtered events, code counts, the
+    dictionary (also as space-separated ``idx code`` text), encoded and
+    scaled features, and all, training and testing samples as SVMLight text.
+    Each stage is computed once and read back by the next. Returns
+    ``(patient_id, label, line, split, features)``."""
+    index = cohorts.index_dates(events, outcomes)
+    aligned = _stage(
+        cohorts.align_events(events.select("patient_id", "event_id", "event_date", "value"), index).select(
+            "patient_id", "event_id", "value", "label", "time_difference"),
+        f"{out}/aligned",
+    )
+    windowed = _stage(cohorts.drop_missing_values(cohorts.observation_window(aligned, days, include_future)),
+                      f"{out}/filtered")
+    counts = _stage(features.count_features(windowed), f"{out}/features_aggregate")
+    dictionary = _stage(features.feature_dictionary(counts), f"{out}/dictionary")
+    write_stage(dictionary.select("idx", "event_id"), f"{out}/features", sep=" ")
+    encoded = _stage(features.encode_features(counts, dictionary), f"{out}/features_map")
+    maxima = _stage(features.feature_maxima(encoded), f"{out}/maxima")
+    normalized = _stage(features.normalize_features(encoded, maxima), f"{out}/features_normalized")
+    samples = features.build_samples(features.assemble_vectors(normalized), cohorts.patient_labels(events, outcomes))
+    split = features.train_test_split(samples, test_fraction=test_fraction).select(
         "patient_id", "label", features.svmlight_line().alias("line"), "split", "features"
     )
-    split.write.mode("overwrite").parquet(f"{out}/samples_table")
-    stored = spark.read.parquet(f"{out}/samples_table")
+    stored = _stage(split, f"{out}/samples_table")
     write_svmlight(stored, f"{out}/samples", order_by="patient_id")
-    write_svmlight(stored.where(F.col("split") == "train"), f"{out}/training", order_by="patient_id")
-    write_svmlight(stored.where(F.col("split") == "test"), f"{out}/testing", order_by="patient_id")
+    # One sorted pass writes both halves: split=train and split=test folders.
+    stored.orderBy("split", "patient_id").select("split", "line").write.mode("overwrite").partitionBy(
+        "split").text(f"{out}/by_split")
     return stored
 
 

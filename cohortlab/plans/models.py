@@ -258,10 +258,10 @@ def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ensemble_scores(spark: SparkSession, data_dir: str, samples: DataFrame | None = None,
                      ensemble: str | None = None) -> DataFrame:
-    registry, _ = _models(spark, data_dir)
+    registry, weights = _models(spark, data_dir)
     members = registry if ensemble is None else _ensemble_members(registry, ensemble)
-    member = _member_scores(spark, data_dir, samples=samples, registry=members)
-    return scoring.ensemble_probabilities(member, KEY, members, carry_cols=["label"])
+    samples = delivered_samples(spark, data_dir) if samples is None else samples
+    return scoring.ensemble_scores(samples, KEY, members, weights, carry_cols=["label"])
 
 
 def predict_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,9 +362,8 @@ def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         "patient_id",
         F.coalesce(F.col("features"), F.array().cast("array<struct<idx:int,value:double>>")).alias("features"),
     )
-    member = scoring.sample_margins(vectors.withColumn("n_features", F.size("features")), ["patient_id"],
-                                    members, weights, carry_cols=["n_features"])
-    ens = scoring.ensemble_probabilities(member, ["patient_id"], members, carry_cols=["n_features"])
+    ens = scoring.ensemble_scores(vectors.withColumn("n_features", F.size("features")), ["patient_id"],
+                                  members, weights, carry_cols=["n_features"])
     return scoring.predict_label(ens).select(
         "patient_id", F.col("n_features").cast("int"), "probability", "predicted"
     )

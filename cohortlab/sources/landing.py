@@ -25,9 +25,14 @@ from pyspark.sql import types as T
 from cohortlab.functions.columns import strict_date, strict_double, strict_long
 from cohortlab.sources.workspace import checkpoint_root
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Fields are read by Spark's CSV parser (double-quote quoting, doubled
+# quotes inside, white space kept); a sixth field is read too.
+_PROBE_FIELDS = 6
+_PROBE_SCHEMA = ", ".join(f"f{i} string" for i in range(1, _PROBE_FIELDS + 1))
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+# A quoted field: no recursion per character, so long fields are safe.
+_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 EVENT_FIELDS = 5
 OUTCOME_FIELDS = 3
@@ -44,16 +49,16 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def unquote(field: Column) -> Column:
-    """A field wrapped in double quotes loses them, and doubled quotes inside
-    become one."""
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"([\s\S]*)"$', "$1"), '""', '"')
-    return F.when(field.rlike(r'^"[\s\S]*"$'), inner).otherwise(field)
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as a struct ``f1..f6``; empty and missing
+    fields are both null here, so count fields with ``csv_field_count``."""
+    return F.from_csv(line, _PROBE_SCHEMA, _CSV_OPTIONS)
 
 
-def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line with double-quote quoting, unquoted."""
-    return F.transform(F.split(line, CSV_SPLIT, -1), unquote)
+def csv_field_count(line: Column) -> Column:
+    """Number of fields: one more than the commas outside quoted fields."""
+    bare = F.regexp_replace(line, _QUOTED, "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -61,31 +66,31 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     ``patient_id``, ``event_id``, ``event_description``, ``event_date``,
     ``value``; codes and descriptions are kept as written (empty is null),
     numbers and dates are checked after trimming."""
-    text = strip_cr(F.col("line"))
-    fields = csv_fields(text)
-    n = F.size(fields)
+    staged = lines.withColumn("_text", strip_cr(F.col("line"))).withColumn("_csv", csv_fields(F.col("_text")))
+    staged = staged.withColumn("_n", csv_field_count(F.col("_text")))
 
     def field(i: int) -> Column:
-        return F.element_at(fields, i)
+        return F.col(f"_csv.f{i}")
 
-    pid_t = trim_space(field(1))
-    date_t = trim_space(field(4))
-    value_t = trim_space(field(5))
+    pid_t = F.coalesce(trim_space(field(1)), F.lit(""))
+    date_t = F.coalesce(trim_space(field(4)), F.lit(""))
+    value_t = F.coalesce(trim_space(field(5)), F.lit(""))
     pid = strict_long(pid_t)
     day = strict_date(date_t)
     value = strict_double(value_t)
     reason = (
-        F.when(trim_space(text) == "", F.lit("blank"))
+        F.when(trim_space(F.col("_text")) == "", F.lit("blank"))
         .when(pid_t == "patient_id", F.lit("header"))
-        .when(n != EVENT_FIELDS, F.lit("field_count"))
+        .when(F.col("_n") != EVENT_FIELDS, F.lit("field_count"))
         .when(pid.isNull(), F.lit("bad_patient_id"))
         .when(day.isNull(), F.lit("bad_date"))
         .when((value_t != "") & value.isNull(), F.lit("bad_value"))
     )
-    valid = reason.isNull()
-    return lines.select(
-        "*",
-        reason.alias("reason"),
+    staged = staged.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return staged.select(
+        *lines.columns,
+        "reason",
         F.when(valid, pid).alias("patient_id"),
         F.when(valid, F.nullif(field(2), F.lit(""))).alias("event_id"),
         F.when(valid, F.nullif(field(3), F.lit(""))).alias("event_description"),
@@ -165,37 +170,30 @@ def committed_runs(spark: SparkSession, table_dir: str) -> list[str]:
 EVENT_TABLE_COLUMNS = ["feed_file", "line_no", "patient_id", "event_id", "event_description", "event_date", "value"]
 
 
-def ingest_event_lines(landing: DataFrame, table_dir: str, run_id: str | None = None) -> str:
-    """Load event lines of files not yet in the ledger: valid rows go to
-    ``events/run_id=...``, rejects with their reason to
-    ``quarantine/run_id=...``, then the files are committed. Returns the run
-    id (files already loaded make an empty run that commits nothing). A
-    given ``run_id`` (such as a stream's batch id) is overwritten if rerun."""
+def ingest_event_lines(landing: DataFrame, table_dir: str, run_id: str | None = None) -> str | None:
+    """Load event lines of files not yet in the ledger in one write: valid
+    rows and rejects (with their reason) go to ``runs/run_id=.../status=``
+    ``valid`` and ``rejected``; then the run's files are committed to the
+    ledger. Returns the run id, or None when every file was already loaded.
+    A given ``run_id`` (such as a stream's batch id) is overwritten if rerun."""
     spark = landing.sparkSession
     loaded = read_ledger(spark, table_dir).select("feed_file").distinct()
     fresh = distinct_lines(landing, "events").join(loaded, "feed_file", "left_anti")
+    if fresh.limit(1).count() == 0:
+        return None
     run_id = run_id or uuid.uuid4().hex
-    checkpoint_root(spark)
-    parsed = parse_event_lines(fresh).checkpoint(eager=True)
-    parsed.where(F.col("reason").isNull()).select(*EVENT_TABLE_COLUMNS).write.mode("overwrite").parquet(
-        f"{table_dir}/events/run_id={run_id}"
+    path = f"{table_dir}/runs/run_id={run_id}"
+    parsed = parse_event_lines(fresh).select(
+        *EVENT_TABLE_COLUMNS, "arrived_at", "line", "reason",
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    parsed.where(F.col("reason").isNotNull()).select(
-        "feed_file", "line_no", "arrived_at", "line", "reason"
-    ).write.mode("overwrite").parquet(f"{table_dir}/quarantine/run_id={run_id}")
-    _commit(spark, table_dir, parsed.select("feed_file").distinct(), run_id, 0)
+    parsed.write.mode("overwrite").partitionBy("status").parquet(path)
+    files = spark.read.schema(RUN_SCHEMA).parquet(path).select("feed_file").distinct()
+    _commit(spark, table_dir, files, run_id, 0)
     return run_id
 
 
-def _read_runs(spark: SparkSession, table_dir: str, sub: str, schema: T.StructType) -> DataFrame:
-    runs = committed_runs(spark, table_dir)
-    if not runs:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table_dir}/{sub}/run_id={r}" for r in runs]
-    return spark.read.schema(schema).parquet(*paths)
-
-
-EVENT_TABLE_SCHEMA = T.StructType(
+RUN_SCHEMA = T.StructType(
     [
         T.StructField("feed_file", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
@@ -204,13 +202,6 @@ EVENT_TABLE_SCHEMA = T.StructType(
         T.StructField("event_description", T.StringType()),
         T.StructField("event_date", T.DateType()),
         T.StructField("value", T.DoubleType()),
-    ]
-)
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("feed_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
         T.StructField("arrived_at", T.TimestampType()),
         T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()),
@@ -218,13 +209,25 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def _read_runs(spark: SparkSession, table_dir: str, status: str) -> DataFrame:
+    runs = committed_runs(spark, table_dir)
+    schema = T.StructType(RUN_SCHEMA.fields + [T.StructField("run_id", T.StringType()),
+                                               T.StructField("status", T.StringType())])
+    if not runs:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table_dir}/runs/run_id={r}" for r in runs]
+    reader = spark.read.schema(schema).option("basePath", f"{table_dir}/runs")
+    return reader.parquet(*paths).where(F.col("status") == status)
+
+
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The loaded event table: committed runs only."""
-    return _read_runs(spark, table_dir, "events", EVENT_TABLE_SCHEMA)
+    """The loaded event table: valid rows of committed runs only."""
+    return _read_runs(spark, table_dir, "valid").select(*EVENT_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _read_runs(spark, table_dir, "quarantine", QUARANTINE_SCHEMA)
+    """Rejected lines of committed runs, with file, line number and reason."""
+    return _read_runs(spark, table_dir, "rejected").select("feed_file", "line_no", "arrived_at", "line", "reason")
 
 
 # --- outcome table ----------------------------------------------------------

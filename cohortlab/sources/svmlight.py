@@ -14,41 +14,48 @@ from cohortlab.functions.columns import NUMBER_PATTERN
 
 _EDGE_SPACE = r"^[ \t\r]+|[ \t\r]+$"
 _SPACE_RUN = r"[ \t\r]+"
-_PAIR_PATTERN = r"^[0-9]+:" + NUMBER_PATTERN[1:]
 
 
-def svm_tokens(line: Column) -> Column:
-    """Tokens of a line: trimmed of spaces, tabs and carriage returns, split
-    on runs of them."""
-    return F.split(F.regexp_replace(line, _EDGE_SPACE, ""), _SPACE_RUN)
+_NUM_BODY = NUMBER_PATTERN[1:-1]
+# A whole well-formed line: a numeric label, then whitespace-separated
+# ``idx:value`` tokens.
+_LINE_PATTERN = rf"^{_NUM_BODY}([ \t\r]+[0-9]+:{_NUM_BODY})*$"
 
 
-def parse_svm_columns(line: Column) -> Column:
-    """A struct ``(ok, label, features, tokens)`` for one line. ``ok`` is
-    false when the label is not a number equal to 0 or 1, or any further
-    token is not ``idx:value`` with a non-negative integer id and a decimal
-    value. Pairs keep their written order, repeats and large ids included."""
-    tokens = svm_tokens(line)
-    label_text = F.element_at(tokens, 1)
-    label_num = F.when(label_text.rlike(NUMBER_PATTERN), label_text.try_cast("double"))
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+def with_parsed(df: DataFrame, line_col: str = "line", out: str = "p") -> DataFrame:
+    """Add struct ``out = (ok, label, features, tokens)`` parsed from
+    ``line_col``. ``ok`` is false when the label is not a number equal to 0
+    or 1, or any further token is not ``idx:value`` with a non-negative
+    integer id and a decimal value. Pairs keep their written order, repeats
+    and large ids included. The trimmed text and its tokens are computed
+    once, in their own projections, and one regular expression checks the
+    whole line."""
+    staged = df.withColumn("_trimmed", F.regexp_replace(F.col(line_col), _EDGE_SPACE, "")).withColumn(
+        "_tokens", F.split("_trimmed", _SPACE_RUN)
+    )
+    tokens = F.col("_tokens")
     parsed = F.transform(
-        pairs,
+        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
         lambda t: F.struct(
-            F.split(t, ":").getItem(0).try_cast("int").alias("idx"),
-            F.split(t, ":").getItem(1).try_cast("double").alias("value"),
+            F.substring_index(t, ":", 1).try_cast("int").alias("idx"),
+            F.substring_index(t, ":", -1).try_cast("double").alias("value"),
         ),
     )
-    pairs_ok = F.forall(pairs, lambda t: t.rlike(_PAIR_PATTERN)) & F.forall(
-        parsed, lambda p: p["idx"].isNotNull() & p["value"].isNotNull()
-    )
-    ok = label_num.isin(0.0, 1.0) & pairs_ok
-    return F.struct(
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        label_num.cast("int").alias("label"),
-        parsed.alias("features"),
-        tokens.alias("tokens"),
+    staged = staged.withColumn("_label", F.element_at(tokens, 1).try_cast("double")).withColumn("_pairs", parsed)
+    ok = (
+        F.col("_trimmed").rlike(_LINE_PATTERN)
+        & F.col("_label").isin(0.0, 1.0)
+        & F.forall("_pairs", lambda p: p["idx"].isNotNull())
     )
+    return staged.withColumn(
+        out,
+        F.struct(
+            F.coalesce(ok, F.lit(False)).alias("ok"),
+            F.col("_label").cast("int").alias("label"),
+            F.col("_pairs").alias("features"),
+            tokens.alias("tokens"),
+        ),
+    ).drop("_trimmed", "_tokens", "_label", "_pairs")
 
 
 def parse_svm_samples(lines: DataFrame, key_cols=("feed_file", "line_no"), extra_cols=("arrived_at",)) -> DataFrame:
@@ -56,8 +63,8 @@ def parse_svm_samples(lines: DataFrame, key_cols=("feed_file", "line_no"), extra
     parses, with ``label`` and ``features``. Rows sharing a key are copies
     of one delivered line, so any one of them stands for the key."""
     keys = list(key_cols)
-    deduped = lines.dropDuplicates(keys)
-    parsed = deduped.select(*keys, *extra_cols, parse_svm_columns(F.col("line")).alias("p"))
+    deduped = lines.dropDuplicates(keys).select(*keys, *extra_cols, "line")
+    parsed = with_parsed(deduped)
     return parsed.where(F.col("p.ok")).select(
         *keys, *extra_cols, F.col("p.label").alias("label"), F.col("p.features").alias("features")
     )
@@ -66,9 +73,8 @@ def parse_svm_samples(lines: DataFrame, key_cols=("feed_file", "line_no"), extra
 def svm_line_defects(lines: DataFrame, n_features: int = 3000) -> DataFrame:
     """Per distinct line, flags for malformed or irregular text; only lines
     with a raised flag are returned."""
-    deduped = lines.dropDuplicates(["feed_file", "line_no"])
-    p = parse_svm_columns(F.col("line"))
-    flagged = deduped.select("feed_file", "line_no", "line", p.alias("p"))
+    deduped = lines.dropDuplicates(["feed_file", "line_no"]).select("feed_file", "line_no", "line")
+    flagged = with_parsed(deduped)
     ok = F.col("p.ok")
     ids = F.transform(F.col("p.features"), lambda f: f["idx"])
     unsorted = F.exists(
@@ -122,7 +128,7 @@ def read_svmlight(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    parsed = raw.select("source_file", "position", parse_svm_columns(F.col("line")).alias("p"))
+    parsed = with_parsed(raw)
     return parsed.where(F.col("p.ok")).select(
         "source_file", "position", F.col("p.label").alias("label"), F.col("p.features").alias("features")
     )

@@ -174,11 +174,9 @@ def score_samples_stream(lines: DataFrame, registry: DataFrame, weights: DataFra
         if _batch_committed(spark, table_dir, batch_id):
             return
         samples = parse_svm_samples(batch)
-        member = scoring.sample_margins(samples, ["feed_file", "line_no"], registry, weights,
-                                        carry_cols=["arrived_at", "label"])
-        scores = member.groupBy("feed_file", "line_no", "arrived_at", "label").agg(
-            F.avg("probability").alias("probability")
-        )
+        members = registry.select("model_id").withColumn("ensemble", F.lit("scored"))
+        scores = scoring.ensemble_scores(samples, ["feed_file", "line_no"], members, weights,
+                                         carry_cols=["arrived_at", "label"])
         scores.select(*SCORE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             f"{table_dir}/scores/batch_id={batch_id}"
         )
