@@ -155,7 +155,8 @@ def _rows_seen(table, model_cols: list[str]) -> dict:
     if table.num_rows == 0:
         return {}
     pdf = table.to_pandas().drop_duplicates(model_cols)
-    return {tuple(getattr(r, c) for c in model_cols): int(r.rows) for r in pdf.itertuples(index=False)}
+    keys = pdf[model_cols].to_numpy().tolist()
+    return {tuple(k): int(n) for k, n in zip(keys, pdf["rows"].tolist())}
 
 
 def with_params(samples: DataFrame, eta: float, mu: float = 0.0, penalty: str = "l2") -> DataFrame:
