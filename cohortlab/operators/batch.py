@@ -8,6 +8,8 @@ the factor ``n``, MLlib's ``mean_i loss_i + regParam/2 * ||w||^2`` with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
@@ -45,14 +47,22 @@ def to_ml_vectors(samples: DataFrame, key_cols: list[str], n_features: int = DEF
     )
 
 
+# Rows per cached partition of the training set: every L-BFGS iteration is
+# one pass over it, so tiny partitions cost more in scheduling than work.
+ROWS_PER_PARTITION = 200_000
+
+
 def train_batch(samples: DataFrame, key_cols: list[str], mu: float = 0.01, max_iter: int = 500,
                 tol: float = 1e-12, n_features: int = DEFAULT_N_FEATURES) -> list[float]:
     """Minimiser weights (a list of ``n_features`` doubles) of the penalised
     log-likelihood over ``samples``."""
-    data = to_ml_vectors(samples, key_cols, n_features).cache()
-    n = data.count()
+    vectors = to_ml_vectors(samples, key_cols, n_features)
+    vectors = vectors.checkpoint(eager=True) if samples.sparkSession.sparkContext.getCheckpointDir() else vectors
+    n = vectors.count()
     if n == 0:
         return [0.0] * n_features
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    data = vectors.coalesce(parts).cache() if parts < vectors.rdd.getNumPartitions() else vectors.cache()
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",

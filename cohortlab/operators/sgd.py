@@ -182,19 +182,20 @@ def sequential_sgd(samples: DataFrame, order_cols: list[str], model_cols: list[s
     if not model_cols:
         samples = samples.withColumn("_model", F.lit(0))
         weights = {(0,): w for w in weights.values()}
-    total = samples.count()
     rows_seen: dict = {}
-    if total == 0:
-        return weights, rows_seen
-    n_chunks = max(1, math.ceil(total / chunk_rows))
     path = run_folder(spark, "sgd_chunks")
-    if n_chunks == 1:
-        staged = samples.withColumn("_chunk", F.lit(0))
+    samples.write.mode("overwrite").parquet(f"{path}/all")
+    staged = spark.read.parquet(f"{path}/all")
+    total = staged.count()
+    n_chunks = math.ceil(total / chunk_rows)
+    if n_chunks > 1:
+        chunked = staged.repartitionByRange(n_chunks, *order_cols).withColumn("_chunk", F.spark_partition_id())
+        chunked.write.mode("overwrite").partitionBy("_chunk").parquet(f"{path}/chunks")
+        staged = spark.read.parquet(f"{path}/chunks")
     else:
-        staged = samples.repartitionByRange(n_chunks, *order_cols).withColumn("_chunk", F.spark_partition_id())
-    staged.write.mode("overwrite").partitionBy("_chunk").parquet(path)
+        staged = staged.withColumn("_chunk", F.lit(0))
     for chunk in range(n_chunks):
-        part = spark.read.parquet(path).where(F.col("_chunk") == chunk)
+        part = staged.where(F.col("_chunk") == chunk)
         result = _grouped_pass(part, group_cols, group_cols, order_cols, weights, n_features).toArrow()
         weights.update(_as_init(result, group_cols, n_features))
         for key, n in _rows_seen(result, group_cols).items():
