@@ -268,3 +268,25 @@ def weights_frame(spark, weights: dict, model_cols: list[str], nonzero: bool = T
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.createDataFrame(pd.concat(parts, ignore_index=True), schema)
+
+
+def train_sgd(samples: DataFrame, key_cols: list[str], eta: float = 0.01, mu: float = 0.0, penalty: str = "l2",
+              epochs: int = 1, shards: int | None = 1, n_features: int = DEFAULT_N_FEATURES,
+              order_cols: list[str] | None = None) -> DataFrame:
+    """Fit one logistic regression model by SGD from zero weights and return
+    its non-zero weights ``(idx, weight)``. ``samples`` holds ``key_cols``,
+    ``label`` and ``features``. ``shards=1`` runs the exact ordered pass
+    (by ``order_cols``, default the keys) ``epochs`` times; ``shards=None``
+    derives at least two shards from the row count and averages them."""
+    order = list(order_cols or key_cols)
+    prepared = with_params(sample_arrays(samples, n_features), eta, mu, penalty)
+    if shards == 1:
+        weights: dict = {}
+        for _ in range(epochs):
+            weights, _rows = sequential_sgd(prepared, order, n_features=n_features, init=weights)
+        w = weights.get((), np.zeros(n_features))
+        return weights_frame(samples.sparkSession, {(): w}, [])
+    averaged = sharded_sgd(prepared, list(key_cols), order, n_features=n_features, epochs=epochs,
+                           min_shards=2 if shards is None else shards,
+                           shard_rows=SHARD_ROWS if shards is None else 1 << 62)
+    return averaged.where(F.col("weight") != 0.0).select("idx", "weight")

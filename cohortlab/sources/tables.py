@@ -150,3 +150,40 @@ def register_views(spark: SparkSession, events: DataFrame, outcomes: DataFrame,
     dead_events(events, outcomes).createOrReplaceTempView("dead_events")
     for name, df in extra.items():
         df.createOrReplaceTempView(name)
+
+
+def conform_events(df: DataFrame, columns: dict[str, str] | None = None,
+                   date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Fit any event table to ``patient_id, event_id, event_description,
+    event_date, value``: ``columns`` maps each of those names to the source
+    column (same name by default); values are cast, and string dates are
+    parsed with ``date_format`` (an unparseable date becomes null)."""
+    from pyspark.sql import functions as F
+
+    names = {c: c for c in EVENTS_SCHEMA.fieldNames()}
+    names.update(columns or {})
+    return df.select(*[_conform(F, df, names[f.name], f, date_format) for f in EVENTS_SCHEMA.fields])
+
+
+def conform_outcomes(df: DataFrame, columns: dict[str, str] | None = None,
+                     date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """The twin of ``conform_events`` for ``patient_id, outcome_date,
+    label``."""
+    from pyspark.sql import functions as F
+
+    names = {c: c for c in OUTCOMES_SCHEMA.fieldNames()}
+    names.update(columns or {})
+    return df.select(*[_conform(F, df, names[f.name], f, date_format) for f in OUTCOMES_SCHEMA.fields])
+
+
+def _conform(F, df: DataFrame, source: str, field: T.StructField, date_format: str):
+    col = F.col(source)
+    if isinstance(field.dataType, T.DateType) and isinstance(df.schema[source].dataType, T.StringType):
+        return F.try_to_date(col, date_format).alias(field.name)
+    return col.try_cast(field.dataType).alias(field.name)
+
+
+def order_stage(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort a stage ascending by ``keys`` for export; use only in front of a
+    sink, as it is a full range-partitioned sort."""
+    return df.orderBy(*keys)

@@ -192,3 +192,21 @@ def test_imputation(spark):
     out = {(r.patient_id, r.idx): (r.feature_value, r.imputed)
            for r in features.impute_feature_means(spark.createDataFrame(rows, normalized.schema)).collect()}
     assert out[(11, 0)] == (1.0, True) and (0, 1) not in out
+
+
+def test_conform_and_train_entry_point(spark):
+    from cohortlab.operators.sgd import train_sgd
+    from cohortlab.sources.tables import conform_events
+
+    raw = spark.createDataFrame([("7", "DIAG1", "x", "2010-01-02", "1.5"), ("8", "LAB2", None, "bad", "")],
+                                "pid string, code string, d string, day string, v string")
+    rows = conform_events(raw, {"patient_id": "pid", "event_id": "code", "event_description": "d",
+                                "event_date": "day", "value": "v"}).orderBy("patient_id").collect()
+    assert tuple(rows[0]) == (7, "DIAG1", "x", D(2010, 1, 2), 1.5)
+    assert rows[1].event_date is None and rows[1].value is None
+    samples = spark.createDataFrame([(1, 1, [(0, 1.0)]), (2, 0, [(0, 1.0), (1, 0.5)])],
+                                    "k int, label int, features array<struct<idx:int,value:double>>")
+    w = {r.idx: r.weight for r in train_sgd(samples, ["k"], eta=0.5).collect()}
+    assert round(w[0], 6) == -0.031088 and round(w[1], 6) == -0.140544
+    averaged = {r.idx: r.weight for r in train_sgd(samples, ["k"], eta=0.5, shards=None).collect()}
+    assert averaged == {1: pytest.approx(-0.0625)}
