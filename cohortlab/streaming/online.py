@@ -7,32 +7,30 @@ probabilities), then the model is updated by one ordered SGD pass over the
 batch's lines by line number.
 
 Per micro-batch the new files get consecutive sequence numbers after the last
-committed one, and one grouped task runs the ordered pass over the
-micro-batch (its size is bounded by ``maxFilesPerTrigger``), starting from
-the last committed weights (a vector bounded by the feature count). Outputs
-go under ``batch_id=N`` folders and a ledger row commits them, so a replayed
-micro-batch rewrites its own output from the same starting weights and is
-never applied twice; a restart resumes after the last committed batch.
+committed one. The micro-batch is staged once, then its files are taken in
+order: each file's lines are scored with the current weights by the
+distributed vectorised scorer, and the weights are updated by the chunked
+sequential pass (``operators.sgd.sequential_sgd``), so no task holds more
+than one chunk of one file and only the weight vector (bounded by the feature
+count) moves between steps. Outputs go under ``batch_id=N`` folders and a
+ledger row commits them, so a replayed micro-batch rewrites its own output
+from the same starting weights and is never applied twice; a restart resumes
+after the last committed batch.
 """
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.operators.sgd import DEFAULT_N_FEATURES, sample_arrays, sgd_pass
+from cohortlab.operators.scoring import DenseModels, score_dense
+from cohortlab.operators.sgd import DEFAULT_N_FEATURES, sample_arrays, sequential_sgd, weights_frame, with_params
 from cohortlab.sources.landing import _exists
 from cohortlab.sources.svmlight import parse_svm_samples
 from cohortlab.streaming.jobs import run_available
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -41,17 +39,6 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("feed_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("probability", T.DoubleType()),
-        T.StructField("idx", T.IntegerType()),
-        T.StructField("weight", T.DoubleType()),
-    ]
-)
 
 
 def _ledger(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -61,35 +48,6 @@ def _ledger(spark: SparkSession, model_dir: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def _online_pass(init: np.ndarray, eta: float, mu: float, n_features: int):
-    def run(pdf):
-        pdf = pdf.sort_values(["seq", "line_no"], kind="mergesort")
-        w = np.array(init, dtype=np.float64, copy=True)
-        out = []
-        for seq, part in pdf.groupby("seq", sort=True):
-            before = w.copy()
-            margins = np.array([float(np.dot(before[np.asarray(i, dtype=np.int64)], np.asarray(v, dtype=np.float64)))
-                                for i, v in zip(part["idxs"], part["vals"])])
-            probs = 1.0 / (1.0 + np.exp(-np.clip(margins, -700, 700)))
-            n = len(part)
-            out.append(pd.DataFrame({
-                "kind": "score", "feed_file": part["feed_file"].to_numpy(), "line_no": part["line_no"].to_numpy(),
-                "seq": int(seq), "probability": probs, "idx": np.full(n, -1, dtype=np.int32),
-                "weight": np.full(n, np.nan),
-            }))
-            w = sgd_pass(part["label"].to_numpy(), part["idxs"], part["vals"], w, eta, mu, "l2")
-            nz = np.flatnonzero(w)
-            out.append(pd.DataFrame({
-                "kind": "weight", "feed_file": "", "line_no": np.full(len(nz), -1, dtype=np.int32), "seq": int(seq),
-                "probability": np.full(len(nz), np.nan), "idx": nz.astype(np.int32), "weight": w[nz],
-            }))
-        if not out:
-            return pd.DataFrame({f.name: [] for f in OUTPUT_SCHEMA.fields})
-        return pd.concat(out, ignore_index=True)[[f.name for f in OUTPUT_SCHEMA.fields]]
-
-    return run
-
-
 def latest_weights(spark: SparkSession, model_dir: str, n_features: int = DEFAULT_N_FEATURES,
                    before_batch: int | None = None) -> tuple[np.ndarray, int]:
     """The model after the last committed sequence number (optionally of
@@ -117,21 +75,37 @@ def online_update_stream(lines: DataFrame, model_dir: str, checkpoint: str, eta:
         if ledger.where(F.col("batch_id") == batch_id).limit(1).count():
             return
         earlier = ledger.where(F.col("batch_id") < batch_id)
-        start, last_seq = latest_weights(spark, model_dir, n_features, before_batch=batch_id)
+        weights, last_seq = latest_weights(spark, model_dir, n_features, before_batch=batch_id)
         fresh = batch.join(earlier.select("feed_file").distinct(), "feed_file", "left_anti")
-        samples = sample_arrays(parse_svm_samples(fresh), n_features)
-        files = samples.groupBy("feed_file").agg(F.min("arrived_at").alias("arrived_at"))
-        order = Window.orderBy("arrived_at", "feed_file")
-        files = files.select("feed_file", (F.row_number().over(order) + last_seq).cast("int").alias("seq"))
-        staged = samples.join(files, "feed_file").withColumn("_one", F.lit(0))
-        result = staged.groupBy("_one").applyInPandas(_online_pass(start, eta, mu, n_features), OUTPUT_SCHEMA)
-        result = result.checkpoint(eager=True)
-        result.where(F.col("kind") == "score").select("feed_file", "line_no", "seq", "probability").write.mode(
-            "overwrite").parquet(f"{model_dir}/scores/batch_id={batch_id}")
-        result.where(F.col("kind") == "weight").select("seq", "idx", "weight").write.mode("overwrite").parquet(
-            f"{model_dir}/models/batch_id={batch_id}")
-        files.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "feed_file", "seq").write.mode(
-            "append").parquet(f"{model_dir}/_ledger")
+        staging = f"{model_dir}/staging/batch_id={batch_id}"
+        parse_svm_samples(fresh).write.mode("overwrite").parquet(staging)
+        samples = spark.read.parquet(staging)
+        # One row per new file of this micro-batch, in arrival order.
+        files = samples.groupBy("feed_file").agg(F.min("arrived_at").alias("arrived_at")).orderBy(
+            "arrived_at", "feed_file").collect()
+        scored, snapshots, ledger_rows = [], [], []
+        for offset, row in enumerate(files, start=1):
+            seq = last_seq + offset
+            part = samples.where(F.col("feed_file") == row["feed_file"])
+            model = DenseModels([0], [""], weights[None, :].copy())
+            scored.append(score_dense(part, ["feed_file", "line_no"], [], model, per="model").select(
+                "feed_file", "line_no", F.lit(seq).alias("seq"), "probability"))
+            step = with_params(sample_arrays(part, n_features), eta, mu, "l2")
+            updated, _rows = sequential_sgd(step, ["line_no"], n_features=n_features, init={(): weights})
+            weights = updated.get((), weights)
+            snapshots.append((seq, weights.copy()))
+            ledger_rows.append((batch_id, row["feed_file"], seq))
+        schema = "feed_file string, line_no int, seq int, probability double"
+        result = scored[0] if scored else spark.createDataFrame([], schema)
+        for more in scored[1:]:
+            result = result.unionByName(more)
+        result.write.mode("overwrite").parquet(f"{model_dir}/scores/batch_id={batch_id}")
+        versions = [weights_frame(spark, {(seq,): w}, ["seq"]) for seq, w in snapshots]
+        table = versions[0] if versions else spark.createDataFrame([], "seq int, idx int, weight double")
+        for more in versions[1:]:
+            table = table.unionByName(more)
+        table.write.mode("overwrite").parquet(f"{model_dir}/models/batch_id={batch_id}")
+        spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).write.mode("append").parquet(f"{model_dir}/_ledger")
 
     run_available(lines, each, checkpoint)
 
