@@ -166,3 +166,16 @@ def unencoded_codes(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(F.count(F.lit(1)).alias("patients"), F.sum("feature_value").cast("bigint").alias("events"))
     )
+
+
+def lab_value_summary(windowed: DataFrame, category: str = "LAB") -> DataFrame:
+    """Per patient and lab code inside the observation window: how many
+    values, and their mean, minimum and maximum (windowed rows already have
+    non-null values)."""
+    labs = windowed.where(F.col("event_id").startswith(category))
+    return labs.groupBy("patient_id", "event_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("value").alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )

@@ -218,3 +218,20 @@ def sampled_event_count_stats(profiles: DataFrame) -> DataFrame:
         F.min("event_count").alias("min"),
         F.max("event_count").alias("max"),
     )
+
+
+def code_mortality_lift(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per exact code: patients carrying it, how many of them died, their
+    death rate and its ratio to the death rate of all event patients. The
+    overall rate is a scalar subquery over the patient labels."""
+    labels = with_label(events.select("patient_id").distinct(), outcomes)
+    overall = labels.agg(F.avg("label")).scalar()
+    carriers = patient_code_counts(events).select("patient_id", "event_id").join(labels, "patient_id")
+    per_code = carriers.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("patients"), F.sum("label").cast("bigint").alias("dead")
+    )
+    rate = F.col("dead") / F.col("patients")
+    return per_code.select(
+        "event_id", "patients", "dead", rate.alias("death_rate"),
+        F.when(overall > 0, rate / overall).alias("lift"),
+    )

@@ -272,3 +272,20 @@ def mortality_feature_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     events, outcomes = _inputs(spark, data_dir)
     out = run_folder(spark, "mortality_feature_etl")
     return run_feature_etl(events, outcomes, out).select("patient_id", "label", "line", "split")
+
+
+WINDOWED_LAB_SUMMARY_SQL = f"""
+WITH {_COUNTS_CTE}
+SELECT patient_id, event_id, count(*) AS n, avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM aligned
+WHERE time_difference BETWEEN 0 AND 2000 AND value IS NOT NULL AND starts_with(event_id, 'LAB')
+GROUP BY patient_id, event_id
+"""
+
+
+def windowed_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results inside each patient's 2000-day observation window,
+    summarised per lab code (count, mean, min, max) rather than only
+    counted."""
+    events, outcomes = _inputs(spark, data_dir)
+    return features.lab_value_summary(cohorts.windowed_events(events, outcomes))

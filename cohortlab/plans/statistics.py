@@ -408,3 +408,27 @@ HAVING count(*) > 1 OR count(DISTINCT m.outcome_date) > 1 OR count(*) FILTER (WH
 def outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.outcome_conflicts(_outcomes(spark, data_dir), _events(spark, data_dir))
 
+
+
+CODE_MORTALITY_LIFT_SQL = """
+WITH lab AS (
+  SELECT p.patient_id,
+         CASE WHEN EXISTS (SELECT 1 FROM mortality m WHERE m.patient_id = p.patient_id) THEN 1 ELSE 0 END AS label
+  FROM (SELECT DISTINCT patient_id FROM patient_events) p
+),
+overall AS (SELECT avg(label) AS rate FROM lab),
+pc AS (SELECT DISTINCT patient_id, event_id FROM patient_events WHERE event_id IS NOT NULL),
+c AS (
+  SELECT pc.event_id, count(*) AS patients, sum(lab.label) AS dead
+  FROM pc JOIN lab ON lab.patient_id = pc.patient_id GROUP BY pc.event_id
+)
+SELECT event_id, patients, CAST(dead AS BIGINT) AS dead, dead / patients AS death_rate,
+       CASE WHEN overall.rate > 0 THEN (dead / patients) / overall.rate END AS lift
+FROM c, overall
+"""
+
+
+def code_mortality_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes ranked by how much more often their carriers die than patients
+    overall, over the full record."""
+    return stats.code_mortality_lift(_events(spark, data_dir), _outcomes(spark, data_dir))

@@ -19,6 +19,7 @@ CASES = [
     ("impute_feature_means", plans.IMPUTE_FEATURE_MEANS_SQL),
     ("patients_without_samples", plans.PATIENTS_WITHOUT_SAMPLES_SQL),
     ("unencoded_codes", plans.UNENCODED_CODES_SQL),
+    ("windowed_lab_summary", plans.WINDOWED_LAB_SUMMARY_SQL),
 ]
 
 

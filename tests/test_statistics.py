@@ -28,6 +28,7 @@ CASES = [
     ("sampled_cohort_statistics", plans.SAMPLED_COHORT_STATISTICS_SQL),
     ("duplicate_event_rows", plans.DUPLICATE_EVENT_ROWS_SQL),
     ("outcome_conflicts", plans.OUTCOME_CONFLICTS_SQL),
+    ("code_mortality_lift", plans.CODE_MORTALITY_LIFT_SQL),
 ]
 
 
