@@ -126,7 +126,7 @@ def observation_window(aligned: DataFrame, days: int = 2000, include_future: boo
     """Keep events inside the window ending on the index date:
     ``0 <= time_difference <= days`` (both ends inclusive). With
     ``include_future`` the lower bound is dropped, so events after the index
-    date leak into features, as an earlier version of the job did."""
+    date (a dead patient's last days) leak into the features."""
     td = F.col("time_difference")
     cond = td <= days if include_future else td.between(0, days)
     return aligned.where(cond)

@@ -286,7 +286,8 @@ FROM prof GROUP BY label
 
 
 def notebook_cohort_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notebook route to the event and encounter figures, exposed as the view
+    """Two-row chart table of event rows and distinct event days per patient
+    by cohort (absent values read as 0.0), exposed as the view
     ``cohort_metrics`` for charting."""
     events = cohorts.fill_missing_values(_events(spark, data_dir))
     table = stats.notebook_metrics(stats.patient_profiles(events, _outcomes(spark, data_dir)))
