@@ -26,3 +26,43 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(plans, name)(spark, data_dir), data_dir, sql)
+
+
+NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def python_defects(data_dir):
+    """Plain-Python reading of the defect rules."""
+    import re
+
+    import duckdb
+
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT feed_file, line_no, line FROM read_parquet('{data_dir}/svm_samples.parquet')").fetchall()
+    out = {}
+    for ff, ln, line in rows:
+        tokens = re.split(r"[ \t\r]+", re.sub(r"^[ \t\r]+|[ \t\r]+$", "", line))
+        label, pairs = tokens[0], tokens[1:]
+        ok = bool(re.fullmatch(NUM, label)) and float(label) in (0.0, 1.0) and all(
+            re.fullmatch(r"[0-9]+:" + NUM, t) for t in pairs)
+        ids = [int(t.split(":")[0]) for t in pairs] if ok else []
+        flags = (
+            not ok,
+            ok and not pairs,
+            ok and any(b < a for a, b in zip(ids, ids[1:])),
+            ok and len(set(ids)) < len(ids),
+            ok and any(i >= 3000 for i in ids),
+            line != " ".join(t for t in tokens if t),
+        )
+        if any(flags):
+            out[(ff, ln)] = flags
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_defects_match_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.feed_file, r.line_no): (r.unparseable, r.label_only, r.unsorted, r.repeated_idx, r.out_of_range,
+                                      r.irregular_space)
+           for r in plans.svm_line_defects(spark, data_dir).collect()}
+    assert got == python_defects(data_dir)

@@ -39,3 +39,39 @@ def test_matches_sql(spark, data_root, folder, name, sql):
 
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(plans, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_patients_within_bounds(spark, data_root, folder):
+    import os
+
+    from oracle import duck_rows
+
+    data_dir = os.path.join(data_root, folder)
+    _, exact = duck_rows(data_dir, plans.CODE_PATIENT_COUNTS_SQL)
+    exact = {(r[0], r[1]): r[2] for r in exact}
+    got = {(r.label, r.event_id): r.patients for r in plans.approx_distinct_patients_per_code(spark, data_dir).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= (1 if n <= 50 else 0.05 * n), (k, n, got[k])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_error(spark, data_root, folder):
+    import bisect
+    import os
+
+    from oracle import duck_rows
+
+    data_dir = os.path.join(data_root, folder)
+    _, rows = duck_rows(data_dir, plans.RECORD_LENGTHS_SQL)
+    by_label = {}
+    for _, label, length in rows:
+        if length is not None:
+            by_label.setdefault(label, []).append(length)
+    for r in plans.approx_record_length_quantiles(spark, data_dir).collect():
+        values = sorted(by_label[r.label])
+        n = len(values)
+        lo, hi = bisect.bisect_left(values, r.value), bisect.bisect_right(values, r.value)
+        # Some rank held by this value lies within q*n +- 0.01*n.
+        assert lo <= r.q * n + 0.01 * n + 1 and hi >= r.q * n - 0.01 * n, (r, lo, hi, n)
