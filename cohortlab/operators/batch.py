@@ -52,17 +52,24 @@ def to_ml_vectors(samples: DataFrame, key_cols: list[str], n_features: int = DEF
 ROWS_PER_PARTITION = 200_000
 
 
-def train_batch(samples: DataFrame, key_cols: list[str], mu: float = 0.01, max_iter: int = 500,
-                tol: float = 1e-12, n_features: int = DEFAULT_N_FEATURES) -> list[float]:
-    """Minimiser weights (a list of ``n_features`` doubles) of the penalised
-    log-likelihood over ``samples``."""
+def prepare_vectors(samples: DataFrame, key_cols: list[str], n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
+    """MLlib rows for ``samples``, checkpointed once and cached in partitions
+    of about ``ROWS_PER_PARTITION`` rows, ready for several fits."""
     vectors = to_ml_vectors(samples, key_cols, n_features)
-    vectors = vectors.checkpoint(eager=True) if samples.sparkSession.sparkContext.getCheckpointDir() else vectors
+    if samples.sparkSession.sparkContext.getCheckpointDir():
+        vectors = vectors.checkpoint(eager=True)
     n = vectors.count()
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    return vectors.coalesce(parts).cache() if parts < vectors.rdd.getNumPartitions() else vectors.cache()
+
+
+def fit_vectors(data: DataFrame, mu: float = 0.01, max_iter: int = 500, tol: float = 1e-12,
+                n_features: int = DEFAULT_N_FEATURES) -> list[float]:
+    """Minimiser weights (``n_features`` doubles) of the penalised
+    log-likelihood over prepared MLlib rows."""
+    n = data.count()
     if n == 0:
         return [0.0] * n_features
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    data = vectors.coalesce(parts).cache() if parts < vectors.rdd.getNumPartitions() else vectors.cache()
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -74,6 +81,14 @@ def train_batch(samples: DataFrame, key_cols: list[str], mu: float = 0.01, max_i
         tol=tol,
         family="binomial",
     )
-    model = lr.fit(data)
+    return [float(x) for x in lr.fit(data).coefficients.toArray()]
+
+
+def train_batch(samples: DataFrame, key_cols: list[str], mu: float = 0.01, max_iter: int = 500,
+                tol: float = 1e-12, n_features: int = DEFAULT_N_FEATURES) -> list[float]:
+    """Minimiser weights (a list of ``n_features`` doubles) of the penalised
+    log-likelihood over ``samples``."""
+    data = prepare_vectors(samples, key_cols, n_features)
+    weights = fit_vectors(data, mu, max_iter, tol, n_features)
     data.unpersist()
-    return [float(x) for x in model.coefficients.toArray()]
+    return weights

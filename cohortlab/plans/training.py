@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.functions.columns import DEFAULT_SEED, hash_uniform
 from cohortlab.operators import batch, evaluation, sampling, scoring, sgd
 from cohortlab.plans.features import run_feature_etl
 from cohortlab.plans.models import KEY, test_samples, training_samples
@@ -202,17 +203,41 @@ def _dictionary_size(samples: DataFrame) -> int:
     return int(top or 0) + 1
 
 
-def end_to_end_mortality_model(spark: SparkSession, data_dir: str, epochs: int = 20, eta: float = 0.5) -> DataFrame:
+# Ridge penalties tried for the end-to-end model, chosen on training patients.
+E2E_MU_GRID = (0.1, 1.0, 10.0)
+E2E_VALIDATION_FRACTION = 0.25
+
+
+def _weights(spark: SparkSession, w) -> DataFrame:
+    return sgd.weights_frame(spark, {(0,): np.asarray(w)}, ["model_id"])
+
+
+def end_to_end_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw events and outcomes to a stored model and its held-out ROC
-    and AUC: feature ETL with the split, multi-epoch sharded SGD on the
-    training patients only, then scores for the test patients."""
+    and AUC: the feature ETL with its split, then penalised logistic
+    regression (L-BFGS) on the training patients. The penalty is chosen by
+    AUC on a hash-drawn validation slice of the training patients, and the
+    model is refit on all of them; test patients are only scored."""
     stored, out = _event_samples(spark, data_dir, "end_to_end_mortality_model")
     n_features = _dictionary_size(stored)
-    train = sgd.with_params(sgd.sample_arrays(stored.where(F.col("split") == "train"), None), eta, 0.0, "l2")
-    averaged = sgd.sharded_sgd(train, ["patient_id"], ["patient_id"], n_features=n_features, epochs=epochs)
-    rows = averaged.select(F.max("rows")).first()[0] or 0
-    registry = registry_frame(spark, [(0, "mortality", float(eta), 0.0, "l2", n_features, int(rows))])
-    weights = _nonzero(averaged).select(F.lit(0).alias("model_id"), "idx", "weight")
+    held = hash_uniform(F.col("patient_id"), seed=DEFAULT_SEED + 1) <= E2E_VALIDATION_FRACTION
+    train = stored.where(F.col("split") == "train").select("patient_id", "label", "features",
+                                                           held.alias("held"))
+    vectors = batch.prepare_vectors(train, ["patient_id", "held"], n_features)
+    validation = train.where(F.col("held"))
+    member = F.broadcast(spark.createDataFrame([(0, "mortality")], "model_id int, ensemble string"))
+    best_mu, best_auc = E2E_MU_GRID[0], -1.0
+    for mu in E2E_MU_GRID:
+        # Candidates only need ranking, so their fits stop earlier.
+        w = batch.fit_vectors(vectors.where(~F.col("held")), mu, max_iter=50, tol=1e-8, n_features=n_features)
+        scored = scoring.sample_margins(validation, ["patient_id"], member, _weights(spark, w), carry_cols=["label"])
+        auc = evaluation.roc_auc(scored).first()["auc"]
+        if auc is not None and auc > best_auc:
+            best_mu, best_auc = mu, auc
+    weights = _weights(spark, batch.fit_vectors(vectors, best_mu, max_iter=200, tol=1e-8, n_features=n_features))
+    rows = vectors.count()
+    vectors.unpersist()
+    registry = registry_frame(spark, [(0, "mortality", 0.0, float(best_mu), "l2", n_features, int(rows))])
     save_models(registry, weights, f"{out}/model")
     registry, weights = load_models(spark, f"{out}/model")
     test = stored.where(F.col("split") == "test").select("patient_id", "label", "features")
