@@ -125,25 +125,30 @@ def patient_activity_updates(lines: DataFrame) -> DataFrame:
 
 
 def read_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    paths = _committed_batch_paths(spark, table_dir, "versions")
+    """Current totals: each patient's row from the latest committed batch
+    that changed it."""
+    paths = _committed_batch_paths(spark, table_dir, "changes")
     if not paths:
         return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(paths[-1])
+    schema = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    changes = spark.read.schema(schema).option("basePath", f"{table_dir}/changes").parquet(*paths)
+    latest = changes.groupBy("patient_id").agg(
+        F.max_by(F.struct(*[c for c in ACTIVITY_SCHEMA.fieldNames() if c != "patient_id"]), "batch_id").alias("r")
+    )
+    return latest.select("patient_id", "r.*")
 
 
 def patient_activity_stream(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Run the running totals and upsert each batch's updated patients into a
-    new version of the activity table."""
+    """Run the running totals; each micro-batch writes only the patients it
+    changed (their full running totals) under ``changes/batch_id=N``, so a
+    batch costs what it changed, not the size of the table."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _batch_committed(spark, table_dir, batch_id):
             return
-        current = read_activity(spark, table_dir)
-        merged = current.join(batch.select("patient_id"), "patient_id", "left_anti").unionByName(
-            batch.select(*ACTIVITY_SCHEMA.fieldNames())
-        )
-        merged.write.mode("overwrite").parquet(f"{table_dir}/versions/batch_id={batch_id}")
+        batch.select(*ACTIVITY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            f"{table_dir}/changes/batch_id={batch_id}")
         _commit_batch(spark, table_dir, batch_id)
 
     run_available(patient_activity_updates(lines), each, checkpoint, output_mode="update")

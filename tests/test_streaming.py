@@ -81,3 +81,22 @@ def test_stream_scores_equal_batch_scores(spark, data_root, tmp_path):
            for r in models.predict_ensemble(spark, data_dir).where("ensemble = 'bag5'").collect()}
     assert got.keys() == exp.keys()
     assert all(abs(got[k] - exp[k]) < 1e-9 for k in exp)
+
+
+def test_patient_activity_across_batches_and_restart(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    table = read_table(spark, data_dir, "landing_lines")
+    stage_by_arrival(spark, table, str(tmp_path / "in"))
+    src = lambda: spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", 3).parquet(
+        str(tmp_path / "in" / "*"))
+    out, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    jobs.patient_activity_stream(src(), out, ck)
+    jobs.patient_activity_stream(src(), out, ck)
+    got = {r.patient_id: (r.new_events, r.first_arrival, r.last_event_date)
+           for r in jobs.read_activity(spark, out).collect()}
+    loaded = landing.ingest_landing_events(spark, data_dir)
+    arrivals = table.select("feed_file", "line_no", "arrived_at").dropDuplicates(["feed_file", "line_no"])
+    exp = {r.patient_id: (r.n, r.a, r.d) for r in loaded.join(arrivals, ["feed_file", "line_no"])
+           .groupBy("patient_id").agg(F.count("*").alias("n"), F.min("arrived_at").alias("a"),
+                                      F.max("event_date").alias("d")).collect()}
+    assert got == exp
