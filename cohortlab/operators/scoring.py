@@ -228,3 +228,18 @@ def ensemble_probabilities(member_scores: DataFrame, key_cols: list[str], regist
         .groupBy(*key_cols, *carry, "ensemble")
         .agg(F.avg("probability").alias("probability"), F.count(F.lit(1)).alias("members"))
     )
+
+
+def predict_proba(samples: DataFrame, registry: DataFrame, weights: DataFrame,
+                  key_cols: list[str], carry_cols: list[str] | None = None) -> DataFrame:
+    """Probability of label 1 for every (sample, model in ``registry``):
+    the sigmoid of the sparse dot product, 0.5 for an empty vector or a
+    model without weights."""
+    return sample_margins(samples, key_cols, registry, weights, carry_cols)
+
+
+def predict_ensemble(samples: DataFrame, registry: DataFrame, weights: DataFrame,
+                     key_cols: list[str], carry_cols: list[str] | None = None) -> DataFrame:
+    """Per (sample, ensemble of ``registry``): the unweighted mean of the
+    members' probabilities (not the sigmoid of the mean margin)."""
+    return ensemble_scores(samples, key_cols, registry, weights, carry_cols)
