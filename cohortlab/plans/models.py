@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation, sampling, scoring
-from cohortlab.operators.cohorts import drop_missing_values, observation_window
-from cohortlab.operators.features import assemble_vectors
 from cohortlab.sources import svmlight
 from cohortlab.sources.model_store import load_models, save_models
 from cohortlab.sources.tables import read_table
@@ -347,20 +345,19 @@ def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _ensemble_members(registry, "bag5")
 
     last = events.groupBy("patient_id").agg(F.max("event_date").alias("index_date"))
+    book = scoring.bounded_broadcast(dictionary.select("event_id", "idx", "max_value"), 1_000_000)
     aligned = events.join(last, "patient_id").select(
         "patient_id", "event_id", "value", F.datediff("index_date", "event_date").alias("time_difference")
     )
-    kept = drop_missing_values(observation_window(aligned, 2000))
-    book = scoring.bounded_broadcast(dictionary.select("event_id", "idx", "max_value"), 1_000_000)
-    counts = kept.join(book, "event_id").groupBy("patient_id", "idx", "max_value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    scaled = counts.select(
-        "patient_id", "idx", (F.col("n").cast("double") / F.col("max_value").cast("double")).alias("feature_value")
-    )
-    vectors = last.select("patient_id").join(assemble_vectors(scaled), "patient_id", "left").select(
-        "patient_id",
-        F.coalesce(F.col("features"), F.array().cast("array<struct<idx:int,value:double>>")).alias("features"),
+    # Every event row takes part, so every patient keeps a row; only rows in
+    # the window, with a value and a stored code, are counted.
+    flagged = aligned.join(book, "event_id", "left")
+    kept = F.col("time_difference").between(0, 2000) & F.col("value").isNotNull() & F.col("idx").isNotNull()
+    counts = flagged.groupBy("patient_id", "idx", "max_value").agg(F.count(F.when(kept, 1)).alias("n"))
+    pair = F.struct(F.col("idx").cast("int").alias("idx"),
+                    (F.col("n").cast("double") / F.col("max_value").cast("double")).alias("value"))
+    vectors = counts.groupBy("patient_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("n") > 0, pair))).alias("features")
     )
     ens = scoring.ensemble_scores(vectors.withColumn("n_features", F.size("features")), ["patient_id"],
                                   members, weights, carry_cols=["n_features"])
