@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.sources.tables import REGISTRY_SCHEMA, WEIGHTS_SCHEMA
 
 
-def save_models(registry: DataFrame, weights: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``registry`` and ``weights`` as Parquet tables under ``path``."""
+def save_models(registry: DataFrame, weights: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``registry`` and ``weights`` as Parquet tables under ``path``;
+    existing tables there are kept unless another ``mode`` is asked for."""
     registry.write.mode(mode).parquet(f"{path}/registry")
     weights.write.mode(mode).parquet(f"{path}/weights")
 

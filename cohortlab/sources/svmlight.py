@@ -106,10 +106,11 @@ def format_svmlight(label: Column, features: Column) -> Column:
     return F.concat_ws(" ", label.cast("string"), F.array_join(pairs, " "))
 
 
-def write_svmlight(samples: DataFrame, path: str, order_by: str | None = None, mode: str = "overwrite") -> None:
+def write_svmlight(samples: DataFrame, path: str, order_by: str | None = None, mode: str = "errorifexists") -> None:
     """Write one SVMLight line per sample as text. ``samples`` needs either a
     ``line`` column or ``label`` and ``features``. With ``order_by`` the
-    files are globally ordered by that column (a range-partitioned sort)."""
+    files are globally ordered by that column (a range-partitioned sort).
+    Existing data at ``path`` is kept unless another ``mode`` is asked for."""
     if "line" in samples.columns:
         lines = samples
     else:

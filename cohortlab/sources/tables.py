@@ -126,9 +126,10 @@ def read_outcomes(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> D
     )
 
 
-def write_stage(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_stage(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write a pipeline stage as headerless delimited text, nulls as empty
-    fields. The dictionary stage uses a space separator."""
+    fields. The dictionary stage uses a space separator. Existing data at
+    ``path`` is kept unless another ``mode`` is asked for."""
     (
         df.write.mode(mode)
         .option("header", "false")

@@ -17,6 +17,7 @@ D = dt.date
 
 @pytest.fixture
 def window_events(spark):
+    # Made-up patients and events for the window boundaries.
     rows = [
         (1, "LAB1", "lab", D(2010, 1, 1), None),
         (1, "DRUG1", "drug", D(2009, 12, 31), 1.0),
