@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import audits, cohorts, stats
-from cohortlab.sources.tables import read_table, register_views
+from cohortlab.sources.tables import read_events, read_outcomes, read_table, register_views
 from cohortlab.sources.workspace import run_folder
 
 
@@ -258,23 +258,36 @@ SELECT cohort, 'record_length', rl_mean, rl_median, rl_min, rl_max FROM agg
 """
 
 
-def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole statistics job: typed inputs, named views for ad hoc SQL,
-    the top-5 code lists and the report table, written under a fresh run
-    folder. Returns the report as read back from its written table."""
-    out = run_folder(spark, "cohort_statistics")
-    events = _events(spark, data_dir)
-    outcomes = _outcomes(spark, data_dir)
+def run_statistics_job(events: DataFrame, outcomes: DataFrame, out: str) -> DataFrame:
+    """The whole statistics job on typed inputs: named views for ad hoc SQL
+    (``events``, ``outcomes``, ``alive_events``, ``dead_events``,
+    ``cohort_report``), the top-5 code lists per cohort and category, and
+    the report table, written under ``out``. Returns the report as read back
+    from its written table."""
+    spark = events.sparkSession
     register_views(spark, events, outcomes)
     profiles = stats.patient_profiles(events, outcomes)
-    stats.top_codes(events, outcomes).write.mode("overwrite").parquet(f"{out}/top_codes")
-    report = stats.cohort_report(profiles)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    stats.top_codes(events, outcomes).write.parquet(f"{out}/top_codes")
+    stats.cohort_report(profiles).write.parquet(f"{out}/report")
     result = spark.read.parquet(f"{out}/report")
     result.createOrReplaceTempView("cohort_report")
     return result
 
 
+def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics job over the stored tables, written under a fresh run
+    folder."""
+    return run_statistics_job(_events(spark, data_dir), _outcomes(spark, data_dir),
+                              run_folder(spark, "cohort_statistics"))
+
+
+def cohort_statistics_from_csv(spark: SparkSession, events_path: str, outcomes_path: str) -> DataFrame:
+    """The statistics job over delivered headerless CSV files, read with the
+    fixed positional event and outcome schemas."""
+    return run_statistics_job(read_events(spark, events_path), read_outcomes(spark, outcomes_path),
+                              run_folder(spark, "cohort_statistics"))
+
+
 NOTEBOOK_COHORT_METRICS_SQL = f"""
 WITH {_PROFILE_CTE}
 SELECT CASE WHEN label = 1 THEN 'Dead' ELSE 'Alive' END AS cohort,

@@ -75,3 +75,19 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
         lo, hi = bisect.bisect_left(values, r.value), bisect.bisect_right(values, r.value)
         # Some rank held by this value lies within q*n +- 0.01*n.
         assert lo <= r.q * n + 0.01 * n + 1 and hi >= r.q * n - 0.01 * n, (r, lo, hi, n)
+
+
+def test_statistics_job_from_positional_csv(spark, sf_dir, tmp_path):
+    from cohortlab.sources.tables import read_table, write_stage
+
+    write_stage(read_table(spark, sf_dir, "patient_events"), str(tmp_path / "events"))
+    write_stage(read_table(spark, sf_dir, "mortality"), str(tmp_path / "outcomes"))
+    from_csv = plans.cohort_statistics_from_csv(spark, str(tmp_path / "events"), str(tmp_path / "outcomes"))
+    from_tables = plans.cohort_statistics_report(spark, sf_dir)
+    a = sorted(tuple(r) for r in from_csv.collect())
+    b = sorted(tuple(r) for r in from_tables.collect())
+    assert len(a) == len(b) == 6
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2] and x[4:] == y[4:]
+        assert x[2] == pytest.approx(y[2]) and (x[3] == y[3] or x[3] == pytest.approx(y[3]))
+    assert spark.table("alive_events").count() + spark.table("dead_events").count() == spark.table("events").count()
