@@ -241,9 +241,11 @@ OUTCOME_TABLE_SCHEMA = T.StructType(
 )
 
 
-def merge_outcomes(current: DataFrame, additions: DataFrame) -> DataFrame:
+def merge_outcomes(current: DataFrame, additions: DataFrame | None = None) -> DataFrame:
     """One row per patient with the earliest death date over both inputs."""
-    both = current.select("patient_id", "outcome_date").unionByName(additions.select("patient_id", "outcome_date"))
+    both = current.select("patient_id", "outcome_date")
+    if additions is not None:
+        both = both.unionByName(additions.select("patient_id", "outcome_date"))
     return (
         both.where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
@@ -259,7 +261,7 @@ def read_outcome_table(spark: SparkSession, table_dir: str, base: DataFrame | No
     latest = ledger.agg(F.max("version")).first()[0]
     if latest is None:
         start = base if base is not None else spark.createDataFrame([], OUTCOME_TABLE_SCHEMA)
-        return merge_outcomes(start, start.limit(0))
+        return merge_outcomes(start)
     run = ledger.where(F.col("version") == latest).select("run_id").first()[0]
     return spark.read.schema(OUTCOME_TABLE_SCHEMA).parquet(f"{table_dir}/versions/run_id={run}")
 
