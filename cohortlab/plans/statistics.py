@@ -9,7 +9,6 @@ views named like the tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.operators import audits, cohorts, stats
 from cohortlab.sources.tables import read_events, read_outcomes, read_table, register_views
