@@ -271,14 +271,18 @@ def weights_frame(spark, weights: dict, model_cols: list[str], nonzero: bool = T
 
 
 def train_sgd(samples: DataFrame, key_cols: list[str], eta: float = 0.01, mu: float = 0.0, penalty: str = "l2",
-              epochs: int = 1, shards: int | None = 1, n_features: int = DEFAULT_N_FEATURES,
+              epochs: int = 1, shards: int | None = 1, n_features: int | None = None,
               order_cols: list[str] | None = None) -> DataFrame:
     """Fit one logistic regression model by SGD from zero weights and return
     its non-zero weights ``(idx, weight)``. ``samples`` holds ``key_cols``,
     ``label`` and ``features``. ``shards=1`` runs the exact ordered pass
     (by ``order_cols``, default the keys) ``epochs`` times; ``shards=None``
-    derives at least two shards from the row count and averages them."""
+    derives at least two shards from the row count and averages them.
+    ``n_features`` defaults to one more than the largest id in the data."""
     order = list(order_cols or key_cols)
+    if n_features is None:
+        top = samples.select(F.max(F.array_max(F.transform("features", lambda f: f["idx"])))).first()[0]
+        n_features = int(top or 0) + 1
     prepared = with_params(sample_arrays(samples, n_features), eta, mu, penalty)
     if shards == 1:
         weights: dict = {}
