@@ -40,51 +40,74 @@ def _rate(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
-def roc_curve(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
-              decimals: int | None = 9) -> DataFrame:
-    """One point per distinct score ``t`` (high to low): ``fpr`` and ``tpr``
-    among samples scoring at least ``t``, plus an origin row with a null
-    threshold. Every threshold is kept, collinear ones too; rates are null
-    when a class is absent."""
-    scores, keys = _with_group(scores, by)
+def _cumulative(scores: DataFrame, keys: list[str], score_col: str, label_col: str, decimals: int | None):
+    """Per group and distinct score, positives and negatives at that score
+    and at or above it (descending running totals), with the group totals."""
     grouped = _grouped_scores(scores, keys, score_col, label_col, decimals)
-    totals = grouped.groupBy(*keys).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     cum = running_totals(grouped, [F.col("threshold").desc()], ["pos", "neg"], group_cols=keys)
-    points = cum.join(totals, keys).select(
+    totals = cum.groupBy(*keys).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    return cum.join(totals, keys)
+
+
+def _points(cum: DataFrame, keys: list[str]) -> DataFrame:
+    points = cum.select(
         *keys,
         F.col("threshold").cast("double").alias("threshold"),
         _rate(F.col("cum_neg"), F.col("n_neg")).alias("fpr"),
         _rate(F.col("cum_pos"), F.col("n_pos")).alias("tpr"),
     )
     zero_if_both = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.lit(0.0))
-    origin = totals.select(
+    origin = cum.select(*keys, "n_pos", "n_neg").dropDuplicates(keys).select(
         *keys, F.lit(None).cast("double").alias("threshold"), zero_if_both.alias("fpr"), zero_if_both.alias("tpr")
     )
-    out = points.unionByName(origin)
-    return out.drop(_ALL) if _ALL in keys else out
+    return points.unionByName(origin)
 
 
-def roc_auc(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
-            decimals: int | None = 9) -> DataFrame:
-    """Area under the ROC curve per group: the chance that a random positive
-    outscores a random negative, ties counting half. Null with one class.
-    Also returns ``n`` (scored samples), ``n_pos`` and ``n_neg``."""
-    scores, keys = _with_group(scores, by)
-    grouped = _grouped_scores(scores, keys, score_col, label_col, decimals)
-    cum = running_totals(grouped, [F.col("threshold").desc()], ["pos"], group_cols=keys)
+def _area(cum: DataFrame, keys: list[str]) -> DataFrame:
     area = cum.groupBy(*keys).agg(
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_area"),
-        F.sum("pos").alias("n_pos"),
-        F.sum("neg").alias("n_neg"),
+        F.first("n_pos").alias("n_pos"),
+        F.first("n_neg").alias("n_neg"),
     )
-    out = area.select(
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    return area.select(
         *keys,
         (F.col("n_pos") + F.col("n_neg")).alias("n"),
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_area") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when(both, F.col("_area") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
     )
-    return out.drop(_ALL) if _ALL in keys else out
+
+
+def _drop_all(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.drop(_ALL) if _ALL in keys else df
+
+
+def roc_curve(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
+              decimals: int | None = 9) -> DataFrame:
+    """One point per distinct score ``t`` (high to low): ``fpr`` and ``tpr``
+    among samples scoring at least ``t``, plus an origin row with a null
+    threshold. Every threshold is kept, collinear ones too; rates are null
+    when a class is absent."""
+    scores, keys = _with_group(scores, by)
+    return _drop_all(_points(_cumulative(scores, keys, score_col, label_col, decimals), keys), keys)
+
+
+def roc_auc(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
+            decimals: int | None = 9) -> DataFrame:
+    """Area under the ROC curve per group: the chance that a random positive
+    outscores a random negative, ties counting half. Null with one class.
+    Also returns ``n`` (scored samples), ``n_pos`` and ``n_neg``."""
+    scores, keys = _with_group(scores, by)
+    return _drop_all(_area(_cumulative(scores, keys, score_col, label_col, decimals), keys), keys)
+
+
+def roc_and_auc(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
+                decimals: int | None = 9) -> tuple[DataFrame, DataFrame]:
+    """``(roc_curve, roc_auc)`` from one pass of running totals."""
+    scores, keys = _with_group(scores, by)
+    cum = _cumulative(scores, keys, score_col, label_col, decimals).checkpoint(eager=True)
+    return _drop_all(_points(cum, keys), keys), _drop_all(_area(cum, keys), keys)
 
 
 def log_loss(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",

@@ -297,8 +297,8 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scoring.sample_margins(test_samples(spark, data_dir), KEY, registry, weights, carry_cols=["label"])
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
-    evaluation.roc_curve(scores, by=["model_id"]).write.mode("overwrite").parquet(f"{out}/roc")
-    auc = evaluation.roc_auc(scores, by=["model_id"])
+    roc, auc = evaluation.roc_and_auc(scores, by=["model_id"])
+    roc.write.mode("overwrite").parquet(f"{out}/roc")
     return registry.select("model_id").distinct().join(auc, "model_id", "left").select(
         "model_id", F.coalesce(F.col("n"), F.lit(0)).alias("n_test"), "auc"
     )
@@ -312,8 +312,8 @@ def evaluate_stored_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _ensemble_scores(spark, data_dir, samples=test_samples(spark, data_dir))
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
-    evaluation.roc_curve(scores, by=["ensemble"]).write.mode("overwrite").parquet(f"{out}/roc")
-    auc = evaluation.roc_auc(scores, by=["ensemble"])
+    roc, auc = evaluation.roc_and_auc(scores, by=["ensemble"])
+    roc.write.mode("overwrite").parquet(f"{out}/roc")
     members = registry.groupBy("ensemble").agg(F.count(F.lit(1)).alias("members"))
     return members.join(auc, "ensemble", "left").select(
         "ensemble", "members", F.coalesce(F.col("n"), F.lit(0)).alias("n_test"), "auc"

@@ -244,6 +244,7 @@ def end_to_end_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scoring.sample_margins(test, ["patient_id"], registry, weights, carry_cols=["label"])
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
-    evaluation.roc_curve(scores).write.mode("overwrite").parquet(f"{out}/roc")
-    evaluation.roc_auc(scores).write.mode("overwrite").parquet(f"{out}/auc")
+    roc, auc = evaluation.roc_and_auc(scores)
+    roc.write.mode("overwrite").parquet(f"{out}/roc")
+    auc.write.mode("overwrite").parquet(f"{out}/auc")
     return scores.select("patient_id", F.col("label").cast("int"), "probability")
