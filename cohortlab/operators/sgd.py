@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.sources.workspace import run_folder
+from cohortlab.sources.workspace import run_folder, write_and_read
 
 # Executors run the training pass from this module; ship its functions by
 # value so they need no installed copy of the library.
@@ -184,14 +184,13 @@ def sequential_sgd(samples: DataFrame, order_cols: list[str], model_cols: list[s
         weights = {(0,): w for w in weights.values()}
     rows_seen: dict = {}
     path = run_folder(spark, "sgd_chunks")
-    samples.write.mode("overwrite").parquet(f"{path}/all")
-    staged = spark.read.parquet(f"{path}/all")
+    staged = write_and_read(samples, f"{path}/all")
     total = staged.count()
     n_chunks = math.ceil(total / chunk_rows)
     if n_chunks > 1:
         chunked = staged.repartitionByRange(n_chunks, *order_cols).withColumn("_chunk", F.spark_partition_id())
-        chunked.write.mode("overwrite").partitionBy("_chunk").parquet(f"{path}/chunks")
-        staged = spark.read.parquet(f"{path}/chunks")
+        chunked.write.partitionBy("_chunk").parquet(f"{path}/chunks")
+        staged = spark.read.schema(chunked.schema).parquet(f"{path}/chunks")
     else:
         staged = staged.withColumn("_chunk", F.lit(0))
     for chunk in range(n_chunks):

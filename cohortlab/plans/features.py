@@ -16,7 +16,7 @@ from cohortlab.operators import cohorts, features
 from cohortlab.plans.statistics import _ALIGNED_CTE
 from cohortlab.sources.svmlight import write_svmlight
 from cohortlab.sources.tables import read_table, write_stage
-from cohortlab.sources.workspace import checkpoint_root, run_folder
+from cohortlab.sources.workspace import checkpoint_root, run_folder, write_and_read
 
 
 @dataclass
@@ -204,8 +204,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "patient_id", "label", "u", "split", features.svmlight_line().alias("line")
     )
     out = run_folder(spark, "train_test_split")
-    split.write.mode("overwrite").parquet(f"{out}/split")
-    stored = spark.read.parquet(f"{out}/split")
+    stored = write_and_read(split, f"{out}/split")
     for part in ("train", "test"):
         write_svmlight(stored.where(F.col("split") == part), f"{out}/{part}", order_by="patient_id")
     return stored.select("patient_id", "label", "u", "split")
@@ -230,8 +229,7 @@ def unencoded_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stage(df: DataFrame, path: str) -> DataFrame:
     """Write a stage as Parquet and continue from the written table, so no
     later stage recomputes it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_and_read(df, path)
 
 
 def run_feature_etl(events: DataFrame, outcomes: DataFrame, out: str, days: int = 2000,

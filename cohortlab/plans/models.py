@@ -15,7 +15,7 @@ from cohortlab.operators import evaluation, sampling, scoring
 from cohortlab.sources import svmlight
 from cohortlab.sources.model_store import load_models, save_models
 from cohortlab.sources.tables import read_table
-from cohortlab.sources.workspace import run_folder
+from cohortlab.sources.workspace import run_folder, write_and_read
 
 KEY = ["feed_file", "line_no"]
 
@@ -295,8 +295,7 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     save_models(*_models(spark, data_dir), f"{out}/models")
     registry, weights = load_models(spark, f"{out}/models")
     scores = scoring.sample_margins(test_samples(spark, data_dir), KEY, registry, weights, carry_cols=["label"])
-    scores.write.mode("overwrite").parquet(f"{out}/scores")
-    scores = spark.read.parquet(f"{out}/scores")
+    scores = write_and_read(scores, f"{out}/scores")
     roc, auc = evaluation.roc_and_auc(scores, by=["model_id"])
     roc.write.mode("overwrite").parquet(f"{out}/roc")
     return registry.select("model_id").distinct().join(auc, "model_id", "left").select(
@@ -310,8 +309,7 @@ def evaluate_stored_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "evaluate_stored_ensembles")
     registry, _ = _models(spark, data_dir)
     scores = _ensemble_scores(spark, data_dir, samples=test_samples(spark, data_dir))
-    scores.write.mode("overwrite").parquet(f"{out}/scores")
-    scores = spark.read.parquet(f"{out}/scores")
+    scores = write_and_read(scores, f"{out}/scores")
     roc, auc = evaluation.roc_and_auc(scores, by=["ensemble"])
     roc.write.mode("overwrite").parquet(f"{out}/roc")
     members = registry.groupBy("ensemble").agg(F.count(F.lit(1)).alias("members"))

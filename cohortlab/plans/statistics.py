@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import audits, cohorts, stats
 from cohortlab.sources.tables import read_events, read_outcomes, read_table, register_views
-from cohortlab.sources.workspace import run_folder
+from cohortlab.sources.workspace import run_folder, write_and_read
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +267,7 @@ def run_statistics_job(events: DataFrame, outcomes: DataFrame, out: str) -> Data
     register_views(spark, events, outcomes)
     profiles = stats.patient_profiles(events, outcomes)
     stats.top_codes(events, outcomes).write.parquet(f"{out}/top_codes")
-    stats.cohort_report(profiles).write.parquet(f"{out}/report")
-    result = spark.read.parquet(f"{out}/report")
+    result = write_and_read(stats.cohort_report(profiles), f"{out}/report")
     result.createOrReplaceTempView("cohort_report")
     return result
 

@@ -20,7 +20,7 @@ from cohortlab.plans.features import run_feature_etl
 from cohortlab.plans.models import KEY, test_samples, training_samples
 from cohortlab.sources.model_store import load_models, save_models
 from cohortlab.sources.tables import read_table
-from cohortlab.sources.workspace import run_folder
+from cohortlab.sources.workspace import run_folder, write_and_read
 
 N_FEATURES = sgd.DEFAULT_N_FEATURES
 
@@ -242,8 +242,7 @@ def end_to_end_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, weights = load_models(spark, f"{out}/model")
     test = stored.where(F.col("split") == "test").select("patient_id", "label", "features")
     scores = scoring.sample_margins(test, ["patient_id"], registry, weights, carry_cols=["label"])
-    scores.write.mode("overwrite").parquet(f"{out}/scores")
-    scores = spark.read.parquet(f"{out}/scores")
+    scores = write_and_read(scores, f"{out}/scores")
     roc, auc = evaluation.roc_and_auc(scores)
     roc.write.mode("overwrite").parquet(f"{out}/roc")
     auc.write.mode("overwrite").parquet(f"{out}/auc")

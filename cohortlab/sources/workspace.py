@@ -43,3 +43,11 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def write_and_read(df, path: str, mode: str = "errorifexists"):
+    """Write ``df`` as Parquet at ``path`` and continue from the written
+    table (its lineage cut), reading it back with the known schema so no
+    inference pass is needed."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,6 +29,7 @@ from cohortlab.operators.scoring import DenseModels, score_dense
 from cohortlab.operators.sgd import DEFAULT_N_FEATURES, sample_arrays, sequential_sgd, weights_frame, with_params
 from cohortlab.sources.landing import _exists
 from cohortlab.sources.svmlight import parse_svm_samples
+from cohortlab.sources.workspace import write_and_read
 from cohortlab.streaming.jobs import run_available
 
 LEDGER_SCHEMA = T.StructType(
@@ -78,8 +79,7 @@ def online_update_stream(lines: DataFrame, model_dir: str, checkpoint: str, eta:
         weights, last_seq = latest_weights(spark, model_dir, n_features, before_batch=batch_id)
         fresh = batch.join(earlier.select("feed_file").distinct(), "feed_file", "left_anti")
         staging = f"{model_dir}/staging/batch_id={batch_id}"
-        parse_svm_samples(fresh).write.mode("overwrite").parquet(staging)
-        samples = spark.read.parquet(staging)
+        samples = write_and_read(parse_svm_samples(fresh), staging, mode="overwrite")
         # One row per new file of this micro-batch, in arrival order.
         files = samples.groupBy("feed_file").agg(F.min("arrived_at").alias("arrived_at")).orderBy(
             "arrived_at", "feed_file").collect()
