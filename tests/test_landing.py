@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.plans import landing as plans
 from oracle import assert_same
@@ -80,3 +81,27 @@ def test_outcomes_match_sql(spark, data_root, folder):
 def test_late_arrivals_match_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(plans.late_arrivals(spark, data_dir), data_dir, plans.LATE_ARRIVALS_SQL)
+
+
+def test_loads_are_idempotent_and_quarantine(spark, data_root, tmp_path):
+    from cohortlab.sources import landing as land
+    from cohortlab.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "odd")
+    lines = read_table(spark, data_dir, "landing_lines")
+    table = str(tmp_path / "events")
+    assert land.ingest_event_lines(lines, table) is not None
+    first = land.read_event_table(spark, table).count()
+    assert land.ingest_event_lines(lines, table) is None
+    assert land.read_event_table(spark, table).count() == first
+    _, reasons = expected_event_rows(data_dir)
+    quarantined = {r.reason: r.n for r in land.read_quarantine(spark, table).groupBy("reason")
+                   .agg(F.count("*").alias("n")).collect()}
+    assert quarantined == dict(reasons)
+
+    outcomes = str(tmp_path / "outcomes")
+    base = read_table(spark, data_dir, "mortality")
+    assert land.upsert_outcome_lines(lines, outcomes, base) is not None
+    once = sorted(tuple(r) for r in land.read_outcome_table(spark, outcomes, base).collect())
+    assert land.upsert_outcome_lines(lines, outcomes, base) is None
+    assert sorted(tuple(r) for r in land.read_outcome_table(spark, outcomes, base).collect()) == once
