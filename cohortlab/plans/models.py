@@ -334,14 +334,12 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every patient's recent history with the stored dictionary and
-    maxima and ensemble 'bag5', at the patient's latest event date."""
-    events = read_table(spark, data_dir, "patient_events")
-    dictionary = read_table(spark, data_dir, "feature_dictionary")
-    registry, weights = _models(spark, data_dir)
-    members = _ensemble_members(registry, "bag5")
-
+def stored_space_vectors(events: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
+    """Every event patient's vector in a stored feature space, at its latest
+    event date: events with ``0 <= index - event_date <= days``, a value and a
+    code equal to a stored one are counted per id and scaled by the stored
+    maximum (which may give values above 1). Patients with nothing kept get
+    an empty vector. Returns ``(patient_id, features)``."""
     last = events.groupBy("patient_id").agg(F.max("event_date").alias("index_date"))
     book = scoring.bounded_broadcast(dictionary.select("event_id", "idx", "max_value"), 1_000_000)
     aligned = events.join(last, "patient_id").select(
@@ -350,15 +348,89 @@ def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     # Every event row takes part, so every patient keeps a row; only rows in
     # the window, with a value and a stored code, are counted.
     flagged = aligned.join(book, "event_id", "left")
-    kept = F.col("time_difference").between(0, 2000) & F.col("value").isNotNull() & F.col("idx").isNotNull()
+    kept = F.col("time_difference").between(0, days) & F.col("value").isNotNull() & F.col("idx").isNotNull()
     counts = flagged.groupBy("patient_id", "idx", "max_value").agg(F.count(F.when(kept, 1)).alias("n"))
     pair = F.struct(F.col("idx").cast("int").alias("idx"),
                     (F.col("n").cast("double") / F.col("max_value").cast("double")).alias("value"))
-    vectors = counts.groupBy("patient_id").agg(
+    return counts.groupBy("patient_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("n") > 0, pair))).alias("features")
     )
+
+
+def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every patient's recent history with the stored dictionary and
+    maxima and ensemble 'bag5', at the patient's latest event date."""
+    events = read_table(spark, data_dir, "patient_events")
+    dictionary = read_table(spark, data_dir, "feature_dictionary")
+    registry, weights = _models(spark, data_dir)
+    members = _ensemble_members(registry, "bag5")
+    vectors = stored_space_vectors(events, dictionary)
     ens = scoring.ensemble_scores(vectors.withColumn("n_features", F.size("features")), ["patient_id"],
                                   members, weights, carry_cols=["n_features"])
     return scoring.predict_label(ens).select(
         "patient_id", F.col("n_features").cast("int"), "probability", "predicted"
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored feature id: the share of delivered samples carrying it and
+    the mean of its delivered values, against the share of event patients
+    carrying it and its mean scaled value when their histories are encoded
+    with the stored dictionary and maxima. Large gaps show features whose
+    meaning or scale has drifted since the models were trained."""
+    events = read_table(spark, data_dir, "patient_events")
+    dictionary = read_table(spark, data_dir, "feature_dictionary")
+    n_stored = dictionary.agg(F.max("idx") + 1).scalar()
+    delivered = delivered_samples(spark, data_dir)
+    n_delivered = delivered.agg(F.count(F.lit(1))).scalar()
+    d = (
+        delivered.select(*KEY, F.explode("features").alias("f"))
+        .where(F.col("f.idx") < n_stored)
+        .groupBy(F.col("f.idx").alias("idx"))
+        .agg(F.count_distinct(*[F.col(k) for k in KEY]).alias("d_carriers"), F.avg("f.value").alias("delivered_mean"))
+    )
+    vectors = stored_space_vectors(events, dictionary)
+    n_patients = vectors.agg(F.count(F.lit(1))).scalar()
+    e = (
+        vectors.select(F.explode("features").alias("f"))
+        .groupBy(F.col("f.idx").alias("idx"))
+        .agg(F.count(F.lit(1)).alias("e_carriers"), F.avg("f.value").alias("event_mean"))
+    )
+    return d.join(e, "idx", "full_outer").select(
+        F.col("idx").cast("int").alias("idx"),
+        (F.coalesce(F.col("d_carriers"), F.lit(0)) / n_delivered).alias("delivered_share"),
+        (F.coalesce(F.col("e_carriers"), F.lit(0)) / n_patients).alias("event_share"),
+        "delivered_mean",
+        "event_mean",
+    )
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {_PARSED_CTE},
+dpairs AS (
+  SELECT feed_file, line_no, f.idx AS idx, f.value AS value
+  FROM (SELECT feed_file, line_no, unnest(features) AS f FROM parsed)
+  WHERE f.idx < (SELECT max(idx) + 1 FROM feature_dictionary)
+),
+dstat AS (
+  SELECT idx, count(DISTINCT (feed_file, line_no)) AS d_carriers, avg(value) AS delivered_mean
+  FROM dpairs GROUP BY idx
+),
+last AS (SELECT patient_id, max(event_date) AS md FROM patient_events GROUP BY patient_id),
+kept AS (
+  SELECT e.patient_id, f.idx, f.max_value
+  FROM patient_events e JOIN last l ON l.patient_id = e.patient_id
+  JOIN feature_dictionary f ON f.event_id = e.event_id
+  WHERE date_diff('day', e.event_date, l.md) BETWEEN 0 AND 2000 AND e.value IS NOT NULL
+),
+cnt AS (
+  SELECT patient_id, idx, CAST(count(*) AS DOUBLE) / any_value(max_value) AS v
+  FROM kept GROUP BY patient_id, idx
+),
+ev AS (SELECT idx, count(*) AS e_carriers, avg(v) AS event_mean FROM cnt GROUP BY idx)
+SELECT CAST(coalesce(dstat.idx, ev.idx) AS INTEGER) AS idx,
+       coalesce(dstat.d_carriers, 0) / (SELECT count(*) FROM parsed) AS delivered_share,
+       coalesce(ev.e_carriers, 0) / (SELECT count(*) FROM last) AS event_share,
+       dstat.delivered_mean, ev.event_mean
+FROM dstat FULL OUTER JOIN ev ON dstat.idx = ev.idx
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("bag_samples", plans.BAG_SAMPLES_SQL),
     ("model_store_roundtrip", plans.MODEL_STORE_ROUNDTRIP_SQL),
     ("score_new_patients", plans.SCORE_NEW_PATIENTS_SQL),
+    ("feature_drift", plans.FEATURE_DRIFT_SQL),
 ]
 
 
