@@ -2,9 +2,11 @@
 logistic regression, a hyperparameter grid, bagged ensembles and the
 end-to-end mortality model built from the event log.
 
-Every job stores what it trains as model tables (a registry row per model
-with its parameters and rows seen, and its non-zero weights) under a fresh
-run folder, and returns weights read back from that store.
+The sequential, grid, ensemble, event-sample and end-to-end jobs store what
+they train as model tables (a registry row per model with its parameters and
+rows seen, and its non-zero weights) under a fresh run folder and return
+what they read back from that store; the sharded, multi-epoch and batch jobs
+return their weights directly.
 """
 
 from __future__ import annotations
