@@ -287,3 +287,47 @@ def windowed_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     counted."""
     events, outcomes = _inputs(spark, data_dir)
     return features.lab_value_summary(cohorts.windowed_events(events, outcomes))
+
+
+COHORT_FEATURE_BALANCE_SQL = f"""
+WITH {_COUNTS_CTE},
+tr AS (
+  SELECT patient_id, label FROM samples
+  WHERE CAST(('0x' || substr(md5('6505:' || CAST(patient_id AS VARCHAR)), 1, 8)) AS BIGINT)
+        / 4294967296.0 > 0.2
+),
+j AS (SELECT n.idx, tr.label, n.feature_value FROM norm n JOIN tr ON tr.patient_id = n.patient_id),
+a AS (
+  SELECT idx,
+         count(*) FILTER (WHERE label = 1) AS dc, count(*) FILTER (WHERE label = 0) AS ac,
+         avg(feature_value) FILTER (WHERE label = 1) AS dm, avg(feature_value) FILTER (WHERE label = 0) AS am
+  FROM j GROUP BY idx
+)
+SELECT dict.idx, dict.event_id, coalesce(a.dc, 0) AS dead_carriers, coalesce(a.ac, 0) AS alive_carriers,
+       a.dm AS dead_mean, a.am AS alive_mean
+FROM dict LEFT JOIN a ON a.idx = dict.idx
+"""
+
+
+def cohort_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fitted feature: how many dead and how many alive training
+    patients carry it, and its mean scaled value in each cohort. Test
+    patients are left out, so the table can guide modelling without seeing
+    held-out outcomes."""
+    stages = build_feature_stages(*_inputs(spark, data_dir))
+    split = features.train_test_split(stages.samples.select("patient_id", "label"))
+    train = split.where(F.col("split") == "train").select("patient_id", "label")
+    joined = stages.normalized.join(train, "patient_id")
+    dead, alive = F.col("label") == 1, F.col("label") == 0
+    per_idx = joined.groupBy("idx").agg(
+        F.count(F.when(dead, 1)).alias("dead_carriers"),
+        F.count(F.when(alive, 1)).alias("alive_carriers"),
+        F.avg(F.when(dead, F.col("feature_value"))).alias("dead_mean"),
+        F.avg(F.when(alive, F.col("feature_value"))).alias("alive_mean"),
+    )
+    return stages.dictionary.join(per_idx, "idx", "left").select(
+        "idx", "event_id",
+        F.coalesce(F.col("dead_carriers"), F.lit(0)).cast("bigint").alias("dead_carriers"),
+        F.coalesce(F.col("alive_carriers"), F.lit(0)).cast("bigint").alias("alive_carriers"),
+        "dead_mean", "alive_mean",
+    )

@@ -20,6 +20,7 @@ CASES = [
     ("patients_without_samples", plans.PATIENTS_WITHOUT_SAMPLES_SQL),
     ("unencoded_codes", plans.UNENCODED_CODES_SQL),
     ("windowed_lab_summary", plans.WINDOWED_LAB_SUMMARY_SQL),
+    ("cohort_feature_balance", plans.COHORT_FEATURE_BALANCE_SQL),
 ]
 
 
