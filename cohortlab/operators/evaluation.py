@@ -123,3 +123,18 @@ def log_loss(scores: DataFrame, by=(), score_col: str = "probability", label_col
         "mean", F.when(F.col("n") > 0, F.col("total") / F.col("n"))
     )
     return out.drop(_ALL) if _ALL in keys else out
+
+
+def calibration(scores: DataFrame, by=(), bins: int = 10, score_col: str = "probability",
+                label_col: str = "label") -> DataFrame:
+    """Per group and equal-width probability bin (``bin`` 0 holds [0, 1/bins),
+    the last one includes 1): samples, mean predicted probability and the
+    observed share of positives."""
+    scores, keys = _with_group(scores, by)
+    b = F.least(F.floor(F.col(score_col) * bins), F.lit(bins - 1)).cast("int")
+    out = scores.groupBy(*keys, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(score_col).alias("mean_probability"),
+        F.avg((F.col(label_col) == 1).cast("double")).alias("positive_rate"),
+    )
+    return _drop_all(out, keys)

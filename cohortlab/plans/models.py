@@ -434,3 +434,24 @@ SELECT CAST(coalesce(dstat.idx, ev.idx) AS INTEGER) AS idx,
        dstat.delivered_mean, ev.event_mean
 FROM dstat FULL OUTER JOIN ev ON dstat.idx = ev.idx
 """
+
+
+def ensemble_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored ensemble and probability tenth on the held-out delivered
+    samples: how many samples, their mean predicted probability and the
+    observed share of positives."""
+    scores = _ensemble_scores(spark, data_dir, samples=test_samples(spark, data_dir))
+    return evaluation.calibration(scores, by=["ensemble"]).select(
+        "ensemble", "bin", "n", "mean_probability", "positive_rate")
+
+
+ENSEMBLE_CALIBRATION_SQL = f"""
+WITH {_PARSED_CTE},
+binned AS (
+  SELECT ensemble, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, probability, label
+  FROM ens WHERE u <= 0.2
+)
+SELECT ensemble, bin, count(*) AS n, avg(probability) AS mean_probability,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM binned GROUP BY ensemble, bin
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("model_store_roundtrip", plans.MODEL_STORE_ROUNDTRIP_SQL),
     ("score_new_patients", plans.SCORE_NEW_PATIENTS_SQL),
     ("feature_drift", plans.FEATURE_DRIFT_SQL),
+    ("ensemble_calibration", plans.ENSEMBLE_CALIBRATION_SQL),
 ]
 
 
