@@ -236,7 +236,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 )
 
     passages = (
-        join_narrow(texts, by_text, "id", rows=several.count()).select("id", "text", "parts")
+        texts.join(by_text, "id").select("id", "text", "parts")
         .mapInArrow(cut_parts, "anchor long, id long, first int, part binary")
         .repartition("anchor").sortWithinPartitions("id", "first")
         .mapInArrow(_match_passages, "id long, first int, last int")

@@ -51,11 +51,11 @@ def utf8(column: pa.Array) -> list[bytes]:
 BROADCAST_ROWS = 1_000_000
 
 
-def join_narrow(docs: DataFrame, narrow: DataFrame, on: str, how: str = "inner", rows: int | None = None) -> DataFrame:
+def join_narrow(docs: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """``docs`` joined with a stored table of few bytes per row. While that
     table is small the texts stay where they are; beyond, both sides are
-    shuffled. ``rows`` is its size where arrays hide it."""
-    small = (narrow.count() if rows is None else rows) <= BROADCAST_ROWS
+    shuffled."""
+    small = narrow.count() <= BROADCAST_ROWS
     return docs.join(F.broadcast(narrow) if small else narrow, on, how)
 
 
