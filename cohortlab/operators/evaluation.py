@@ -94,16 +94,16 @@ def roc_curve(scores: DataFrame, by=(), score_col: str = "probability", label_co
 
 
 def roc_auc(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
-            decimals: int | None = 9) -> DataFrame:
+            decimals: int | None = None) -> DataFrame:
     """Area under the ROC curve per group: the chance that a random positive
-    outscores a random negative, ties counting half. Null with one class.
+    outscores a random negative, ties counting half. Scores are compared as they are. Null with one class.
     Also returns ``n`` (scored samples), ``n_pos`` and ``n_neg``."""
     scores, keys = _with_group(scores, by)
     return _drop_all(_area(_cumulative(scores, keys, score_col, label_col, decimals), keys), keys)
 
 
 def roc_and_auc(scores: DataFrame, by=(), score_col: str = "probability", label_col: str = "label",
-                decimals: int | None = 9) -> tuple[DataFrame, DataFrame]:
+                decimals: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(roc_curve, roc_auc)`` from one pass of running totals."""
     scores, keys = _with_group(scores, by)
     cum = _cumulative(scores, keys, score_col, label_col, decimals).checkpoint(eager=True)

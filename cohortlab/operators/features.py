@@ -109,33 +109,14 @@ def train_test_split(samples: DataFrame, test_fraction: float = 0.2, seed: int =
     )
 
 
-def impute_feature_means(normalized: DataFrame, min_patients: int = 10) -> DataFrame:
-    """Fill each patient's absent feature with the feature's mean, for
-    features more than ``min_patients`` patients carry. Eligible features are
-    one small array (bounded by the dictionary); each patient's gaps are found
-    from its own assembled vector, so no patients-by-features join runs."""
-    eligible = (
-        normalized.groupBy("idx")
-        .agg(F.count(F.lit(1)).alias("patients"), F.avg("feature_value").alias("mean"))
-        .where(F.col("patients") > min_patients)
-        .select(F.struct(F.col("idx").cast("int").alias("idx"), F.col("mean").alias("mean")).alias("e"))
-        .agg(F.collect_list("e").alias("eligible"))
-        .scalar()
-    )
-    empty = F.array().cast("array<struct<idx:int,mean:double>>")
-    per_patient = (
-        normalized.groupBy("patient_id")
-        .agg(F.collect_set(F.col("idx").cast("int")).alias("have"))
-        .withColumn("eligible", F.coalesce(eligible, empty))
-    )
-    gaps = per_patient.select(
-        "patient_id",
-        F.explode(F.filter(F.col("eligible"), lambda e: ~F.array_contains(F.col("have"), e["idx"]))).alias("g"),
-    ).select("patient_id", F.col("g.idx").alias("idx"), F.col("g.mean").alias("feature_value"),
-             F.lit(True).alias("imputed"))
-    kept = normalized.select("patient_id", F.col("idx").cast("int").alias("idx"),
-                             F.col("feature_value").cast("double"), F.lit(False).alias("imputed"))
-    return kept.unionByName(gaps)
+def feature_means(normalized: DataFrame, dictionary: DataFrame, min_patients: int = 10) -> DataFrame:
+    """Mean scaled value and patient count of every feature that more than
+    ``min_patients`` patients carry, to stand in for it where a patient lacks
+    it. One row per feature; patients without it do not enter its mean."""
+    means = normalized.groupBy("idx").agg(
+        F.count(F.lit(1)).alias("patients"), F.avg("feature_value").alias("mean_value")
+    ).where(F.col("patients") > min_patients)
+    return means.join(dictionary, "idx").select(F.col("idx").cast("int").alias("idx"), "event_id", "patients", "mean_value")
 
 
 def patients_without_samples(events: DataFrame, outcomes: DataFrame, aligned: DataFrame,

@@ -229,6 +229,8 @@ def sharded_sgd(samples: DataFrame, key_cols: list[str], order_cols: list[str],
     if not model_cols:
         samples = samples.withColumn("_model", F.lit(0))
         weights = {(0,): w for w in weights.values()}
+    # Read once, however many epochs follow.
+    samples = write_and_read(samples, f"{run_folder(samples.sparkSession, 'sgd_samples')}/all")
     per_model = samples.groupBy(*keys).count().collect()
     largest = max((r["count"] for r in per_model), default=0)
     shards = shard_count(largest, min_shards, shard_rows)

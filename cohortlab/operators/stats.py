@@ -154,11 +154,11 @@ def top_codes(events: DataFrame, outcomes: DataFrame, k: int = 5, categories=CAT
     """The ``k`` most frequent codes per cohort and category by occurrences;
     ties go to the smaller code in binary order. The rank filter becomes a
     per-partition group limit, so only ``k`` rows per group are kept early."""
-    coded = events.where(category_of(F.col("event_id"), categories).isNotNull())
+    coded = events.where(category_of(F.col("event_id"), categories).isNotNull()).select("patient_id", "event_id")
     counts = (
-        with_label(patient_code_counts(coded), outcomes)
+        with_label(coded, outcomes)
         .groupBy("label", "event_id")
-        .agg(F.sum("n").cast("bigint").alias("event_count"))
+        .agg(F.count(F.lit(1)).alias("event_count"))
         .withColumn("category", category_of(F.col("event_id"), categories))
     )
     w = Window.partitionBy("label", "category").orderBy(F.desc("event_count"), F.asc("event_id"))

@@ -133,14 +133,10 @@ u AS (
 )
 SELECT patient_id, label, line, CASE WHEN u <= 0.2 THEN 'test' ELSE 'train' END AS split FROM u
 """
-IMPUTE_FEATURE_MEANS_SQL = f"""
-WITH {_COUNTS_CTE},
-elig AS (SELECT idx, avg(feature_value) AS mean FROM norm GROUP BY idx HAVING count(*) > 10),
-pats AS (SELECT DISTINCT patient_id FROM norm)
-SELECT patient_id, idx, feature_value, false AS imputed FROM norm
-UNION ALL
-SELECT p.patient_id, e.idx, e.mean, true FROM pats p CROSS JOIN elig e
-WHERE NOT EXISTS (SELECT 1 FROM norm n WHERE n.patient_id = p.patient_id AND n.idx = e.idx)
+FEATURE_MEANS_SQL = f"""
+WITH {_COUNTS_CTE}
+SELECT n.idx, d.event_id, count(*) AS patients, avg(n.feature_value) AS mean_value
+FROM norm n JOIN dict d ON d.idx = n.idx GROUP BY n.idx, d.event_id HAVING count(*) > 10
 """
 PATIENTS_WITHOUT_SAMPLES_SQL = f"""
 WITH {_COUNTS_CTE}
@@ -210,8 +206,10 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("patient_id", "label", "u", "split")
 
 
-def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.impute_feature_means(build_feature_stages(*_inputs(spark, data_dir)).normalized)
+def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and patient count of every feature common enough to stand in for a missing one."""
+    stages = build_feature_stages(*_inputs(spark, data_dir))
+    return features.feature_means(stages.normalized, stages.dictionary)
 
 
 def patients_without_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +238,7 @@ def run_feature_etl(events: DataFrame, outcomes: DataFrame, out: str, days: int
     scaled features, and all, training and testing samples as SVMLight text.
     Each stage is computed once and read back by the next. Returns
     ``(patient_id, label, line, split, features)``."""
-    index = cohorts.index_dates(events, outcomes)
+    index = _stage(cohorts.index_dates(events, outcomes), f"{out}/index_dates")
     aligned = _stage(
         cohorts.align_events(events.select("patient_id", "event_id", "event_date", "value"), index).select(
             "patient_id", "event_id", "value", "label", "time_difference"),
@@ -254,7 +252,7 @@ def run_feature_etl(events: DataFrame, outcomes: DataFrame, out: str, days: int
     encoded = _stage(features.encode_features(counts, dictionary), f"{out}/features_map")
     maxima = _stage(features.feature_maxima(encoded), f"{out}/maxima")
     normalized = _stage(features.normalize_features(encoded, maxima), f"{out}/features_normalized")
-    samples = features.build_samples(features.assemble_vectors(normalized), cohorts.patient_labels(events, outcomes))
+    samples = features.build_samples(features.assemble_vectors(normalized), index.select("patient_id", "label"))
     split = features.train_test_split(samples, test_fraction=test_fraction).select(
         "patient_id", "label", features.svmlight_line().alias("line"), "split", "features"
     )

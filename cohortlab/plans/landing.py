@@ -15,33 +15,20 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
-def _arrival_waves(landing: DataFrame) -> list[DataFrame]:
-    """The delivered files as two deliveries (those that arrived by the
-    median arrival time, then everything), followed by a plain rerun, so a
-    job shows that newer files are added and nothing is loaded twice."""
-    median = landing.select(F.unix_micros("arrived_at").alias("t")).agg(
-        F.percentile_approx("t", 0.5, 10000)
-    ).first()[0]
-    early = landing.where(F.unix_micros("arrived_at") <= F.lit(median)) if median is not None else landing
-    return [early, landing, landing]
-
-
 def ingest_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the delivered event files into a typed event table with
-    quarantine, in arrival waves plus a rerun, and returns the table."""
+    quarantine and returns the table."""
     table = run_folder(spark, "event_table")
-    for wave in _arrival_waves(_landing(spark, data_dir)):
-        land.ingest_event_lines(wave, table)
+    land.ingest_event_lines(_landing(spark, data_dir), table)
     return land.read_event_table(spark, table)
 
 
 def ingest_landing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges delivered mortality lines into the stored outcomes, one row per
-    patient with the earliest death date, in arrival waves plus a rerun."""
+    patient with the earliest death date."""
     table = run_folder(spark, "outcome_table")
     base = read_table(spark, data_dir, "mortality")
-    for wave in _arrival_waves(_landing(spark, data_dir)):
-        land.upsert_outcome_lines(wave, table, base)
+    land.upsert_outcome_lines(_landing(spark, data_dir), table, base)
     return land.read_outcome_table(spark, table, base)
 
 
@@ -83,7 +70,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("arrived_at").alias("arrived_at"),
         F.count_distinct("line_no").alias("lines"),
     )
-    day = F.try_to_date(F.element_at(F.split("feed_file", "/"), 3), "yyyy-MM-dd")
+    day = F.try_to_date(F.try_element_at(F.split("feed_file", "/"), F.lit(3)), "yyyy-MM-dd")
     arrival_day = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
     return (
         files.withColumn("delivery_day", day)

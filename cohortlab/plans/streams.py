@@ -1,9 +1,7 @@
 """Streaming jobs over the stored delivery tables.
 
 Each job streams a stored table through a file source with a checkpoint,
-processes everything available, then starts the same query again from its
-checkpoint (a restart that must add nothing), and returns the resulting
-table.
+processes everything available and returns the resulting table.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.sources.landing import read_event_table
 from cohortlab.sources.tables import LANDING_SCHEMA, SVM_LINES_SCHEMA, read_table, table_path
 from cohortlab.sources.workspace import run_folder
-from cohortlab.streaming import jobs, online
+from cohortlab.streaming import jobs, learning
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,15 +21,13 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_ingest_events")
-    for _ in range(2):
-        jobs.ingest_events_stream(_lines(spark, data_dir, "landing_lines"), f"{out}/table", f"{out}/checkpoint")
+    jobs.ingest_events_stream(_lines(spark, data_dir, "landing_lines"), f"{out}/table", f"{out}/checkpoint")
     return read_event_table(spark, f"{out}/table")
 
 
 def stream_patient_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_patient_activity")
-    for _ in range(2):
-        jobs.patient_activity_stream(_lines(spark, data_dir, "landing_lines"), f"{out}/table", f"{out}/checkpoint")
+    jobs.patient_activity_stream(_lines(spark, data_dir, "landing_lines"), f"{out}/table", f"{out}/checkpoint")
     return jobs.read_activity(spark, f"{out}/table")
 
 
@@ -40,14 +36,16 @@ def stream_score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "model_registry")
     weights = read_table(spark, data_dir, "model_weights")
     members = registry.where(registry.ensemble == "bag5")
-    for _ in range(2):
-        jobs.score_samples_stream(_lines(spark, data_dir, "svm_samples"), members, weights, f"{out}/table",
-                                  f"{out}/checkpoint")
+    jobs.score_samples_stream(_lines(spark, data_dir, "svm_samples"), members, weights, f"{out}/table",
+                              f"{out}/checkpoint")
     return jobs.read_scores(spark, f"{out}/table")
 
 
-def online_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "online_update")
-    for _ in range(2):
-        online.online_update_stream(_lines(spark, data_dir, "svm_samples"), f"{out}/model", f"{out}/checkpoint")
-    return online.read_online_scores(spark, f"{out}/model")
+def stream_score_and_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores arriving samples, starting from the stored baseline model, and
+    improves it from their labels after each micro-batch."""
+    out = run_folder(spark, "stream_score_and_learn")
+    baseline = read_table(spark, data_dir, "model_registry").where("ensemble = 'baseline'").select("model_id")
+    start = read_table(spark, data_dir, "model_weights").join(baseline, "model_id", "left_semi").select("idx", "weight")
+    learning.score_and_learn_stream(_lines(spark, data_dir, "svm_samples"), start, f"{out}/model", f"{out}/checkpoint")
+    return learning.read_learning_scores(spark, f"{out}/model").drop("batch_id")

@@ -118,36 +118,38 @@ GRID_ETAS = (0.001, 0.01, 0.1)
 GRID_MUS = (0.0, 0.01)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains one sequential L2 model per (eta, mu) of the grid in a single
-    pass over the data (the grid is spread over each sample), then compares
-    held-out AUC."""
-    grid = [(i, eta, mu) for i, (eta, mu) in enumerate((e, m) for e in GRID_ETAS for m in GRID_MUS)]
-    configs = F.array(*[F.struct(F.lit(i).alias("model_id"), F.lit(e).alias("eta"), F.lit(m).alias("mu"))
-                        for i, e, m in grid])
-    samples = (
-        _train_lines(spark, data_dir)
-        .withColumn("cfg", F.explode(configs))
-        .select("*", "cfg.model_id", "cfg.eta", "cfg.mu")
-        .drop("cfg")
-        .withColumn("penalty", F.lit("l2"))
-    )
-    weights, rows = sgd.sequential_sgd(samples, KEY, model_cols=["model_id"], n_features=N_FEATURES)
-    registry = registry_frame(
-        spark, [(i, f"grid_{e}_{m}", float(e), float(m), "l2", N_FEATURES, int(rows.get((i,), 0))) for i, e, m in grid]
-    )
-    weight_rows = sgd.weights_frame(spark, weights, ["model_id"])
-    out = run_folder(spark, "compare_models")
-    save_models(registry, weight_rows, out)
-    registry, weight_rows = load_models(spark, out)
-    scores = scoring.sample_margins(test_samples(spark, data_dir), KEY, registry, weight_rows, carry_cols=["label"])
-    auc = evaluation.roc_auc(scores, by=["model_id"])
-    n_weights = weight_rows.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_weights"))
-    return (
-        registry.join(n_weights, "model_id", "left")
-        .join(auc, "model_id", "left")
-        .select("eta", "mu", F.coalesce(F.col("n_weights"), F.lit(0)).cast("bigint").alias("n_weights"), "auc")
-    )
+def model_selection_report(spark: SparkSession, data_dir: str, bags: int = 5, ratio: float = 0.4,
+                           passes: int = 3) -> DataFrame:
+    """Held-out AUC for every step size and penalty, for one model on all
+    training samples and for an ensemble of ``bags`` models on bags of them.
+
+    All models are trained side by side by sharded SGD: each sample goes to the
+    models that use it. Models and ROC points are stored in the run's folder."""
+    out = run_folder(spark, "model_selection_report")
+    settings = [(e, m) for e in GRID_ETAS for m in GRID_MUS]
+    per_setting = bags + 1  # the single model first, then one per bag
+    grid = F.array(*[F.struct(F.lit(i * per_setting).alias("base"), F.lit(e).alias("eta"), F.lit(m).alias("mu"))
+                     for i, (e, m) in enumerate(settings)])
+    lines = write_and_read(_train_lines(spark, data_dir), f"{out}/samples")
+    whole = lines.withColumn("model_id", F.lit(-1))
+    dealt = whole.unionByName(sampling.bag_samples(lines, bags, ratio)).withColumn("s", F.explode(grid)).select(
+        *lines.columns, (F.col("s.base") + F.col("model_id") + 1).alias("model_id"), "s.eta", "s.mu",
+        F.lit("l2").alias("penalty"))
+    averaged = sgd.sharded_sgd(dealt, KEY, KEY, model_cols=["model_id"], n_features=N_FEATURES, epochs=passes)
+    rows = {r["model_id"]: r["rows"] for r in averaged.where("idx = 0").select("model_id", "rows").collect()}
+    models = [(i * per_setting + k, f"{i}:{1 if k == 0 else bags}", e, m, "l2", N_FEATURES, int(rows.get(i * per_setting + k, 0)))
+              for i, (e, m) in enumerate(settings) for k in range(per_setting)]
+    save_models(registry_frame(spark, models), _nonzero(averaged).select(F.col("model_id").cast("int"), "idx", "weight"), out)
+    registry, weights = load_models(spark, out)
+    scores = write_and_read(
+        scoring.predict_ensemble(test_samples(spark, data_dir), registry, weights, KEY, ["label"]), f"{out}/scores")
+    points, areas = evaluation.roc_and_auc(scores, by=["ensemble"])
+    points.write.parquet(f"{out}/roc_points")
+    n_test = scores.select(*KEY).distinct().count()
+    names = registry.select("ensemble", "eta", "mu").distinct()
+    return names.join(areas, "ensemble", "left").select(
+        "eta", "mu", F.split("ensemble", ":")[1].cast("int").alias("members"),
+        F.lit(n_test).cast("bigint").alias("n_test"), "auc")
 
 
 def train_ensemble(samples: DataFrame, n_models: int = 5, ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0,

@@ -7,32 +7,31 @@ integer, date and number checks, and the first failing check as the reject
 reason.
 
 Loads are exactly-once through a ledger. Each run writes its rows under its
-own folder, then appends one ledger row per file it loaded; readers see only
-runs named in the ledger. A run that stops before its ledger append leaves a
-folder nobody reads, and the files it held are loaded again by the next run,
-so a restart neither loses nor repeats lines, and files already in the ledger
-are skipped.
+own folder, then appends one ledger row per file it met; readers see only runs
+named in the ledger. A run that stops before its ledger append leaves a folder
+nobody reads, and its lines are loaded again by the next run. Lines already
+loaded or rejected are recognised one by one, so a file may arrive in parts, in
+any order, and a restart neither loses nor repeats lines.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import strict_date, strict_double, strict_long
-from cohortlab.sources.workspace import checkpoint_root
+from cohortlab.sources.workspace import write_and_read
 
 # Fields are read by Spark's CSV parser (double-quote quoting, doubled
-# quotes inside, white space kept); a sixth field is read too.
-_PROBE_FIELDS = 6
-_PROBE_SCHEMA = ", ".join(f"f{i} string" for i in range(1, _PROBE_FIELDS + 1))
+# quotes inside, white space kept). A mark added after the last field shows
+# how many fields the parser found.
+_END_MARK = "\x01"
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
-# A quoted field: no recursion per character, so long fields are safe.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 EVENT_FIELDS = 5
 OUTCOME_FIELDS = 3
@@ -49,16 +48,12 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line as a struct ``f1..f6``; empty and missing
-    fields are both null here, so count fields with ``csv_field_count``."""
-    return F.from_csv(line, _PROBE_SCHEMA, _CSV_OPTIONS)
-
-
-def csv_field_count(line: Column) -> Column:
-    """Number of fields: one more than the commas outside quoted fields."""
-    bare = F.regexp_replace(line, _QUOTED, "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+def csv_fields(line: Column, n: int) -> Column:
+    """The first ``n`` fields of one CSV line as ``f1`` to ``fn`` (empty and
+    missing ones are null), and an ``end`` that holds the end mark only when
+    there are exactly ``n``."""
+    schema = "".join(f"f{i} string, " for i in range(1, n + 1)) + "end string"
+    return F.from_csv(F.concat(line, F.lit("," + _END_MARK)), schema, _CSV_OPTIONS)
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -66,8 +61,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     ``patient_id``, ``event_id``, ``event_description``, ``event_date``,
     ``value``; codes and descriptions are kept as written (empty is null),
     numbers and dates are checked after trimming."""
-    staged = lines.withColumn("_text", strip_cr(F.col("line"))).withColumn("_csv", csv_fields(F.col("_text")))
-    staged = staged.withColumn("_n", csv_field_count(F.col("_text")))
+    staged = lines.withColumn("_text", strip_cr(F.col("line"))).withColumn(
+        "_csv", csv_fields(F.col("_text"), EVENT_FIELDS))
 
     def field(i: int) -> Column:
         return F.col(f"_csv.f{i}")
@@ -81,7 +76,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(trim_space(F.col("_text")) == "", F.lit("blank"))
         .when(pid_t == "patient_id", F.lit("header"))
-        .when(F.col("_n") != EVENT_FIELDS, F.lit("field_count"))
+        .when(~F.col("_csv.end").eqNullSafe(F.lit(_END_MARK)), F.lit("field_count"))
         .when(pid.isNull(), F.lit("bad_patient_id"))
         .when(day.isNull(), F.lit("bad_date"))
         .when((value_t != "") & value.isNull(), F.lit("bad_value"))
@@ -160,37 +155,26 @@ def _commit(spark: SparkSession, table_dir: str, files: DataFrame, run_id: str,
     ).write.mode("append").parquet(f"{table_dir}/_ledger")
 
 
-def committed_runs(spark: SparkSession, table_dir: str) -> list[str]:
-    """Run ids named in the ledger (one per run, so a short list)."""
-    return sorted(r[0] for r in read_ledger(spark, table_dir).select("run_id").distinct().collect())
+def committed_rows(spark: SparkSession, table_dir: str, folder: str, schema: T.StructType,
+                   files: DataFrame | None = None, ledger: str = "_ledger", run: str = "run_id") -> DataFrame:
+    """Rows under ``folder`` of the runs that the ledger names, or only of those
+    that met one of ``files``. ``schema`` includes the folder's partition columns."""
+    if not _exists(spark, f"{table_dir}/{ledger}"):
+        return spark.createDataFrame([], schema)
+    runs = spark.read.parquet(f"{table_dir}/{ledger}")
+    if files is not None:
+        runs = runs.join(files, "feed_file", "left_semi")
+    return spark.read.schema(schema).parquet(f"{table_dir}/{folder}").join(runs.select(run).distinct(), run, "left_semi")
 
 
-# --- event table --------------------------------------------------------------
+def without_known(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """``lines`` whose ``(feed_file, line_no)`` is not in ``known``."""
+    return lines.join(known.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
 
-EVENT_TABLE_COLUMNS = ["feed_file", "line_no", "patient_id", "event_id", "event_description", "event_date", "value"]
 
+# --- event table --------------------------------------------------------------
 
-def ingest_event_lines(landing: DataFrame, table_dir: str, run_id: str | None = None) -> str | None:
-    """Load event lines of files not yet in the ledger in one write: valid
-    rows and rejects (with their reason) go to ``runs/run_id=.../status=``
-    ``valid`` and ``rejected``; then the run's files are committed to the
-    ledger. Returns the run id, or None when every file was already loaded.
-    A given ``run_id`` (such as a stream's batch id) is overwritten if rerun."""
-    spark = landing.sparkSession
-    loaded = read_ledger(spark, table_dir).select("feed_file").distinct()
-    fresh = distinct_lines(landing, "events").join(loaded, "feed_file", "left_anti")
-    if fresh.limit(1).count() == 0:
-        return None
-    run_id = run_id or uuid.uuid4().hex
-    path = f"{table_dir}/runs/run_id={run_id}"
-    parsed = parse_event_lines(fresh).select(
-        *EVENT_TABLE_COLUMNS, "arrived_at", "line", "reason",
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-    )
-    parsed.write.mode("overwrite").partitionBy("status").parquet(path)
-    files = spark.read.schema(RUN_SCHEMA).parquet(path).select("feed_file").distinct()
-    _commit(spark, table_dir, files, run_id, 0)
-    return run_id
+EVENT_TABLE_COLUMNS = ["feed_file", "line_no", "patient_id", "event_id", "event_description", "event_date", "value"]
 
 
 RUN_SCHEMA = T.StructType(
@@ -205,29 +189,49 @@ RUN_SCHEMA = T.StructType(
         T.StructField("arrived_at", T.TimestampType()),
         T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 
 
-def _read_runs(spark: SparkSession, table_dir: str, status: str) -> DataFrame:
-    runs = committed_runs(spark, table_dir)
-    schema = T.StructType(RUN_SCHEMA.fields + [T.StructField("run_id", T.StringType()),
-                                               T.StructField("status", T.StringType())])
-    if not runs:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table_dir}/runs/run_id={r}" for r in runs]
-    reader = spark.read.schema(schema).option("basePath", f"{table_dir}/runs")
-    return reader.parquet(*paths).where(F.col("status") == status)
+def ingest_event_lines(landing: DataFrame, table_dir: str, run_id: str | None = None,
+                       before_commit: Callable[[DataFrame], None] | None = None) -> str | None:
+    """Load event lines not loaded before in one write: valid rows and rejects
+    (with their reason) go to ``runs/run_id=.../status=`` ``valid`` and
+    ``rejected``; then the run is committed to the ledger. Returns the run id,
+    or None when there was nothing new. A given ``run_id`` (such as a stream's
+    batch id) is overwritten if rerun. ``before_commit`` gets the run's rows."""
+    spark = landing.sparkSession
+    run_id = run_id or uuid.uuid4().hex
+    lines = distinct_lines(landing, "events")
+    known = committed_rows(spark, table_dir, "runs", RUN_SCHEMA, lines.select("feed_file").distinct())
+    fresh = without_known(lines, known.where(F.col("run_id") != run_id))
+    path = f"{table_dir}/runs/run_id={run_id}"
+    parsed = parse_event_lines(fresh).select(
+        *EVENT_TABLE_COLUMNS, "arrived_at", "line", "reason",
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    parsed.write.mode("overwrite").partitionBy("status").parquet(path)
+    run_schema = T.StructType([f for f in RUN_SCHEMA if f.name != "run_id"])
+    loaded = spark.read.schema(run_schema).parquet(path)
+    if loaded.isEmpty():
+        return None
+    if before_commit:
+        before_commit(loaded)
+    _commit(spark, table_dir, loaded.select("feed_file").distinct(), run_id, 0)
+    return run_id
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The loaded event table: valid rows of committed runs only."""
-    return _read_runs(spark, table_dir, "valid").select(*EVENT_TABLE_COLUMNS)
+    return committed_rows(spark, table_dir, "runs", RUN_SCHEMA).where("status = 'valid'").select(*EVENT_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rejected lines of committed runs, with file, line number and reason."""
-    return _read_runs(spark, table_dir, "rejected").select("feed_file", "line_no", "arrived_at", "line", "reason")
+    return committed_rows(spark, table_dir, "runs", RUN_SCHEMA).where("status = 'rejected'").select(
+        "feed_file", "line_no", "arrived_at", "line", "reason")
 
 
 # --- outcome table ----------------------------------------------------------
@@ -266,27 +270,39 @@ def read_outcome_table(spark: SparkSession, table_dir: str, base: DataFrame | No
     return spark.read.schema(OUTCOME_TABLE_SCHEMA).parquet(f"{table_dir}/versions/run_id={run}")
 
 
+OUTCOME_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("patient_id", T.LongType()),
+        T.StructField("outcome_date", T.DateType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+
+
 def upsert_outcome_lines(landing: DataFrame, table_dir: str, base: DataFrame | None = None) -> str | None:
-    """Merge mortality lines of files not yet applied into a new version of
-    the outcome table keyed by patient (earliest date wins), quarantine the
-    invalid lines, then commit the version in the ledger. Applying the same
-    files again changes nothing. Returns the run id, or None when every file
-    was already applied."""
+    """Merge mortality lines not applied before into a new version of the
+    outcome table keyed by patient (earliest date wins). All lines are kept,
+    invalid ones with their reason, and the version is committed in the ledger.
+    Applying the same lines again changes nothing. Returns the run id, or None
+    when there was nothing new."""
     spark = landing.sparkSession
-    checkpoint_root(spark)
-    ledger = read_ledger(spark, table_dir)
-    version = (ledger.agg(F.max("version")).first()[0] or 0) + 1
-    fresh = distinct_lines(landing, "mortality").join(ledger.select("feed_file").distinct(), "feed_file", "left_anti")
-    parsed = parse_outcome_lines(fresh).checkpoint(eager=True)
-    files = parsed.select("feed_file").distinct()
-    if files.limit(1).count() == 0:
-        return None
+    version = (read_ledger(spark, table_dir).agg(F.max("version")).first()[0] or 0) + 1
+    lines = distinct_lines(landing, "mortality")
+    known = committed_rows(spark, table_dir, "lines", OUTCOME_LINES_SCHEMA, lines.select("feed_file").distinct())
     run_id = uuid.uuid4().hex
-    parsed.where(F.col("reason").isNotNull()).select(
-        "feed_file", "line_no", "arrived_at", "line", "reason"
-    ).write.mode("overwrite").parquet(f"{table_dir}/quarantine/run_id={run_id}")
+    columns = [c for c in OUTCOME_LINES_SCHEMA.fieldNames() if c != "run_id"]
+    parsed = write_and_read(
+        parse_outcome_lines(without_known(lines, known)).select(*columns), f"{table_dir}/lines/run_id={run_id}"
+    )
+    if parsed.isEmpty():
+        return None
     current = read_outcome_table(spark, table_dir, base)
     merged = merge_outcomes(current, parsed.where(F.col("reason").isNull()))
     merged.write.mode("overwrite").parquet(f"{table_dir}/versions/run_id={run_id}")
-    _commit(spark, table_dir, files, run_id, version)
+    _commit(spark, table_dir, parsed.select("feed_file").distinct(), run_id, version)
     return run_id

@@ -18,8 +18,9 @@ _SPACE_RUN = r"[ \t\r]+"
 
 _NUM_BODY = NUMBER_PATTERN[1:-1]
 # A whole well-formed line: a numeric label, then whitespace-separated
-# ``idx:value`` tokens.
-_LINE_PATTERN = rf"^{_NUM_BODY}([ \t\r]+[0-9]+:{_NUM_BODY})*$"
+# ``idx:value`` tokens. The possessive repeat never steps back, so lines may
+# hold any number of tokens.
+_LINE_PATTERN = rf"^{_NUM_BODY}([ \t\r]+[0-9]+:{_NUM_BODY})*+$"
 
 
 def with_parsed(df: DataFrame, line_col: str = "line", out: str = "p") -> DataFrame:

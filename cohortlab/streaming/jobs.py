@@ -21,10 +21,6 @@ from cohortlab.operators import scoring
 from cohortlab.sources import landing as land
 from cohortlab.sources.svmlight import parse_svm_samples
 
-# Copies of a delivered line are recognised while they arrive within this
-# delay of each other; older dedupe state is dropped.
-DEDUPE_DELAY = "30 days"
-
 BATCH_LEDGER_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("committed_at", T.TimestampType())]
 )
@@ -78,6 +74,10 @@ def _committed_batch_paths(spark: SparkSession, table_dir: str, sub: str) -> lis
     return [f"{table_dir}/{sub}/batch_id={i}" for i in ids]
 
 
+def _run_committed(spark: SparkSession, table_dir: str, run_id: str) -> bool:
+    return not land.read_ledger(spark, table_dir).where(F.col("run_id") == run_id).isEmpty()
+
+
 # --- event ingestion ----------------------------------------------------------
 
 def ingest_events_stream(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
@@ -87,10 +87,8 @@ def ingest_events_stream(lines: DataFrame, table_dir: str, checkpoint: str) -> N
 
     def each(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:012d}"
-        spark = batch.sparkSession
-        if land.read_ledger(spark, table_dir).where(F.col("run_id") == run_id).limit(1).count():
-            return
-        land.ingest_event_lines(batch, table_dir, run_id=run_id)
+        if not _run_committed(batch.sparkSession, table_dir, run_id):
+            land.ingest_event_lines(batch, table_dir, run_id)
 
     run_available(lines, each, checkpoint)
 
@@ -107,51 +105,35 @@ ACTIVITY_SCHEMA = T.StructType(
 )
 
 
-def patient_activity_updates(lines: DataFrame) -> DataFrame:
-    """Streaming per-patient totals of valid delivered event lines: copies of
-    a line are dropped with watermark-bounded state, then a stateful
-    aggregation keeps one running row per patient."""
-    fresh = (
-        lines.where(F.col("kind") == "events")
-        .withWatermark("arrived_at", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["feed_file", "line_no"])
-    )
-    valid = land.parse_event_lines(fresh).where(F.col("reason").isNull())
-    return valid.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("new_events"),
-        F.min("arrived_at").alias("first_arrival"),
-        F.max("event_date").alias("last_event_date"),
-    )
-
-
 def read_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals: each patient's row from the latest committed batch
-    that changed it."""
-    paths = _committed_batch_paths(spark, table_dir, "changes")
-    if not paths:
-        return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    schema = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    changes = spark.read.schema(schema).option("basePath", f"{table_dir}/changes").parquet(*paths)
-    latest = changes.groupBy("patient_id").agg(
-        F.max_by(F.struct(*[c for c in ACTIVITY_SCHEMA.fieldNames() if c != "patient_id"]), "batch_id").alias("r")
+    """Current totals: those of all committed micro-batches, combined."""
+    schema = T.StructType([*ACTIVITY_SCHEMA, T.StructField("run_id", T.StringType())])
+    return land.committed_rows(spark, table_dir, "totals", schema).groupBy("patient_id").agg(
+        F.sum("new_events").alias("new_events"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_event_date").alias("last_event_date"),
     )
-    return latest.select("patient_id", "r.*")
 
 
 def patient_activity_stream(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Run the running totals; each micro-batch writes only the patients it
-    changed (their full running totals) under ``changes/batch_id=N``, so a
-    batch costs what it changed, not the size of the table."""
+    """Run the running totals. Each micro-batch loads the lines not met before,
+    however late, and writes the totals of these lines alone, so a batch costs
+    what it brings, not the size of the table."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _batch_committed(spark, table_dir, batch_id):
-            return
-        batch.select(*ACTIVITY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{table_dir}/changes/batch_id={batch_id}")
-        _commit_batch(spark, table_dir, batch_id)
+        run_id = f"batch-{batch_id:012d}"
 
-    run_available(patient_activity_updates(lines), each, checkpoint, output_mode="update")
+        def write_totals(loaded: DataFrame) -> None:
+            loaded.where("status = 'valid'").groupBy("patient_id").agg(
+                F.count(F.lit(1)).alias("new_events"),
+                F.min("arrived_at").alias("first_arrival"),
+                F.max("event_date").alias("last_event_date"),
+            ).write.mode("overwrite").parquet(f"{table_dir}/totals/run_id={run_id}")
+
+        if not _run_committed(batch.sparkSession, table_dir, run_id):
+            land.ingest_event_lines(batch, table_dir, run_id, write_totals)
+
+    run_available(lines, each, checkpoint)
 
 
 # --- scoring arriving samples ---------------------------------------------------
@@ -171,14 +153,13 @@ def score_samples_stream(lines: DataFrame, registry: DataFrame, weights: DataFra
                          checkpoint: str) -> None:
     """Score each newly arrived distinct sample line with the mean member
     probability of the models in ``registry`` and append the scores, one
-    ``batch_id=N`` folder per micro-batch."""
-    fresh = lines.withWatermark("arrived_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["feed_file", "line_no"])
-
+    ``batch_id=N`` folder per micro-batch. Lines scored before are left out."""
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _batch_committed(spark, table_dir, batch_id):
             return
-        samples = parse_svm_samples(batch)
+        known = read_scores(spark, table_dir, but=batch_id)
+        samples = land.without_known(parse_svm_samples(batch), known)
         members = registry.select("model_id").withColumn("ensemble", F.lit("scored"))
         scores = scoring.ensemble_scores(samples, ["feed_file", "line_no"], members, weights,
                                          carry_cols=["arrived_at", "label"])
@@ -187,11 +168,11 @@ def score_samples_stream(lines: DataFrame, registry: DataFrame, weights: DataFra
         )
         _commit_batch(spark, table_dir, batch_id)
 
-    run_available(fresh, each, checkpoint)
+    run_available(lines, each, checkpoint)
 
 
-def read_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    paths = _committed_batch_paths(spark, table_dir, "scores")
-    if not paths:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return spark.read.schema(SCORE_SCHEMA).parquet(*paths)
+def read_scores(spark: SparkSession, table_dir: str, but: int = -1) -> DataFrame:
+    """Scores of all committed micro-batches, except one that is being written."""
+    schema = T.StructType([*SCORE_SCHEMA, T.StructField("batch_id", T.LongType())])
+    rows = land.committed_rows(spark, table_dir, "scores", schema, ledger="_batches", run="batch_id")
+    return rows.where(F.col("batch_id") != but).select(*SCORE_SCHEMA.fieldNames())

@@ -16,7 +16,7 @@ CASES = [
     ("svmlight_lines", plans.SVMLIGHT_LINES_SQL),
     ("train_test_split", plans.TRAIN_TEST_SPLIT_SQL),
     ("mortality_feature_etl", plans.MORTALITY_FEATURE_ETL_SQL),
-    ("impute_feature_means", plans.IMPUTE_FEATURE_MEANS_SQL),
+    ("feature_means", plans.FEATURE_MEANS_SQL),
     ("patients_without_samples", plans.PATIENTS_WITHOUT_SAMPLES_SQL),
     ("unencoded_codes", plans.UNENCODED_CODES_SQL),
     ("windowed_lab_summary", plans.WINDOWED_LAB_SUMMARY_SQL),

@@ -184,15 +184,28 @@ def test_split_is_stable(spark):
     assert 0.15 < sum(v == "test" for v in a.values()) / len(a) < 0.25
 
 
-def test_imputation(spark):
-    rows = [(p, 0, 1.0 if p % 2 else 0.5) for p in range(12)] + [(0, 1, 1.0)]
+def test_means_of_common_features(spark):
+    rows = [(p, 0, 1.0 if p % 2 else 0.5) for p in range(11)] + [(p, 1, 1.0) for p in range(10)]
     normalized = spark.createDataFrame(rows, "patient_id long, idx int, feature_value double")
-    out = features.impute_feature_means(normalized).collect()
-    assert len(out) == len(rows)
-    rows = [(p, 0, 1.0) for p in range(11)] + [(11, 1, 1.0)]
-    out = {(r.patient_id, r.idx): (r.feature_value, r.imputed)
-           for r in features.impute_feature_means(spark.createDataFrame(rows, normalized.schema)).collect()}
-    assert out[(11, 0)] == (1.0, True) and (0, 1) not in out
+    dictionary = spark.createDataFrame([(0, "DIAG1"), (1, "DIAG2")], "idx int, event_id string")
+    (row,) = features.feature_means(normalized, dictionary).collect()
+    assert (row.idx, row.event_id, row.patients) == (0, "DIAG1", 11)
+    assert row.mean_value == pytest.approx(8 / 11)
+
+
+def test_auc_compares_scores_as_they_are(spark):
+    from cohortlab.operators.evaluation import roc_auc
+
+    close = [(1, 4e-10), (1, 3e-10), (0, 2e-10), (0, 1e-10)]
+    assert roc_auc(spark.createDataFrame(close, "label int, probability double")).first().auc == 1.0
+
+
+@pytest.mark.parametrize("n", [5_675, 20_000])
+def test_long_sample_lines(spark, n):
+    line = "1 " + " ".join(f"{i}:0.5" for i in range(n))
+    lines = spark.createDataFrame([("f", 1, line), ("f", 2, line + " 7:")], "feed_file string, line_no int, line string")
+    (row,) = svmlight.parse_svm_samples(lines, extra_cols=()).collect()
+    assert (row.line_no, len(row.features)) == (1, n)
 
 
 def test_conform_and_train_entry_point(spark):

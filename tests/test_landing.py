@@ -105,3 +105,13 @@ def test_loads_are_idempotent_and_quarantine(spark, data_root, tmp_path):
     once = sorted(tuple(r) for r in land.read_outcome_table(spark, outcomes, base).collect())
     assert land.upsert_outcome_lines(lines, outcomes, base) is None
     assert sorted(tuple(r) for r in land.read_outcome_table(spark, outcomes, base).collect()) == once
+
+
+def test_field_count_follows_the_parser(spark):
+    from cohortlab.sources import landing as land
+
+    # Made-up lines with stray and unclosed quotes.
+    lines = {'1,DIAG"1,x",2010-01-01,1': None, '1,"DIAG1,x,2010-01-01,1': "field_count", "1,DIAG1,x,2010-01-01": "field_count",
+             "1,DIAG1,x,2010-01-01,1,2": "field_count", "1,DIAG1,x,2010-01-01,": None, '1,DIAG1,"a, ""b""",2010-01-01,1': None}
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.reason for r in land.parse_event_lines(table).collect()} == lines

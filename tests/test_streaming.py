@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brute import pairs, parsed_lines, sgd, sigmoid
+from brute import pairs, parsed_lines, sigmoid
 from cohortlab.plans import landing, models
 from cohortlab.sources.landing import read_event_table
 from cohortlab.sources.tables import LANDING_SCHEMA, SVM_LINES_SCHEMA, read_table
-from cohortlab.streaming import jobs, online
+from cohortlab.streaming import jobs, learning
 
 
 def stage_by_arrival(spark, table, folder):
@@ -25,30 +25,63 @@ def stage_by_arrival(spark, table, folder):
     return len(files)
 
 
-def test_online_update_matches_prequential_recurrence(spark, data_root, tmp_path):
+def split_source(spark, table, folder, schema, newest_first, parts=6):
+    """A stream over a stored table in ``parts`` files that cut delivered
+    files anywhere, one file per micro-batch."""
+    rows = table.orderBy("feed_file", "line_no").collect()
+    size = -(-len(rows) // parts)
+    for i in range(parts):
+        spark.createDataFrame(rows[i * size : (i + 1) * size], table.schema).coalesce(1).write.parquet(f"{folder}/{i}")
+        mtime = 1_700_000_000 + (parts - i if newest_first else i) * 10
+        for name in os.listdir(f"{folder}/{i}"):
+            os.utime(f"{folder}/{i}/{name}", (mtime, mtime))
+    return lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_files_that_arrive_in_parts_lose_no_line(spark, data_root, tmp_path, newest_first):
     data_dir = os.path.join(data_root, "sf0.1")
-    table = read_table(spark, data_dir, "svm_samples")
-    n_files = stage_by_arrival(spark, table, str(tmp_path / "in"))
-    src = lambda: spark.readStream.schema(SVM_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
-        str(tmp_path / "in" / "*"))
-    model, ck = str(tmp_path / "model"), str(tmp_path / "ck")
-    online.online_update_stream(src(), model, ck)
-    online.online_update_stream(src(), model, ck)  # restart: nothing new
-    got = {(r.feed_file, r.line_no): (r.batch, r.probability) for r in online.read_online_scores(spark, model).collect()}
+    source = split_source(spark, read_table(spark, data_dir, "landing_lines"), str(tmp_path / "lines"), LANDING_SCHEMA, newest_first)
+    for run in (jobs.ingest_events_stream, jobs.patient_activity_stream):
+        for _ in range(2):  # the second start must add nothing
+            run(source(), str(tmp_path / run.__name__), str(tmp_path / f"{run.__name__}_checkpoint"))
+    loaded = landing.ingest_landing_events(spark, data_dir)
+    streamed = read_event_table(spark, str(tmp_path / "ingest_events_stream"))
+    assert streamed.count() == loaded.count() and streamed.exceptAll(loaded).isEmpty()
+    totals = jobs.read_activity(spark, str(tmp_path / "patient_activity_stream")).select("patient_id", "new_events", "last_event_date")
+    expected = loaded.groupBy("patient_id").agg(F.count("*").alias("n"), F.max("event_date").alias("d"))
+    assert totals.count() == expected.count() and totals.exceptAll(expected).isEmpty()
+
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_samples_that_arrive_in_parts_are_scored_and_learned_once(spark, data_root, tmp_path, newest_first):
+    data_dir = os.path.join(data_root, "sf0.1")
+    source = split_source(spark, read_table(spark, data_dir, "svm_samples"), str(tmp_path / "lines"), SVM_LINES_SCHEMA, newest_first)
+    registry, weights = (read_table(spark, data_dir, t) for t in ("model_registry", "model_weights"))
+    scored, learned = str(tmp_path / "scored"), str(tmp_path / "learned")
+    start = weights.join(registry.where("ensemble = 'baseline'"), "model_id", "left_semi").select("idx", "weight")
+    for _ in range(2):
+        jobs.score_samples_stream(source(), registry.where("ensemble = 'bag5'"), weights, scored, f"{scored}_checkpoint")
+        learning.score_and_learn_stream(source(), start, learned, f"{learned}_checkpoint")
     lines = parsed_lines(data_dir)
-    order = sorted({(r[5], r[0]) for r in lines})
-    seq = {f: i + 1 for i, (_, f) in enumerate(order)}
-    w = np.zeros(3000)
-    expected = {}
-    for _, f in order:
-        batch = sorted((r for r in lines if r[0] == f), key=lambda r: r[1])
-        for r in batch:
-            expected[(r[0], r[1])] = (seq[f], sigmoid(sum(w[i] * v for i, v in pairs(r[3]))))
-        w = sgd([(r[2], r[3]) for r in batch], 0.01, 0.0, "l2", w)
-    assert len(got) == len(expected) and n_files == len(order)
-    for k, (b, p) in expected.items():
-        assert got[k][0] == b and got[k][1] == pytest.approx(p, abs=1e-9)
+    keys = {(r[0], r[1]) for r in lines}
+    for found in (jobs.read_scores(spark, scored), learning.read_learning_scores(spark, learned)):
+        found = [(r.feed_file, r.line_no) for r in found.select("feed_file", "line_no").collect()]
+        assert len(found) == len(keys) and set(found) == keys
+
+    def loss(table):
+        w = np.zeros(3000)
+        for r in table.collect():
+            w[r.idx] = r.weight
+        p = [(r[2], sigmoid(sum(w[i] * v for i, v in pairs(r[3])))) for r in lines if r[4] <= 0.2]
+        return -np.mean([np.log(q if y else 1 - q) for y, q in p])
+
+    assert loss(learning.read_version(spark, learned, 6)) <= 0.99 * loss(start)
+    first = learning.read_learning_scores(spark, learned).where("model_version = 0").limit(50).collect()
+    w = {r.idx: r.weight for r in start.collect()}
+    by_key = {(r[0], r[1]): r[3] for r in lines}
+    for r in first:
+        assert r.probability == pytest.approx(sigmoid(sum(w.get(i, 0) * v for i, v in pairs(by_key[r.feed_file, r.line_no]))), abs=1e-9)
 
 
 def test_stream_ingest_equals_batch_ingest(spark, data_root, tmp_path):

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brute import auc, pairs, parsed_lines, sgd
 from cohortlab.plans import training
@@ -77,7 +78,21 @@ def test_ensemble_registry_and_quality(spark, sf_dir, lines):
     assert auc(scored) > 0.5
 
 
-def test_grid_has_six_models(spark, sf_dir):
-    rows = training.compare_models(spark, sf_dir).collect()
-    assert sorted((r.eta, r.mu) for r in rows) == sorted((e, m) for e in (0.001, 0.01, 0.1) for m in (0.0, 0.01))
-    assert all(r.n_weights > 0 and 0 <= r.auc <= 1 for r in rows)
+def test_quality_at_five_thousand_samples(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    lines = parsed_lines(data_dir)
+    train, test = ([(r[2], r[3]) for r in lines if (r[4] > 0.2) == part] for part in (True, False))
+    assert len(train) >= 5000
+
+    def test_auc(*weights):
+        return auc([(y, np.mean([1 / (1 + math.exp(-sum(w[i] * v for i, v in pairs(f)))) for w in weights])) for y, f in test])
+
+    plain = test_auc(sgd(train, 0.01, 0.0, "l2"))
+    assert test_auc(dense(training.train_sgd_sharded(spark, data_dir))) >= plain - 0.03
+    stored = training.train_ensemble_job(spark, data_dir)
+    assert test_auc(*(dense(stored.where(F.col("model_id") == m)) for m in range(5))) >= plain - 0.03
+    report = {(r.eta, r.mu, r.members): r for r in training.model_selection_report(spark, data_dir).collect()}
+    assert len(report) == 12 and {r.n_test for r in report.values()} == {len(test)}
+    for eta, mu in ((0.001, 0.0), (0.01, 0.0), (0.1, 0.01)):
+        alone = test_auc(sgd(train, eta, mu, "l2"))
+        assert report[eta, mu, 1].auc >= alone - 0.04 and report[eta, mu, 5].auc >= alone - 0.04
