@@ -31,8 +31,9 @@ _WHITE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LOOSE_SPACE = re.compile(f" (?:[{_WHITE}]|\\Z)")
 _WORD_SPACE = re.compile(f" (?=[^{_WHITE}])")
 
-#: Pieces remembered per Python worker, and the longest piece worth remembering.
-CACHE_PIECES, CACHE_CHARS = 500_000, 64
+#: Pieces and words remembered per Python worker (workers serve many tasks and
+#: share an executor's memory), and the longest ones worth remembering.
+CACHE_PIECES, CACHE_CHARS = 150_000, 64
 
 _NO_PAIR = 1 << 62
 

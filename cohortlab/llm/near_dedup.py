@@ -33,7 +33,7 @@ from cohortlab.sources.workspace import run_folder, write_and_read
 COORDINATES, MATCHES = 32, 14
 #: Sets of one posting that meet in one task, at most twice as many for two blocks.
 BLOCK_SETS = 2048
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 
 _random = np.random.default_rng(20_240_229)
 _MULTIPLIERS = _random.integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -35,7 +35,7 @@ STEM_CHARS, TELLING_WORDS = 4, 3
 #: A word slot belongs to the word in most documents; others use the backoff.
 WORD_SLOTS, STEM_SLOTS = 1 << 20, 1 << 18
 #: Words a task remembers or counts before it passes its counts on.
-TASK_WORDS = 400_000
+TASK_WORDS = 150_000
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>-_~`…“”‘’«»"
 
 
