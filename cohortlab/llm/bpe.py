@@ -33,7 +33,7 @@ _WORD_SPACE = re.compile(f" (?=[^{_WHITE}])")
 
 #: Pieces and words remembered per Python worker (workers serve many tasks and
 #: share an executor's memory), and the longest ones worth remembering.
-CACHE_PIECES, CACHE_CHARS = 150_000, 64
+CACHE_PIECES, CACHE_CHARS = 200_000, 64
 
 _NO_PAIR = 1 << 62
 
