@@ -11,39 +11,37 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cohortlab.operators.sgd import DEFAULT_N_FEATURES
-
-
-def _sparse_vector_udf(n_features: int):
-    def build(idxs, vals):
-        return SparseVector(n_features, idxs or [], vals or [])
-
-    return F.udf(build, VectorUDT())
-
-
-def to_ml_vectors(samples: DataFrame, key_cols: list[str], n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
-    """``(keys..., label, features)`` to MLlib rows: repeated ids summed, ids
-    outside ``0..n_features-1`` dropped, indices ascending."""
-    pairs = samples.select(*key_cols, "label", F.explode("features").alias("f")).where(
-        (F.col("f.idx") >= 0) & (F.col("f.idx") < n_features)
-    )
-    summed = pairs.groupBy(*key_cols, "label", F.col("f.idx").alias("idx")).agg(F.sum("f.value").alias("value"))
-    vectors = summed.groupBy(*key_cols, "label").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("fs")
-    )
-    empty = samples.join(vectors.select(*key_cols), key_cols, "left_anti").select(
-        *key_cols, "label", F.array().cast("array<struct<idx:int,value:double>>").alias("fs")
-    )
-    both = vectors.unionByName(empty)
-    to_vec = _sparse_vector_udf(n_features)
-    return both.select(
-        *key_cols,
-        F.col("label").cast("double").alias("label"),
-        to_vec(F.transform("fs", lambda f: f["idx"]), F.transform("fs", lambda f: f["value"])).alias("features"),
+from cohortlab.sources.workspace import run_folder
+
+
+def sparse_rows(samples: DataFrame, key_cols: list[str], n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
+    """``(keys..., label, features)`` with the features laid out as MLlib stores
+    a sparse vector: repeated ids summed, ids outside ``0..n_features-1``
+    dropped, ids ascending. One row per sample."""
+    inside = F.array_sort(F.filter("features", lambda f: (f["idx"] >= 0) & (f["idx"] < n_features)))
+    ids, distinct = F.transform("_pairs", lambda f: f["idx"].cast("int")), F.col("_ids")
+    summed = F.transform(distinct, lambda i: F.aggregate(
+        F.filter("_pairs", lambda f: f["idx"] == i), F.lit(0.0), lambda total, f: total + f["value"]))
+    values = F.when(F.size(distinct) == F.size("_pairs"), F.transform("_pairs", lambda f: f["value"].cast("double")))
+    return (
+        samples.withColumn("_pairs", F.coalesce(inside, F.array().cast(samples.schema["features"].dataType)))
+        .withColumn("_ids", F.array_distinct(ids))
+        .select(
+            *key_cols,
+            F.col("label").cast("double").alias("label"),
+            F.struct(
+                F.lit(0).cast("tinyint").alias("type"),
+                F.lit(n_features).alias("size"),
+                distinct.alias("indices"),
+                values.otherwise(summed).alias("values"),
+            ).alias("features"),
+        )
     )
 
 
@@ -53,14 +51,16 @@ ROWS_PER_PARTITION = 200_000
 
 
 def prepare_vectors(samples: DataFrame, key_cols: list[str], n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
-    """MLlib rows for ``samples``, checkpointed once and cached in partitions
-    of about ``ROWS_PER_PARTITION`` rows, ready for several fits."""
-    vectors = to_ml_vectors(samples, key_cols, n_features)
-    if samples.sparkSession.sparkContext.getCheckpointDir():
-        vectors = vectors.checkpoint(eager=True)
-    n = vectors.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return vectors.coalesce(parts).cache() if parts < vectors.rdd.getNumPartitions() else vectors.cache()
+    """MLlib rows for ``samples``, written once, read back as vectors and cached
+    in partitions of about ``ROWS_PER_PARTITION`` rows, ready for several fits."""
+    spark = samples.sparkSession
+    rows = sparse_rows(samples, key_cols, n_features)
+    folder = run_folder(spark, "training_vectors")
+    rows.write.parquet(folder)
+    fields = [StructField("features", VectorUDT()) if f.name == "features" else f for f in rows.schema]
+    vectors = spark.read.schema(StructType(fields)).parquet(folder)
+    parts = max(1, math.ceil(vectors.count() / ROWS_PER_PARTITION))
+    return vectors.coalesce(parts).cache()
 
 
 def fit_vectors(data: DataFrame, mu: float = 0.01, max_iter: int = 500, tol: float = 1e-12,

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest weight table broadcast to every task (rows of model, id, weight).
 MAX_BROADCAST_WEIGHTS = 5_000_000
-# Largest number of models spread over each sample.
+# Most models that the dense plan takes; more are scored by the join plan.
 MAX_MODELS = 10_000
 # Largest dense model matrix (models x features) held by every task.
 MAX_DENSE_CELLS = 20_000_000
@@ -47,14 +47,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def model_id_list(models: DataFrame) -> list[int]:
-    """The distinct model ids of a registry, which must stay small."""
-    ids = [r[0] for r in models.select("model_id").distinct().limit(MAX_MODELS + 1).collect()]
-    if len(ids) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models to score at once")
-    return sorted(ids)
-
-
 def clean_weights(weights: DataFrame) -> DataFrame:
     """One weight per (model, id)."""
     return weights.select("model_id", "idx", "weight").dropDuplicates(["model_id", "idx"])
@@ -78,11 +70,10 @@ def sample_margins(samples: DataFrame, key_cols: list[str], models: DataFrame, w
 def join_margins(samples: DataFrame, key_cols: list[str], models: DataFrame, weights: DataFrame,
                  carry: list[str]) -> DataFrame:
     """Join-based plan: explode pairs, join the weights, sum per model."""
-    ids = model_id_list(models)
+    ids = models.agg(F.collect_set("model_id")).scalar()
     w = bounded_broadcast(clean_weights(weights), MAX_BROADCAST_WEIGHTS)
-    spread = samples.select(
-        *key_cols, *carry, F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<int>")).alias("model_id"),
-        "features",
+    spread = samples.withColumn("_models", ids).select(
+        *key_cols, *carry, F.explode(F.col("_models").cast("array<int>")).alias("model_id"), "features"
     )
     pairs = spread.select(
         *key_cols, *carry, "model_id", F.explode_outer("features").alias("f")
@@ -222,7 +213,7 @@ def ensemble_probabilities(member_scores: DataFrame, key_cols: list[str], regist
     """Unweighted mean of member probabilities per (sample, ensemble): the
     mean of probabilities, not the sigmoid of the mean margin."""
     carry = list(carry_cols or [])
-    members = F.broadcast(registry.select("model_id", "ensemble").distinct())
+    members = bounded_broadcast(registry.select("model_id", "ensemble").distinct(), MAX_BROADCAST_WEIGHTS)
     return (
         member_scores.join(members, "model_id")
         .groupBy(*key_cols, *carry, "ensemble")

@@ -334,29 +334,37 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_space_vectors(events: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
-    """Every event patient's vector in a stored feature space, at its latest
-    event date: events with ``0 <= index - event_date <= days``, a value and a
-    code equal to a stored one are counted per id and scaled by the stored
-    maximum (which may give values above 1). Patients with nothing kept get
-    an empty vector. Returns ``(patient_id, features)``."""
-    last = events.groupBy("patient_id").agg(F.max("event_date").alias("index_date"))
+def _stored_space_values(events: DataFrame, last: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
+    """``(patient_id, idx, value)``: events with a value, a stored code and
+    ``0 <= index_date - event_date <= days``, counted per patient and id and
+    scaled by the stored maximum (which may give values above 1)."""
     book = scoring.bounded_broadcast(dictionary.select("event_id", "idx", "max_value"), 1_000_000)
-    aligned = events.join(last, "patient_id").select(
-        "patient_id", "event_id", "value", F.datediff("index_date", "event_date").alias("time_difference")
+    coded = events.where(F.col("value").isNotNull()).join(book, "event_id")
+    kept = coded.join(last, "patient_id").where(F.datediff("index_date", "event_date").between(0, days))
+    return kept.groupBy("patient_id", "idx", "max_value").agg(F.count(F.lit(1)).alias("n")).select(
+        "patient_id", F.col("idx").cast("int").alias("idx"),
+        (F.col("n").cast("double") / F.col("max_value").cast("double")).alias("value"),
     )
-    # Every event row takes part, so every patient keeps a row; only rows in
-    # the window, with a value and a stored code, are counted.
-    flagged = aligned.join(book, "event_id", "left")
-    kept = F.col("time_difference").between(0, days) & F.col("value").isNotNull() & F.col("idx").isNotNull()
-    counts = flagged.groupBy("patient_id", "idx", "max_value").agg(F.count(F.when(kept, 1)).alias("n"))
-    pair = F.struct(F.col("idx").cast("int").alias("idx"),
-                    (F.col("n").cast("double") / F.col("max_value").cast("double")).alias("value"))
-    return counts.groupBy("patient_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("n") > 0, pair))).alias("features")
+
+
+def _last_event_dates(events: DataFrame) -> DataFrame:
+    return events.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.max("event_date").alias("index_date")
     )
 
 
+def stored_space_vectors(events: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
+    """``(patient_id, features)``: every event patient's vector in a stored
+    feature space, at the patient's latest event date. Patients with nothing
+    to count get an empty vector."""
+    last = _last_event_dates(events)
+    vectors = _stored_space_values(events, last, dictionary, days).groupBy("patient_id").agg(
+        F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("features")
+    )
+    empty = F.array().cast(vectors.schema["features"].dataType)
+    return last.join(vectors, "patient_id", "left").select("patient_id", F.coalesce("features", empty).alias("features"))
+
+
 def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every patient's recent history with the stored dictionary and
     maxima and ensemble 'bag5', at the patient's latest event date."""
@@ -389,12 +397,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("f.idx").alias("idx"))
         .agg(F.count_distinct(*[F.col(k) for k in KEY]).alias("d_carriers"), F.avg("f.value").alias("delivered_mean"))
     )
-    vectors = stored_space_vectors(events, dictionary)
-    n_patients = vectors.agg(F.count(F.lit(1))).scalar()
+    n_patients = events.agg(F.count_distinct("patient_id")).scalar()
     e = (
-        vectors.select(F.explode("features").alias("f"))
-        .groupBy(F.col("f.idx").alias("idx"))
-        .agg(F.count(F.lit(1)).alias("e_carriers"), F.avg("f.value").alias("event_mean"))
+        _stored_space_values(events, _last_event_dates(events), dictionary)
+        .groupBy("idx")
+        .agg(F.count(F.lit(1)).alias("e_carriers"), F.avg("value").alias("event_mean"))
     )
     return d.join(e, "idx", "full_outer").select(
         F.col("idx").cast("int").alias("idx"),

@@ -96,3 +96,33 @@ def test_quality_at_five_thousand_samples(spark, data_root):
     for eta, mu in ((0.001, 0.0), (0.01, 0.0), (0.1, 0.01)):
         alone = test_auc(sgd(train, eta, mu, "l2"))
         assert report[eta, mu, 1].auc >= alone - 0.04 and report[eta, mu, 5].auc >= alone - 0.04
+
+
+def test_training_vectors_sum_repeated_ids(spark):
+    from cohortlab.operators.batch import prepare_vectors
+
+    rows = [(1, 1, [(7, 2.0), (3, 1.0), (7, 0.5)]), (2, 0, []), (3, 0, None), (4, 1, [(-1, 1.0), (10, 1.0), (9, 4.0)])]
+    samples = spark.createDataFrame(rows, "id int, label int, features array<struct<idx:int,value:double>>")
+    got = {r.id: (r.label, r.features.size, dict(zip(r.features.indices.tolist(), r.features.values.tolist())))
+           for r in prepare_vectors(samples, ["id"], 10).collect()}
+    assert got == {1: (1.0, 10, {3: 1.0, 7: 2.5}), 2: (0.0, 10, {}), 3: (0.0, 10, {}), 4: (1.0, 10, {9: 4.0})}
+
+
+def test_more_epochs_do_not_worsen_the_model(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    lines = [(r[2], pairs(r[3]), r[4] > 0.2) for r in parsed_lines(data_dir)]
+    weights = training.train_sgd_epochs(spark, data_dir)
+
+    def quality(epoch):
+        w = dense(weights.where(F.col("epoch") == epoch))
+        scored = [(y, 1 / (1 + math.exp(-sum(w[i] * v for i, v in f))), train) for y, f, train in lines]
+        loss = np.mean([-math.log(p if y else 1 - p) for y, p, train in scored if train])
+        return loss, auc([(y, p) for y, p, train in scored if not train])
+
+    first, last = quality(1), quality(10)
+    assert last[0] <= first[0] and last[1] >= first[1] - 0.01
+
+
+def test_mortality_model_ranks_unseen_patients(spark, data_root):
+    scores = training.end_to_end_mortality_model(spark, os.path.join(data_root, "sf0.1")).collect()
+    assert auc([(r.label, r.probability) for r in scores]) >= 0.70
