@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.texts import map_texts, utf8
+from cohortlab.llm.texts import join_narrow, map_texts, utf8
 from cohortlab.sources.workspace import run_folder, write_and_read
 
 
@@ -96,7 +96,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     found = write_and_read(found, run_folder(spark, "exact_dedup_groups"))
     dropped = found.filter(~F.col("kept")).select(id_col).distinct()
-    unique = docs.join(dropped, id_col, "left_anti")
+    dropped = write_and_read(dropped, run_folder(spark, "exact_dedup_dropped"))
+    unique = join_narrow(docs, dropped, id_col, "left_anti")
     repeated = (
         found.filter("kept AND group_size > 1").groupBy("digest").count().filter("count > 1").limit(1)
     )
