@@ -91,21 +91,17 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each group of equal texts, all columns kept.
 
     Rows that repeat both identifier and text count as copies too: one stays.
+    An identifier shared by different texts keeps each of them that has no
+    copy under a smaller identifier.
     """
-    found = exact_duplicates(docs, id_col, text_col)
     spark = docs.sparkSession
-    found = write_and_read(found, run_folder(spark, "exact_dedup_groups"))
-    dropped = found.filter(~F.col("kept")).select(id_col).distinct()
-    dropped = write_and_read(dropped, run_folder(spark, "exact_dedup_dropped"))
-    unique = join_narrow(docs, dropped, id_col, "left_anti")
-    repeated = (
-        found.filter("kept AND group_size > 1").groupBy("digest").count().filter("count > 1").limit(1)
-    )
-    if repeated.isEmpty():
-        return unique
-    # Some kept identifier occurs on several rows of its group (or an
-    # identifier is missing): leave one row for each text.
-    return _one_row_per_text(docs, found, id_col, text_col)
+    found = write_and_read(exact_duplicates(docs, id_col, text_col), run_folder(spark, "exact_dedup_groups"))
+    rows_per_id = found.groupBy(id_col).count()
+    if not rows_per_id.filter((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        # The identifier alone does not tell which row to drop.
+        return _one_row_per_text(docs, found, id_col, text_col)
+    dropped = write_and_read(found.filter("NOT kept").select(id_col), run_folder(spark, "exact_dedup_dropped"))
+    return join_narrow(docs, dropped, id_col, "left_anti")
 
 
 def _one_row_per_text(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:

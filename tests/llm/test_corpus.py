@@ -132,6 +132,12 @@ def test_dropping_exact_copies_leaves_one_of_repeated_rows(odd):
     assert sorted(r["text"] or "" for r in left.collect()) == ["", "same text here", "some text"]
 
 
+def test_dropping_exact_copies_keeps_other_texts_of_an_identifier(spark):
+    rows = [(5, "first text"), (5, "Second text"), (3, "second text"), (None, "second text"), (7, "third text")]
+    left = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {(5, "first text"), (3, "second text"), (7, "third text")}
+
+
 def brute_near(texts, words, percent):
     sets = []
     for text in texts:
