@@ -24,11 +24,11 @@ def delivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return svmlight.parse_svm_samples(read_table(spark, data_dir, "svm_samples"))
 
 
-def _models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def stored_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "model_weights")
 
 
-def _ensemble_members(registry: DataFrame, name: str) -> DataFrame:
+def ensemble_members(registry: DataFrame, name: str) -> DataFrame:
     return registry.where(F.col("ensemble") == name)
 
 
@@ -236,7 +236,7 @@ def svm_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _member_scores(spark: SparkSession, data_dir: str, samples: DataFrame | None = None,
                    registry: DataFrame | None = None) -> DataFrame:
-    reg, weights = _models(spark, data_dir)
+    reg, weights = stored_models(spark, data_dir)
     registry = reg if registry is None else registry
     samples = delivered_samples(spark, data_dir) if samples is None else samples
     return scoring.sample_margins(samples, KEY, registry, weights, carry_cols=["label"])
@@ -247,8 +247,8 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, _ = _models(spark, data_dir)
-    scores = _member_scores(spark, data_dir, registry=_ensemble_members(registry, "baseline"))
+    registry, _ = stored_models(spark, data_dir)
+    scores = _member_scores(spark, data_dir, registry=ensemble_members(registry, "baseline"))
     return scoring.predict_label(scores).select(
         *KEY, "label", "probability", "predicted", (F.col("predicted") == F.col("label")).alias("correct")
     )
@@ -256,8 +256,8 @@ def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ensemble_scores(spark: SparkSession, data_dir: str, samples: DataFrame | None = None,
                      ensemble: str | None = None) -> DataFrame:
-    registry, weights = _models(spark, data_dir)
-    members = registry if ensemble is None else _ensemble_members(registry, ensemble)
+    registry, weights = stored_models(spark, data_dir)
+    members = registry if ensemble is None else ensemble_members(registry, ensemble)
     samples = delivered_samples(spark, data_dir) if samples is None else samples
     return scoring.ensemble_scores(samples, KEY, members, weights, carry_cols=["label"])
 
@@ -281,7 +281,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _member_scores(spark, data_dir, samples=test_samples(spark, data_dir))
-    registry, _ = _models(spark, data_dir)
+    registry, _ = stored_models(spark, data_dir)
     per_model = evaluation.log_loss(scores, by=["model_id"])
     return registry.select("model_id").distinct().join(per_model, "model_id", "left").select(
         "model_id", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "total", "mean"
@@ -292,7 +292,7 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the test lines with every stored model (loaded from its model
     tables), writes scores and ROC points per model, and reports AUC."""
     out = run_folder(spark, "evaluate_stored_models")
-    save_models(*_models(spark, data_dir), f"{out}/models")
+    save_models(*stored_models(spark, data_dir), f"{out}/models")
     registry, weights = load_models(spark, f"{out}/models")
     scores = scoring.sample_margins(test_samples(spark, data_dir), KEY, registry, weights, carry_cols=["label"])
     scores = write_and_read(scores, f"{out}/scores")
@@ -307,7 +307,7 @@ def evaluate_stored_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the test lines with every stored ensemble (mean member
     probability), writes per-line scores and ROC points, reports AUC."""
     out = run_folder(spark, "evaluate_stored_ensembles")
-    registry, _ = _models(spark, data_dir)
+    registry, _ = stored_models(spark, data_dir)
     scores = _ensemble_scores(spark, data_dir, samples=test_samples(spark, data_dir))
     scores = write_and_read(scores, f"{out}/scores")
     roc, auc = evaluation.roc_and_auc(scores, by=["ensemble"])
@@ -327,7 +327,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes every registered model to fresh model tables, reads them back
     and returns each stored weight with its registry row."""
     out = run_folder(spark, "model_store")
-    save_models(*_models(spark, data_dir), out)
+    save_models(*stored_models(spark, data_dir), out)
     registry, weights = load_models(spark, out)
     return weights.join(registry, "model_id").select(
         "model_id", "ensemble", "eta", "mu", "penalty", "idx", "weight"
@@ -347,22 +347,25 @@ def _stored_space_values(events: DataFrame, last: DataFrame, dictionary: DataFra
     )
 
 
-def _last_event_dates(events: DataFrame) -> DataFrame:
+def last_event_dates(events: DataFrame) -> DataFrame:
     return events.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.max("event_date").alias("index_date")
     )
 
 
-def stored_space_vectors(events: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
-    """``(patient_id, features)``: every event patient's vector in a stored
-    feature space, at the patient's latest event date. Patients with nothing
-    to count get an empty vector."""
-    last = _last_event_dates(events)
-    vectors = _stored_space_values(events, last, dictionary, days).groupBy("patient_id").agg(
+def stored_space_vectors(events: DataFrame, dictionary: DataFrame, days: int = 2000,
+                         index: DataFrame | None = None) -> DataFrame:
+    """``index`` with the ``features`` of each patient in a stored feature
+    space. It holds ``patient_id`` and ``index_date``, by default every event
+    patient at the latest event date. Patients with nothing to count get an
+    empty vector."""
+    if index is None:
+        index = last_event_dates(events)
+    vectors = _stored_space_values(events, index, dictionary, days).groupBy("patient_id").agg(
         F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("features")
     )
     empty = F.array().cast(vectors.schema["features"].dataType)
-    return last.join(vectors, "patient_id", "left").select("patient_id", F.coalesce("features", empty).alias("features"))
+    return index.join(vectors, "patient_id", "left").select(*index.columns, F.coalesce("features", empty).alias("features"))
 
 
 def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,8 +373,8 @@ def score_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     maxima and ensemble 'bag5', at the patient's latest event date."""
     events = read_table(spark, data_dir, "patient_events")
     dictionary = read_table(spark, data_dir, "feature_dictionary")
-    registry, weights = _models(spark, data_dir)
-    members = _ensemble_members(registry, "bag5")
+    registry, weights = stored_models(spark, data_dir)
+    members = ensemble_members(registry, "bag5")
     vectors = stored_space_vectors(events, dictionary)
     ens = scoring.ensemble_scores(vectors.withColumn("n_features", F.size("features")), ["patient_id"],
                                   members, weights, carry_cols=["n_features"])
@@ -399,7 +402,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_patients = events.agg(F.count_distinct("patient_id")).scalar()
     e = (
-        _stored_space_values(events, _last_event_dates(events), dictionary)
+        _stored_space_values(events, last_event_dates(events), dictionary)
         .groupBy("idx")
         .agg(F.count(F.lit(1)).alias("e_carriers"), F.avg("value").alias("event_mean"))
     )

@@ -234,6 +234,32 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
         "feed_file", "line_no", "arrived_at", "line", "reason")
 
 
+# --- event log ----------------------------------------------------------------
+
+EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value"]
+HISTORY_SCHEMA = T.StructType([f for f in RUN_SCHEMA if f.name in (*EVENT_COLUMNS, "run_id")])
+
+
+def extend_event_log(history: DataFrame, landing: DataFrame, log_dir: str) -> None:
+    """Adds delivered event lines to the event log at ``log_dir``. The first
+    call stores ``history`` there; later ones only append lines not loaded
+    before, so neither a rerun nor a repeated file adds an event twice."""
+    spark = history.sparkSession
+    stored = f"{log_dir}/_history"
+    if not _exists(spark, stored) or spark.read.schema("run_id string").parquet(stored).isEmpty():
+        run_id = uuid.uuid4().hex
+        history.select(*EVENT_COLUMNS).write.parquet(f"{log_dir}/history/run_id={run_id}")
+        spark.range(1).select(F.lit(run_id).alias("run_id")).write.mode("append").parquet(stored)
+    ingest_event_lines(landing, log_dir)
+
+
+def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All events of the log, ``delivered`` telling loaded lines from the history."""
+    history = committed_rows(spark, log_dir, "history", HISTORY_SCHEMA, ledger="_history")
+    return history.select(*EVENT_COLUMNS, F.lit(False).alias("delivered")).unionByName(
+        read_event_table(spark, log_dir).select(*EVENT_COLUMNS, F.lit(True).alias("delivered")))
+
+
 # --- outcome table ----------------------------------------------------------
 
 OUTCOME_TABLE_SCHEMA = T.StructType(
