@@ -104,7 +104,7 @@ class BlockChain:
     def main_text(self, html: str) -> str:
         blocks = text_blocks(html)
         labels = self.label([self.score(*block) for block in blocks])
-        return "\n".join(text for (_, text, _), main in zip(blocks, labels) if main)
+        return "\n\n".join(text for (_, text, _), main in zip(blocks, labels) if main)
 
 
 @functools.cache
@@ -121,7 +121,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     """``id_col``, the columns ``keep`` and ``text`` per page.
 
     Character references are decoded, white space within a block becomes one
-    space and blocks are joined by line breaks, in page order. Null and empty
+    space and a blank line parts the blocks, in page order. Null and empty
     pages, and pages without a main text, give an empty text; cut-off pages are
     read as far as they go. Repeated rows stay apart, an empty table gives an
     empty result, and other columns are ignored.

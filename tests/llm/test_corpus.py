@@ -307,7 +307,7 @@ def test_main_text_of_pages(spark):
     )
     rows = [(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<nav>x</nav>"), (5, "u", "<article><p>Cut off he")]
     found = {r["page_id"]: r["text"] for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {1: "Title & more\nFirst paragraph. Next line.\nSecond.\nThird.", 2: "", 3: "", 4: "", 5: "Cut off he"}
+    assert found == {1: "Title & more\n\nFirst paragraph. Next line.\n\nSecond.\n\nThird.", 2: "", 3: "", 4: "", 5: "Cut off he"}
 
 
 OPERATORS = {
