@@ -3,14 +3,15 @@
 One model is counted on documents labelled toxic, one on ordinary ones. Each
 gives a word the discounted share of its documents that contain the word, plus
 a backoff share: how many different words of that class begin with the same
-letters. The backoff also has a part that both models share, so that a word
-neither has met says nothing, while an unseen form of a known insult is still
-recognised.
-
-A text is scored by the log-likelihood ratio of its most telling words, as a
-mean over a fixed number of them. The length of a text therefore plays no
-part, and an insult in a long text is not diluted. A logistic curve fitted on
-labelled documents outside the counts turns the mean into a score.
+letters. A word neither has met and whose beginning is common to both says
+nothing, while an unseen form of a known insult is still recognised.
+
+A toxic text is taken for ordinary language with words mixed in that are far
+more frequent in toxic documents. A text is scored by how much more likely that
+mixture makes it than ordinary language alone, as a mean over all its words, so
+long texts do not drift towards either class. Smaller differences between the
+classes, such as their shares of each language, do not count. A logistic curve
+fitted on labelled documents outside the counts turns the mean into a score.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,14 @@ from pyspark.sql import functions as F
 from cohortlab.llm.texts import map_texts
 from cohortlab.sources.workspace import run_folder, write_and_read
 
-DISCOUNT, SHARED_TYPES = 0.75, 2.0
-STEM_CHARS, TELLING_WORDS = 4, 3
+#: The backoff weighs as much as so many documents, its shared part as so many words.
+DISCOUNT, BACKOFF_DOCS, SHARED_TYPES = 0.75, 5.0, 2.0
+STEM_CHARS = 4
+#: Share of toxic words in the mixture, and how many times as frequent in toxic
+#: documents a word must be to belong to them.
+MIXED_IN, TOXIC_FROM = 0.03, 3.0
+#: Ordinary words added to every text, so that one word does not decide a short one.
+ADDED_WORDS = 20
 #: Slots of the two tables that every executor gets; their size never grows.
 #: A word slot belongs to the word in most documents; others use the backoff.
 WORD_SLOTS, STEM_SLOTS = 1 << 20, 1 << 18
@@ -57,35 +63,33 @@ class ToxicityModel:
 
     def __post_init__(self) -> None:
         types = np.maximum(self.stem_words.sum(0), 1)
-        backoff = np.maximum(self.stem_words - DISCOUNT, 0) / types + SHARED_TYPES / types.min()
-        #: Expected distinct words of a document turn shares of words into shares of documents.
-        self.backoff = backoff * self.words_per_doc
+        share = types / types.sum()
+        found = self.stem_words.sum(1, keepdims=True) + SHARED_TYPES
+        #: 1 for both classes where a beginning is as common in one as in the other.
+        even = (self.stem_words / share + SHARED_TYPES) / found
+        self.backoff = even * BACKOFF_DOCS / max(self.docs.sum(), 1)
         self.seen = np.maximum(self.word_docs - DISCOUNT, 0) / np.maximum(self.docs, 1)
 
-    @property
-    def words_per_doc(self) -> float:
-        return max(float(self.word_docs.sum() / max(self.docs.sum(), 1)), 1.0)
-
-    def ratio(self, word: str) -> float:
-        """Log-likelihood ratio of one word, toxic against ordinary."""
+    def weight(self, word: str) -> float:
+        """Log-likelihood of one word in the mixture against ordinary language."""
         key, stem = word_keys(word)
         slot = key & (WORD_SLOTS - 1)
         share = self.backoff[stem] + (self.seen[slot] if self.words[slot] == key else 0.0)
-        return float(np.log(share[1] / share[0]))
+        return float(np.log1p(MIXED_IN * max(share[1] / share[0] - TOXIC_FROM, 0.0)))
 
     def score(self, means: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * means + self.offset, -30, 30)))
 
 
-class _Ratios(dict):
+class _Weights(dict):
     def __init__(self, model: ToxicityModel):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        ratio = self.model.ratio(word)
+        weight = self.model.weight(word)
         if len(self) < TASK_WORDS:
-            self[word] = ratio
-        return ratio
+            self[word] = weight
+        return weight
 
 
 def _count_words(labelled: DataFrame) -> DataFrame:
@@ -120,18 +124,16 @@ def _count_words(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("word", "stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def telling_means(docs: DataFrame, model: ToxicityModel, columns: list[str], text_col: str = "text") -> DataFrame:
-    """``columns`` of every row with ``mean``, the ratio of its most telling words."""
+def word_means(docs: DataFrame, model: ToxicityModel, columns: list[str], text_col: str = "text") -> DataFrame:
+    """``columns`` of every row with ``mean``, the weight of a hundred of its words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        ratios = _Ratios(shared.value)
+        weights = _Weights(shared.value)
 
         def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-            means = [
-                sum(nlargest(TELLING_WORDS, map(ratios.__getitem__, (t or "").lower().split()))) / TELLING_WORDS
-                for t in batch.column(0).to_pylist()
-            ]
+            texts = [(t or "").lower().split() for t in batch.column(0).to_pylist()]
+            means = [100 * sum(map(weights.__getitem__, words)) / (len(words) + ADDED_WORDS) for words in texts]
             return pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(means, pa.float64())], names=[*batch.schema.names[1:], "mean"]
             )
@@ -163,9 +165,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     word_docs[by_slot["slot"]] = by_slot[["ordinary", "toxic"]]
     stem_words[by_stem["stem"]] = by_stem[["ordinary", "toxic"]]
     model = ToxicityModel(kept, word_docs, stem_words, np.array([sizes.get(0, 0), sizes.get(1, 0)], float))
-    # Tenths of the mean are enough for the curve and keep what comes back small.
-    held = telling_means(rows.filter("calibrate"), model, ["toxic"]).groupBy(
-        F.round("mean", 1).alias("mean"), "toxic"
+    # Hundredths of the mean are enough for the curve and keep what comes back small.
+    held = word_means(rows.filter("calibrate"), model, ["toxic"]).groupBy(
+        F.round("mean", 2).alias("mean"), "toxic"
     ).count().toArrow().to_pandas()
     model.slope, model.offset = fit_curve(*(held[c].to_numpy(float) for c in ("mean", "toxic", "count")))
     return model
@@ -191,8 +193,8 @@ def score_toxicity(
 ) -> DataFrame:
     """``id_col, score, predicted`` per document; ``predicted`` is 1 from
     ``threshold`` on. Null and empty texts get the score of a text without
-    telling words. Repeated rows score alike, an empty table gives an empty
+    toxic words. Repeated rows score alike, an empty table gives an empty
     result, and other columns are ignored."""
-    means = telling_means(docs, model, [id_col], text_col)
+    means = word_means(docs, model, [id_col], text_col)
     score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("mean") + F.lit(model.offset))))
     return means.select(id_col, score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

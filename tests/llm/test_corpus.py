@@ -10,12 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm import (
     bpe,
     exact_dedup,
     html_text,
+    jobs,
     mixing,
     near_dedup,
     quality_classifier,
@@ -289,6 +291,22 @@ def test_toxicity_of_unseen_forms_and_long_texts(spark):
     assert {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(odd, model).collect()} == {1: 0, 2: 0, None: 1}
 
 
+def test_long_clean_texts_of_each_language_are_not_toxic(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter(F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    # Made up for the test: thirty clean documents of a language in one text.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("doc_id"))
+    long = labelled.filter("toxic = 0").withColumn("part", F.floor(place / 30)).groupBy("lang", "part").agg(
+        F.concat_ws(" ", F.collect_list("text")).alias("text")
+    ).select(F.concat_ws(" ", "lang", "part").alias("doc_id"), "text")
+    model = jobs.train_toxicity(spark, docs, folder)
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(long, model).collect()}
+    assert {name[:2] for name in found} == {"de", "en", "es", "fr"} and not any(found.values())
+    judged = toxicity.score_toxicity(labelled, model).join(labelled.select("doc_id", "toxic"), "doc_id")
+    assert judged.filter("predicted != toxic").count() <= 0.02 * judged.count()
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     draw = random.Random(8)
     rows = [(i, prose(draw, 80) if i % 4 else "BUY!!! " * 30 + prose(draw, 20).upper(), "en", f"s{i % 4}", 400, int(i % 4 > 0)) for i in range(900)]
