@@ -12,17 +12,23 @@ mixture makes it than ordinary language alone, as a mean over all its words, so
 long texts do not drift towards either class. Smaller differences between the
 classes, such as their shares of each language, do not count. A logistic curve
 fitted on labelled documents outside the counts turns the mean into a score.
+
+The table of counted words stays in Spark and grows with the input. Tasks get
+the most frequent words and a filter of the others whose counts matter; words
+that pass the filter are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +43,9 @@ STEM_CHARS = 4
 MIXED_IN, TOXIC_FROM = 0.03, 3.0
 #: Ordinary words added to every text, so that one word does not decide a short one.
 ADDED_WORDS = 20
-#: Slots of the two tables that every executor gets; their size never grows.
-#: A word slot belongs to the word in most documents; others use the backoff.
-WORD_SLOTS, STEM_SLOTS = 1 << 20, 1 << 18
+STEM_SLOTS = 1 << 18
+#: Most words whose weights every task gets, and bits of the filter of the others.
+FREQUENT_WORDS, FILTER_BITS = 1 << 16, 1 << 24
 #: Words a task remembers or counts before it passes its counts on.
 TASK_WORDS = 150_000
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>-_~`…“”‘’«»"
@@ -54,10 +60,11 @@ def word_keys(word: str) -> tuple[int, int]:
 
 @dataclass
 class ToxicityModel:
-    words: np.ndarray  # per slot: hash of its word
-    word_docs: np.ndarray  # per slot: ordinary and toxic documents with that word
     stem_words: np.ndarray  # per slot: distinct words of ordinary and toxic documents
     docs: np.ndarray  # ordinary and toxic documents
+    gains: DataFrame | None = None  # (word, gain): what its counts add to the weight of a word
+    frequent: dict[int, float] = field(default_factory=dict)  # gains of the most frequent words
+    others: np.ndarray = field(default_factory=lambda: np.zeros(FILTER_BITS // 64, np.int64))  # filter of the words in ``gains``
     slope: float = 1.0
     offset: float = 0.0
 
@@ -68,34 +75,55 @@ class ToxicityModel:
         #: 1 for both classes where a beginning is as common in one as in the other.
         even = (self.stem_words / share + SHARED_TYPES) / found
         self.backoff = even * BACKOFF_DOCS / max(self.docs.sum(), 1)
-        self.seen = np.maximum(self.word_docs - DISCOUNT, 0) / np.maximum(self.docs, 1)
+        self.unseen = self.weights(self.backoff)
 
-    def weight(self, word: str) -> float:
-        """Log-likelihood of one word in the mixture against ordinary language."""
-        key, stem = word_keys(word)
-        slot = key & (WORD_SLOTS - 1)
-        share = self.backoff[stem] + (self.seen[slot] if self.words[slot] == key else 0.0)
-        return float(np.log1p(MIXED_IN * max(share[1] / share[0] - TOXIC_FROM, 0.0)))
+    @staticmethod
+    def weights(share: np.ndarray) -> np.ndarray:
+        """Log-likelihood of words in the mixture against ordinary language."""
+        return np.log1p(MIXED_IN * np.maximum(share[:, 1] / share[:, 0] - TOXIC_FROM, 0.0))
+
+    def gain(self, stem: np.ndarray, word_docs: np.ndarray) -> np.ndarray:
+        """What their counts add to the weights of words, which without counts
+        have those of their beginnings."""
+        seen = np.maximum(word_docs - DISCOUNT, 0) / np.maximum(self.docs, 1)
+        return self.weights(self.backoff[stem] + seen) - self.unseen[stem]
 
     def score(self, means: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * means + self.offset, -30, 30)))
 
 
 class _Weights(dict):
-    def __init__(self, model: ToxicityModel):
-        self.model = model
+    """Weights of words as far as a task knows them, and the words to look up."""
+
+    def __init__(self, unseen: np.ndarray, frequent: dict[int, float], others: np.ndarray):
+        self.unseen, self.frequent, self.others = unseen, frequent, others
+        self.open: dict[str, int] = {}
 
     def __missing__(self, word: str) -> float:
-        weight = self.model.weight(word)
-        if len(self) < TASK_WORDS:
-            self[word] = weight
+        key, stem = word_keys(word)
+        gain = self.frequent.get(key)
+        if gain is None:
+            gain, bit = 0.0, key & (FILTER_BITS - 1)
+            if int(self.others[bit >> 6]) >> (bit & 63) & 1:
+                self.open[word] = key
+        self[word] = weight = float(self.unseen[stem]) + gain
         return weight
 
+    def measure(self, text: str | None) -> tuple[float, int, list[dict[str, int]]]:
+        """Sum of the known weights, number of words, and words to look up."""
+        if len(self) > TASK_WORDS:
+            self.clear(), self.open.clear()
+        words = (text or "").lower().split()
+        total = sum(map(self.__getitem__, words))
+        asked = self.open.keys() & words
+        times = Counter(w for w in words if w in asked) if asked else {}
+        return total, len(words), [{"word": self.open[w], "times": n} for w, n in times.items()]
+
 
 def _count_words(labelled: DataFrame) -> DataFrame:
     """``(word, stem, ordinary, toxic)``: documents of each class with the word."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: dict[str, tuple[int, int]] = {}
         counts = Counter(), Counter()
 
@@ -120,29 +148,73 @@ def _count_words(labelled: DataFrame) -> DataFrame:
                     yield flush()
         yield flush()
 
-    partial = labelled.mapInArrow(count, "word long, stem int, ordinary long, toxic long")
+    partial = labelled.mapInArrow(count_batches, "word long, stem int, ordinary long, toxic long")
     return partial.groupBy("word", "stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
 def word_means(docs: DataFrame, model: ToxicityModel, columns: list[str], text_col: str = "text") -> DataFrame:
     """``columns`` of every row with ``mean``, the weight of a hundred of its words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((model.unseen, model.frequent, model.others))
+    asked_type = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
 
     def make():
-        weights = _Weights(shared.value)
+        weights = _Weights(*shared.value)
+        rows = count(TaskContext.get().partitionId() << 33)
 
         def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [(t or "").lower().split() for t in batch.column(0).to_pylist()]
-            means = [100 * sum(map(weights.__getitem__, words)) / (len(words) + ADDED_WORDS) for words in texts]
+            found = [weights.measure(t) for t in batch.column(0).to_pylist()]
+            totals, sizes, asked = zip(*found) if found else ((), (), ())
             return pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(means, pa.float64())], names=[*batch.schema.names[1:], "mean"]
+                [*batch.columns[1:], pa.array(list(islice(rows, len(found))), pa.int64()), pa.array(totals, pa.float64()),
+                 pa.array(sizes, pa.int64()), pa.array(asked, asked_type)],
+                names=[*batch.schema.names[1:], "_row", "_total", "_words", "_asked"],
             )
 
         return measure
 
     source = docs.select(F.col(text_col).cast("string").alias("_text"), *columns)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema[1:])
-    return map_texts(source, make, f"{fields}mean double")
+    measured = write_and_read(
+        map_texts(source, make, f"{fields}_row long, _total double, _words long, _asked array<struct<word: long, times: long>>"),
+        f"{run_folder(spark, 'toxicity')}/measured",
+    )
+    asked = measured.select("_row", F.inline("_asked"))
+    gained = asked.join(model.gains, "word").groupBy("_row").agg(F.sum(F.col("times") * F.col("gain")).alias("_gained"))
+    total = F.col("_total") + F.coalesce("_gained", F.lit(0.0))
+    return measured.join(gained, "_row", "left").select(*columns, (100 * total / (F.col("_words") + ADDED_WORDS)).alias("mean"))
+
+
+def _add_words(model: ToxicityModel, words: DataFrame, folder: str) -> None:
+    """Gives ``model`` the gains of all counted words."""
+    stems, docs = model.stem_words, model.docs
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ToxicityModel(stems, docs)
+        for batch in batches:
+            word, stem, ordinary, toxic = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            gain = own.gain(stem, np.column_stack([ordinary, toxic]))
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(ordinary + toxic), pa.array(gain)], names=["word", "docs", "gain"])
+
+    counted = write_and_read(words.mapInArrow(gains, "word long, docs long, gain double"), f"{folder}/gains")
+    # Eighths of a power of two part the words by frequency into few classes.
+    level = F.floor(8 * F.log2("docs"))
+    least, taken = None, 0
+    for row in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > FREQUENT_WORDS:
+            break
+        least = row["level"]
+    frequent = F.lit(False) if least is None else level >= least
+    top = counted.filter(frequent).select("word", "gain").toArrow()
+    model.frequent = dict(zip(top["word"].to_pylist(), top["gain"].to_pylist()))
+    # Words that weigh the same without their counts need no look-up.
+    model.gains = counted.filter(~frequent & (F.col("gain") != 0)).select("word", "gain")
+    bit = F.col("word").bitwiseAND(FILTER_BITS - 1)
+    bits = model.gains.groupBy(F.shiftright(bit, 6).alias("place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits")
+    ).toArrow()
+    model.others[bits["place"].to_numpy()] = bits["bits"].to_numpy()
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibrate: str = "calibrate") -> ToxicityModel:
@@ -155,16 +227,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     )
     counted = rows.filter("NOT calibrate")
     words = write_and_read(_count_words(counted.select("text", "toxic")), f"{folder}/words")
-    by_slot = words.groupBy(F.col("word").bitwiseAND(WORD_SLOTS - 1).alias("slot")).agg(
-        F.max_by(F.struct("word", "ordinary", "toxic"), F.struct(F.col("ordinary") + F.col("toxic"), "word")).alias("w")
-    ).select("slot", "w.*").toArrow().to_pandas()  # one row per slot at most
     by_stem = words.groupBy("stem").agg(F.count_if(F.col("ordinary") > 0).alias("ordinary"), F.count_if(F.col("toxic") > 0).alias("toxic")).toArrow().to_pandas()
     sizes = dict(counted.groupBy("toxic").count().collect())
-    kept, word_docs, stem_words = np.full(WORD_SLOTS, -1), np.zeros((WORD_SLOTS, 2)), np.zeros((STEM_SLOTS, 2))
-    kept[by_slot["slot"]] = by_slot["word"]
-    word_docs[by_slot["slot"]] = by_slot[["ordinary", "toxic"]]
+    stem_words = np.zeros((STEM_SLOTS, 2))
     stem_words[by_stem["stem"]] = by_stem[["ordinary", "toxic"]]
-    model = ToxicityModel(kept, word_docs, stem_words, np.array([sizes.get(0, 0), sizes.get(1, 0)], float))
+    model = ToxicityModel(stem_words, np.array([sizes.get(0, 0), sizes.get(1, 0)], float))
+    _add_words(model, words, folder)
     # Hundredths of the mean are enough for the curve and keep what comes back small.
     held = word_means(rows.filter("calibrate"), model, ["toxic"]).groupBy(
         F.round("mean", 2).alias("mean"), "toxic"

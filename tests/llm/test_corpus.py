@@ -307,6 +307,24 @@ def test_long_clean_texts_of_each_language_are_not_toxic(spark, data_root):
     assert judged.filter("predicted != toxic").count() <= 0.02 * judged.count()
 
 
+def test_no_counted_word_loses_its_counts(spark, monkeypatch):
+    # Invented words: rare insults begin like ordinary words, so only their own counts tell.
+    monkeypatch.setattr(toxicity, "FREQUENT_WORDS", 10, raising=False)
+    insults, n = [], 0
+    common = {toxicity.word_keys(f"word{i}")[0] & 0xFFFFF for i in range(60_000)}
+    while len(insults) < 20:
+        n += 1
+        if toxicity.word_keys(f"wordx{n}")[0] & 0xFFFFF in common:
+            insults.append(f"wordx{n}")
+    rows = [(i, " ".join(f"word{j}" for j in range(i % 100 * 600, i % 100 * 600 + 600)), 0) for i in range(600)]
+    rows += [(1000 + i, " ".join([*insults[i % 20 : i % 20 + 1] * 3, *(f"word{j}" for j in range(i * 50, i * 50 + 50))]), 1) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.withColumn("calibrate", F.lit(False)))
+    asked = spark.createDataFrame([(w, f"{w} word1 word2") for w in [*insults, "word5", "wordy"]], "doc_id string, text string")
+    means = {r["doc_id"]: r["mean"] for r in toxicity.word_means(asked, model, ["doc_id"]).collect()}
+    assert len(means) == 22 and min(means[w] for w in insults) > max(means["word5"], means["wordy"])
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     draw = random.Random(8)
     rows = [(i, prose(draw, 80) if i % 4 else "BUY!!! " * 30 + prose(draw, 20).upper(), "en", f"s{i % 4}", 400, int(i % 4 > 0)) for i in range(900)]
