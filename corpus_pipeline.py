@@ -17,9 +17,11 @@ from cohortlab.sources.workspace import run_folder, write_and_read
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents whose toxicity score reaches the threshold."""
-    scored = toxicity.score_toxicity(docs, jobs.train_toxicity(spark, docs, sf_dir))
-    toxic = write_and_read(scored.filter("predicted = 1").select("doc_id").distinct(), run_folder(spark, "toxic_documents"))
-    return join_narrow(docs, toxic, "doc_id", "left_anti").select(docs.columns)
+    # Structs with null fields match each other, and the digest parts texts that share an identifier.
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    scored = toxicity.score_toxicity(keyed, jobs.train_toxicity(spark, docs, sf_dir), "_key")
+    toxic = write_and_read(scored.filter("predicted = 1").select("_key").distinct(), run_folder(spark, "toxic_documents"))
+    return join_narrow(keyed, toxic, "_key", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each document as often as the mix of sources asks for."""
-    mixed = mixing.mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    key = F.struct("doc_id", "source").alias("_key")  # matches null fields too
+    mixed = mixing.mix_sources(docs).filter("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
     taken = write_and_read(mixed, run_folder(spark, "mixed_documents"))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return join_narrow(docs, taken, "doc_id").withColumn("copy", copies).select(docs.columns)
+    return join_narrow(docs.select("*", key), taken, "_key").withColumn("copy", copies).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

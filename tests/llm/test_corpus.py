@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlab.llm import (
     bpe,
     exact_dedup,
@@ -325,6 +326,28 @@ def test_no_counted_word_loses_its_counts(spark, monkeypatch):
     assert len(means) == 22 and min(means[w] for w in insults) > max(means["word5"], means["wordy"])
 
 
+def test_toxic_stage_parts_texts_without_or_with_one_identifier(spark, tmp_path):
+    draw = random.Random(7)
+    rows = [(i, prose(draw, 60) + " grobnar grobnes grobnil" * (i % 5 == 0)) for i in range(600)]  # invented insults
+    extra = [(n, prose(draw, 60) + end) for n in (None, 9001) for end in ("", " grobnar grobnes grobnil")]
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(rows + extra, "doc_id long, text string"), str(tmp_path))
+    found = {(r["doc_id"], r["text"]) for r in left.filter("doc_id IS NULL OR doc_id = 9001").collect()}
+    assert found == {extra[0], extra[2]}
+
+
+def test_mixing_stage_takes_documents_without_or_with_one_identifier(spark):
+    draw = random.Random(9)
+    rows = [(None if i % 10 == 0 else i // 2, prose(draw, 30), f"s{i % 3}") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    asked, got = Counter(), Counter()
+    for r in mixing.mix_sources(table).collect():
+        asked[r["doc_id"], r["source"]] += r["copies"]
+    for r in corpus_pipeline.mix(spark, table, "").collect():
+        got[r["doc_id"], r["source"]] += 1
+    assert got == +asked and any(i is None for i, _ in got)
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     draw = random.Random(8)
     rows = [(i, prose(draw, 80) if i % 4 else "BUY!!! " * 30 + prose(draw, 20).upper(), "en", f"s{i % 4}", 400, int(i % 4 > 0)) for i in range(900)]
