@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import (
     bpe,
+    conversation_repair,
     exact_dedup,
     html_text,
     mixing,
     near_dedup,
+    nearest_vectors,
     quality_classifier,
     quality_rules,
+    source_divergence,
     substring_dedup,
     token_files,
     toxicity,
@@ -115,3 +118,25 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     learnt = labels.filter(F.coalesce(_fold(), F.lit(0)) != 2)
     return quality_classifier.classify_quality(documents(spark, data_dir), learnt)
+
+
+def repair_conversations(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation, the edits that repair it and a digest of the result."""
+    repairs = conversation_repair.plan_repairs(turns)
+    digests = conversation_repair.transcript_digests(conversation_repair.repaired_turns(turns, repairs))
+    same = F.col("conv_id").eqNullSafe(F.col("of"))
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return repairs.join(digests.withColumnRenamed("conv_id", "of"), same, "left").select(
+        repairs.columns + [F.coalesce("sha256", nothing).alias("repaired_sha256")]
+    )
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that set each apart."""
+    return source_divergence.source_divergence(documents(spark, data_dir))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_vectors.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))

@@ -4,11 +4,14 @@ columns through Python in Arrow batches."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Words are runs of anything but ASCII white space, which is also what
 #: ``bytes.split()`` returns.
@@ -42,6 +45,18 @@ def map_texts(
     return df.mapInArrow(run, schema)
 
 
+def map_rows(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Rows that ``fn`` makes of each partition of ``df``, one by one."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = fn(batches)
+        while some := list(islice(rows, SLICE_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), arrow)], schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a string column as UTF-8, nulls as empty texts."""
     return [b"" if t is None else t for t in column.cast(pa.binary()).to_pylist()]
