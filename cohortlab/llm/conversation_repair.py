@@ -198,7 +198,9 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     folder = run_folder(turns.sparkSession, "conversation_repair")
     ordered = write_and_read(_ordered_turns(turns), f"{folder}/ordered")
     find = F.arrow_udf(_routes, ROUTES)
-    searched = _pieces(ordered).repartition("conv_id", "piece").withColumn("routes", find("roles", "faults", "whole"))
+    # A given number of partitions: pieces are few bytes but take long.
+    parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searched = _pieces(ordered).repartition(parts, "conv_id", "piece").withColumn("routes", find("roles", "faults", "whole"))
     joined = map_rows(
         searched.repartition("conv_id").sortWithinPartitions("conv_id", "piece"), _join_pieces,
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, gaps long, blank long, duplicate long, "
