@@ -32,7 +32,9 @@ TOP_TERMS = 10
 def _named_terms(docs: DataFrame) -> DataFrame:
     """``lang, source, terms``; terms carry their language in front, so that one
     vocabulary holds those of every language."""
-    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    plain = F.octet_length(text) == F.char_length(text)  # lower() is faster, but changes letters outside ASCII too
+    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
     terms = F.filter(F.split(lower, BETWEEN_TERMS), lambda term: term != "")
     lang = F.coalesce("lang", F.lit(""))
     return docs.select(
@@ -69,11 +71,10 @@ def count_terms(docs: DataFrame, folder: str, min_docs: int) -> tuple[DataFrame,
     )
     sources = write_and_read(
         named.select("lang", "source").distinct().withColumn("id", F.monotonically_increasing_id()), f"{folder}/sources")
-    vectors = model.transform(named).select("lang", "source", F.unwrap_udt("vector").alias("v"))
-    counts = vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e")).groupBy(
-        "lang", "source", F.col("e.indices").alias("idx")).agg(F.sum("e.values").cast("long").alias("n"))
-    return terms, sources, write_and_read(
-        counts.join(sources, ["lang", "source"]).select("id", "idx", "n"), f"{folder}/counts")
+    vectors = model.transform(named.join(sources, ["lang", "source"])).select("id", F.unwrap_udt("vector").alias("v"))
+    counts = vectors.select("id", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e")).groupBy(
+        "id", F.col("e.indices").alias("idx")).agg(F.sum("e.values").cast("long").alias("n"))
+    return terms, sources, write_and_read(counts, f"{folder}/counts")
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = TOP_TERMS) -> DataFrame:
