@@ -195,6 +195,23 @@ def score_dense(samples: DataFrame, key_cols: list[str], carry: list[str], model
     return arrays.mapInPandas(run, schema)
 
 
+def with_means_as_base(values: DataFrame, weights: DataFrame, means: DataFrame, base_idx: int
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Lets models score patients as if every missing feature of ``means`` had
+    its mean, without a row for each of them.
+
+    The margin of a patient with nothing but means becomes the weight of a
+    further feature ``base_idx``, which every patient must have with value 1.
+    A patient's own ``values (..., idx, value)`` then only count for their
+    distance from the mean. Returns these values and the weights; ``means``
+    holds ``idx, mean_value``, one row per feature."""
+    means = bounded_broadcast(means.select("idx", "mean_value"), MAX_BROADCAST_WEIGHTS)
+    weights = clean_weights(weights)
+    base = weights.join(means, "idx").groupBy("model_id").agg(F.sum(F.col("weight") * F.col("mean_value")).alias("weight"))
+    own = values.join(means, "idx", "left").withColumn("value", F.col("value") - F.coalesce("mean_value", F.lit(0.0)))
+    return own, weights.unionByName(base.withColumn("idx", F.lit(base_idx)))
+
+
 def ensemble_scores(samples: DataFrame, key_cols: list[str], registry: DataFrame, weights: DataFrame,
                     carry_cols: list[str] | None = None, method: str = "auto") -> DataFrame:
     """Mean member probability per (sample, ensemble) in one pass when the
@@ -234,3 +251,22 @@ def predict_ensemble(samples: DataFrame, registry: DataFrame, weights: DataFrame
     """Per (sample, ensemble of ``registry``): the unweighted mean of the
     members' probabilities (not the sigmoid of the mean margin)."""
     return ensemble_scores(samples, key_cols, registry, weights, carry_cols)
+
+
+def explain_margins(values: DataFrame, weights: DataFrame, top: int) -> DataFrame:
+    """Up to ``top`` features per patient that raise the margin of one model
+    most: ``patient_id, rank, idx, contribution, probability,
+    probability_without``, the last being the probability without that feature.
+
+    ``values`` holds ``patient_id, idx, value`` and ``weights`` one weight per
+    ``idx``. Equal contributions go by feature id, which follows the code."""
+    parts = values.join(bounded_broadcast(weights, MAX_BROADCAST_WEIGHTS), "idx").select(
+        "patient_id", F.struct((-F.col("weight") * F.col("value")).alias("minus"), "idx").alias("part"))
+    # A patient has one part per feature at most.
+    sums = parts.groupBy("patient_id").agg(F.sum("part.minus").alias("minus"), F.array_sort(F.collect_list("part")).alias("parts"))
+    raising = F.filter(F.slice("parts", 1, top), lambda part: part["minus"] < 0)
+    return sums.select("patient_id", "minus", F.posexplode(raising).alias("at", "part")).select(
+        "patient_id", (F.col("at") + 1).alias("rank"), "part.idx", (-F.col("part.minus")).alias("contribution"),
+        sigmoid(-F.col("minus")).alias("probability"),
+        sigmoid(F.col("part.minus") - F.col("minus")).alias("probability_without"),
+    )

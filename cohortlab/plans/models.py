@@ -180,8 +180,8 @@ SELECT w.model_id, r.ensemble, r.eta, r.mu, r.penalty, w.idx, w.weight
 FROM model_weights w JOIN model_registry r ON r.model_id = w.model_id
 """
 
-SCORE_NEW_PATIENTS_SQL = """
-WITH last AS (SELECT patient_id, max(event_date) AS d FROM patient_events GROUP BY patient_id),
+_STORED_VALUES_CTE = """
+last AS (SELECT patient_id, max(event_date) AS d FROM patient_events GROUP BY patient_id),
 kept AS (
   SELECT e.patient_id, f.idx, f.max_value
   FROM patient_events e JOIN last l ON l.patient_id = e.patient_id
@@ -192,7 +192,10 @@ cnt AS (
   SELECT patient_id, idx, CAST(count(*) AS DOUBLE) / any_value(max_value) AS v
   FROM kept GROUP BY patient_id, idx
 ),
-mem AS (SELECT model_id FROM model_registry WHERE ensemble = 'bag5'),
+mem AS (SELECT model_id FROM model_registry WHERE ensemble = 'bag5')"""
+
+SCORE_NEW_PATIENTS_SQL = f"""
+WITH {_STORED_VALUES_CTE},
 marg AS (
   SELECT l.patient_id, m.model_id, coalesce(sum(w.weight * c.v), 0.0) AS margin
   FROM last l CROSS JOIN mem m
@@ -334,7 +337,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_space_values(events: DataFrame, last: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
+def stored_space_values(events: DataFrame, last: DataFrame, dictionary: DataFrame, days: int = 2000) -> DataFrame:
     """``(patient_id, idx, value)``: events with a value, a stored code and
     ``0 <= index_date - event_date <= days``, counted per patient and id and
     scaled by the stored maximum (which may give values above 1)."""
@@ -361,7 +364,7 @@ def stored_space_vectors(events: DataFrame, dictionary: DataFrame, days: int = 2
     empty vector."""
     if index is None:
         index = last_event_dates(events)
-    vectors = _stored_space_values(events, index, dictionary, days).groupBy("patient_id").agg(
+    vectors = stored_space_values(events, index, dictionary, days).groupBy("patient_id").agg(
         F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("features")
     )
     empty = F.array().cast(vectors.schema["features"].dataType)

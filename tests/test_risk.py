@@ -3,6 +3,7 @@ import os
 import duckdb
 import pytest
 
+from cohortlab.operators import scoring
 from cohortlab.plans import landing as landing_plans
 from cohortlab.plans import risk
 from cohortlab.plans.models import SCORE_NEW_PATIENTS_SQL
@@ -59,3 +60,25 @@ def test_refresh_matches_sql_and_repeats(spark, data_root, folder, tmp_path):
         assert all(_close(g, e) for g, e in zip(got, expected))
     log = land.read_event_log(spark, str(tmp_path / "log"))
     assert log.where("delivered").count() == len(expected_event_rows(data_dir)[0])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (risk.score_with_filled_means, risk.SCORE_WITH_FILLED_MEANS_SQL), (risk.risk_explanations, risk.RISK_EXPLANATIONS_SQL)])
+def test_scores_match_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_means_stand_in_for_missing_features(spark):
+    values = spark.createDataFrame([(1, 0, 0.5), (1, 2, 1.0), (2, 1, 0.25)], "patient_id long, idx int, value double")
+    weights = spark.createDataFrame([(7, 0, 2.0), (7, 1, -1.0), (7, 2, 3.0), (8, 0, 1.0)], "model_id int, idx int, weight double")
+    means = spark.createDataFrame([(0, 0.4), (1, 0.2)], "idx int, mean_value double")
+    own, based = scoring.with_means_as_base(values, weights, means, 9)
+    by_model = {}
+    for r in based.collect():
+        by_model.setdefault(r.model_id, {})[r.idx] = r.weight
+    for patient, dense in ((1, [0.5, 0.2, 1.0]), (2, [0.4, 0.25, 0.0]), (3, [0.4, 0.2, 0.0])):
+        for model in by_model.values():
+            margin = model.get(9, 0) + sum(model.get(r.idx, 0) * r.value for r in own.where(f"patient_id = {patient}").collect())
+            assert margin == pytest.approx(sum(model.get(i, 0) * v for i, v in enumerate(dense)))
