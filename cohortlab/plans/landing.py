@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.sources import external
 from cohortlab.sources import landing as land
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.workspace import run_folder
@@ -90,3 +91,33 @@ SELECT feed_file, kind, delivery_day, arrived_at,
        CAST(date_diff('day', delivery_day, CAST(arrived_at AS DATE)) AS INTEGER) AS days_late, lines
 FROM f WHERE CAST(arrived_at AS DATE) > delivery_day
 """
+
+
+def external_event_tables(spark: SparkSession, data_dir: str, database: str = "default") -> DataFrame:
+    """Unpacks the deliveries into files, puts lasting tables over them and lists
+    what each file holds."""
+    files = run_folder(spark, "delivered_files")
+    external.unpack_deliveries(_landing(spark, data_dir), files)
+    external.declare_event_tables(spark, files, database)
+    return external.table_contents(spark, database)
+
+
+EXTERNAL_EVENT_TABLES_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT kind, feed_file, line_no, regexp_replace(line, '\r$', '') AS line FROM landing_lines
+),
+f AS (  -- a field is quoted text or runs to the next comma
+  SELECT kind, feed_file, line_no,
+         [trim(trim(x, ','), ' "' || chr(9)) FOR x IN regexp_extract_all(',' || line, ',(?:\s*"(?:[^"]|"")*"[^,]*|[^,]*)')] AS v
+  FROM l WHERE regexp_matches(line, '\S')
+),
+t AS (
+  SELECT kind, feed_file, CASE WHEN regexp_full_match(v[1], '[+-]?[0-9]+') THEN TRY_CAST(v[1] AS BIGINT) END AS patient_id,
+         CASE WHEN kind = 'events' THEN v[4] ELSE v[2] END AS d
+  FROM f
+)
+SELECT kind AS table_name, feed_file, count(*) AS rows, count(DISTINCT patient_id) AS patients,
+       min(CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END) AS first_date,
+       max(CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END) AS last_date
+FROM t GROUP BY kind, feed_file
+"""

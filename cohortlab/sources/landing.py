@@ -155,16 +155,74 @@ def _commit(spark: SparkSession, table_dir: str, files: DataFrame, run_id: str,
     ).write.mode("append").parquet(f"{table_dir}/_ledger")
 
 
+#: Files named in a filter, which skips others while reading; more are joined.
+NAMED_FILES = 1000
+
+
+def _only_files(files: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """Keeps rows of the given files, or all without any given."""
+    if files is None:
+        return lambda rows: rows
+    names = [r[0] for r in files.limit(NAMED_FILES + 1).collect()]
+    if len(names) > NAMED_FILES:
+        return lambda rows: rows.join(files, "feed_file", "left_semi")
+    return lambda rows: rows.where(F.col("feed_file").isin(names))
+
+
 def committed_rows(spark: SparkSession, table_dir: str, folder: str, schema: T.StructType,
-                   files: DataFrame | None = None, ledger: str = "_ledger", run: str = "run_id") -> DataFrame:
-    """Rows under ``folder`` of the runs that the ledger names, or only of those
-    that met one of ``files``. ``schema`` includes the folder's partition columns."""
+                   files: DataFrame | None = None, ledger: str = "_ledger", run: str = "run_id",
+                   but: str | int | None = None) -> DataFrame:
+    """Rows under ``folder`` of the runs that the ledger names: the latest
+    compacted version and the runs since. With ``files`` (distinct ``feed_file``),
+    only rows of those, reading only runs that met them. ``schema`` includes the
+    folder's partition columns; compacted rows have no run. ``but`` leaves out a
+    run that is being written again."""
     if not _exists(spark, f"{table_dir}/{ledger}"):
         return spark.createDataFrame([], schema)
-    runs = spark.read.parquet(f"{table_dir}/{ledger}")
-    if files is not None:
-        runs = runs.join(files, "feed_file", "left_semi")
-    return spark.read.schema(schema).parquet(f"{table_dir}/{folder}").join(runs.select(run).distinct(), run, "left_semi")
+    only = _only_files(files)
+    runs = only(spark.read.parquet(f"{table_dir}/{ledger}"))
+    version, compacted = _compacted(spark, table_dir, folder)
+    ids = [r[0] for r in runs.select(run).distinct().collect() if str(r[0]) not in compacted and r[0] != but]
+    rows = spark.createDataFrame([], schema)
+    if ids:
+        paths = [f"{table_dir}/{folder}/{run}={i}" for i in ids]
+        rows = spark.read.schema(schema).option("basePath", f"{table_dir}/{folder}").parquet(*paths)
+    if version:
+        stored = spark.read.schema(schema).parquet(f"{table_dir}/_compacted/{folder}/{version}")
+        rows = stored.unionByName(rows) if ids else stored
+    return only(rows)
+
+
+COMPACTIONS_SCHEMA = "folder string, version long, path string, run string"
+
+
+def _compacted(spark: SparkSession, table_dir: str, folder: str) -> tuple[str | None, set[str]]:
+    """Path of the latest compacted version, and the runs that it holds."""
+    if not _exists(spark, f"{table_dir}/_compactions"):
+        return None, set()
+    known = spark.read.schema(COMPACTIONS_SCHEMA).parquet(f"{table_dir}/_compactions").where(F.col("folder") == folder)
+    latest = known.agg(F.max(F.struct("version", "path"))).first()[0]
+    if latest is None:
+        return None, set()
+    return latest["path"], {r[0] for r in known.where(F.col("path") == latest["path"]).select("run").collect()}
+
+
+def compact_runs(spark: SparkSession, table_dir: str, folder: str, schema: T.StructType, order: list[str],
+                 merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, ledger: str = "_ledger",
+                 run: str = "run_id") -> int:
+    """Writes all committed runs of ``folder`` as one version, sorted by ``order``
+    after ``merge``, and returns how many runs it holds. Readers open it instead of
+    those runs once it is named in ``_compactions``, so a compaction that stops
+    halfway changes nothing. The folders of the runs stay."""
+    runs = {str(r[0]) for r in spark.read.parquet(f"{table_dir}/{ledger}").select(run).distinct().collect()}
+    _, before = _compacted(spark, table_dir, folder)
+    path = uuid.uuid4().hex
+    rows = merge(committed_rows(spark, table_dir, folder, schema, ledger=ledger, run=run)).drop(run)
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{table_dir}/_compacted/{folder}/{path}")
+    held = sorted(runs | before)
+    spark.createDataFrame([(folder, len(held), path, r) for r in held], COMPACTIONS_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(f"{table_dir}/_compactions")
+    return len(held)
 
 
 def without_known(lines: DataFrame, known: DataFrame) -> DataFrame:
@@ -205,8 +263,8 @@ def ingest_event_lines(landing: DataFrame, table_dir: str, run_id: str | None =
     spark = landing.sparkSession
     run_id = run_id or uuid.uuid4().hex
     lines = distinct_lines(landing, "events")
-    known = committed_rows(spark, table_dir, "runs", RUN_SCHEMA, lines.select("feed_file").distinct())
-    fresh = without_known(lines, known.where(F.col("run_id") != run_id))
+    known = committed_rows(spark, table_dir, "runs", RUN_SCHEMA, lines.select("feed_file").distinct(), but=run_id)
+    fresh = without_known(lines, known)
     path = f"{table_dir}/runs/run_id={run_id}"
     parsed = parse_event_lines(fresh).select(
         *EVENT_TABLE_COLUMNS, "arrived_at", "line", "reason",

@@ -22,7 +22,8 @@ from cohortlab.sources import landing as land
 from cohortlab.sources.svmlight import parse_svm_samples
 
 BATCH_LEDGER_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("committed_at", T.TimestampType())]
+    [T.StructField("batch_id", T.LongType()), T.StructField("feed_file", T.StringType()),
+     T.StructField("committed_at", T.TimestampType())]
 )
 
 
@@ -63,15 +64,15 @@ def _batch_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame([], BATCH_LEDGER_SCHEMA)
 
 
-def _commit_batch(spark: SparkSession, table_dir: str, batch_id: int) -> None:
-    spark.range(1).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("committed_at")
-    ).write.mode("append").parquet(f"{table_dir}/_batches")
-
-
-def _committed_batch_paths(spark: SparkSession, table_dir: str, sub: str) -> list[str]:
-    ids = sorted(r[0] for r in _batch_ledger(spark, table_dir).select("batch_id").distinct().collect())
-    return [f"{table_dir}/{sub}/batch_id={i}" for i in ids]
+def _commit_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Names the batch in the ledger once per delivered file it met, or once
+    without a file if it was empty."""
+    files = batch.select("feed_file").distinct()
+    if files.isEmpty():
+        files = batch.sparkSession.range(1).select(F.lit(None).cast("string").alias("feed_file"))
+    files.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "feed_file", F.current_timestamp().alias("committed_at")
+    ).coalesce(1).write.mode("append").parquet(f"{table_dir}/_batches")
 
 
 def _run_committed(spark: SparkSession, table_dir: str, run_id: str) -> bool:
@@ -105,16 +106,29 @@ ACTIVITY_SCHEMA = T.StructType(
 )
 
 
-def read_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals: those of all committed micro-batches, combined."""
-    schema = T.StructType([*ACTIVITY_SCHEMA, T.StructField("run_id", T.StringType())])
-    return land.committed_rows(spark, table_dir, "totals", schema).groupBy("patient_id").agg(
+#: Micro-batches after which a stream compacts what it has written.
+COMPACT_EVERY = 50
+_TOTALS_SCHEMA = T.StructType([*ACTIVITY_SCHEMA, T.StructField("run_id", T.StringType())])
+
+
+def _sum_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("patient_id").agg(
         F.sum("new_events").alias("new_events"),
         F.min("first_arrival").alias("first_arrival"),
         F.max("last_event_date").alias("last_event_date"),
     )
 
 
+def compact_activity(spark: SparkSession, table_dir: str) -> int:
+    """Combines the totals of all micro-batches so far into one row per patient."""
+    return land.compact_runs(spark, table_dir, "totals", _TOTALS_SCHEMA, ["patient_id"], _sum_totals)
+
+
+def read_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current totals: those of all committed micro-batches, combined."""
+    return _sum_totals(land.committed_rows(spark, table_dir, "totals", _TOTALS_SCHEMA))
+
+
 def patient_activity_stream(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
     """Run the running totals. Each micro-batch loads the lines not met before,
     however late, and writes the totals of these lines alone, so a batch costs
@@ -132,6 +146,8 @@ def patient_activity_stream(lines: DataFrame, table_dir: str, checkpoint: str) -
 
         if not _run_committed(batch.sparkSession, table_dir, run_id):
             land.ingest_event_lines(batch, table_dir, run_id, write_totals)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_activity(batch.sparkSession, table_dir)
 
     run_available(lines, each, checkpoint)
 
@@ -158,7 +174,7 @@ def score_samples_stream(lines: DataFrame, registry: DataFrame, weights: DataFra
         spark = batch.sparkSession
         if _batch_committed(spark, table_dir, batch_id):
             return
-        known = read_scores(spark, table_dir, but=batch_id)
+        known = read_scores(spark, table_dir, batch.select("feed_file").distinct(), but=batch_id)
         samples = land.without_known(parse_svm_samples(batch), known)
         members = registry.select("model_id").withColumn("ensemble", F.lit("scored"))
         scores = scoring.ensemble_scores(samples, ["feed_file", "line_no"], members, weights,
@@ -166,13 +182,14 @@ def score_samples_stream(lines: DataFrame, registry: DataFrame, weights: DataFra
         scores.select(*SCORE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             f"{table_dir}/scores/batch_id={batch_id}"
         )
-        _commit_batch(spark, table_dir, batch_id)
+        _commit_batch(batch, table_dir, batch_id)
 
     run_available(lines, each, checkpoint)
 
 
-def read_scores(spark: SparkSession, table_dir: str, but: int = -1) -> DataFrame:
-    """Scores of all committed micro-batches, except one that is being written."""
+def read_scores(spark: SparkSession, table_dir: str, files: DataFrame | None = None, but: int | None = None) -> DataFrame:
+    """Scores of all committed micro-batches, or only those of ``files``, except
+    of one that is being written."""
     schema = T.StructType([*SCORE_SCHEMA, T.StructField("batch_id", T.LongType())])
-    rows = land.committed_rows(spark, table_dir, "scores", schema, ledger="_batches", run="batch_id")
-    return rows.where(F.col("batch_id") != but).select(*SCORE_SCHEMA.fieldNames())
+    return land.committed_rows(spark, table_dir, "scores", schema, files, ledger="_batches", run="batch_id", but=but).select(
+        *SCORE_SCHEMA.fieldNames())

@@ -23,10 +23,11 @@ KEY = ["feed_file", "line_no"]
 SCORED_SCHEMA = "feed_file string, line_no int, label int, model_version int, probability double"
 
 
-def read_learning_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Scores of all committed micro-batches, with the version that gave them."""
+def read_learning_scores(spark: SparkSession, table_dir: str, files: DataFrame | None = None, but: int | None = None) -> DataFrame:
+    """Scores of all committed micro-batches, or only those of ``files``, with
+    the version that gave them. ``but`` leaves out a batch that is being written."""
     schema = T.StructType([*T.StructType.fromDDL(SCORED_SCHEMA), T.StructField("batch_id", T.LongType())])
-    return land.committed_rows(spark, table_dir, "scores", schema, ledger="_batches", run="batch_id")
+    return land.committed_rows(spark, table_dir, "scores", schema, files, ledger="_batches", run="batch_id", but=but)
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
@@ -46,7 +47,7 @@ def score_and_learn_stream(lines: DataFrame, start: DataFrame, table_dir: str, c
             return
         version = _batch_ledger(spark, table_dir).select("batch_id").distinct().count()
         weights = start if version == 0 else read_version(spark, table_dir, version)
-        known = read_learning_scores(spark, table_dir).where(F.col("batch_id") != batch_id)
+        known = read_learning_scores(spark, table_dir, batch.select("feed_file").distinct(), but=batch_id)
         samples = write_and_read(
             land.without_known(parse_svm_samples(batch), known), f"{table_dir}/samples/batch_id={batch_id}", "overwrite"
         )
@@ -64,6 +65,6 @@ def score_and_learn_stream(lines: DataFrame, start: DataFrame, table_dir: str, c
             weights = sgd.sharded_sgd(prepared, KEY, KEY, n_features=n_features, epochs=passes, init={(): current})
         weights.select(F.col("idx").cast("int").alias("idx"), "weight").write.mode("overwrite").parquet(
             f"{table_dir}/versions/version={version + 1}")
-        _commit_batch(spark, table_dir, batch_id)
+        _commit_batch(batch, table_dir, batch_id)
 
     run_available(lines, each, checkpoint)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from brute import pairs, parsed_lines, sigmoid
 from cohortlab.plans import landing, models
+from cohortlab.sources import landing as land
 from cohortlab.sources.landing import read_event_table
 from cohortlab.sources.tables import LANDING_SCHEMA, SVM_LINES_SCHEMA, read_table
 from cohortlab.streaming import jobs, learning
@@ -133,3 +134,40 @@ def test_patient_activity_across_batches_and_restart(spark, data_root, tmp_path)
            .groupBy("patient_id").agg(F.count("*").alias("n"), F.min("arrived_at").alias("a"),
                                       F.max("event_date").alias("d")).collect()}
     assert got == exp
+
+
+def activity(spark, folder):
+    return {r.patient_id: tuple(r)[1:] for r in jobs.read_activity(spark, folder).collect()}
+
+
+def test_compaction_stopped_halfway_loses_nothing(spark, data_root, tmp_path, monkeypatch):
+    data_dir = os.path.join(data_root, "odd")
+    source = split_source(spark, read_table(spark, data_dir, "landing_lines"), str(tmp_path / "lines"), LANDING_SCHEMA, False)
+    jobs.patient_activity_stream(source(), str(tmp_path / "plain"), str(tmp_path / "plain_checkpoint"))
+    expected = activity(spark, str(tmp_path / "plain"))
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
+    out, checkpoint, exists = str(tmp_path / "compacted"), str(tmp_path / "checkpoint"), land._exists
+    with monkeypatch.context() as broken:
+        # Fails once the first version is written, before it is named.
+        broken.setattr(land, "COMPACTIONS_SCHEMA", "no schema")
+        with pytest.raises(Exception):
+            jobs.patient_activity_stream(source(), out, checkpoint)
+    assert exists(spark, f"{out}/_compacted/totals") and not exists(spark, f"{out}/_compactions")
+    for _ in range(2):
+        jobs.patient_activity_stream(source(), out, checkpoint)
+    assert activity(spark, out) == expected
+    files = land.committed_rows(spark, out, "totals", jobs._TOTALS_SCHEMA).inputFiles()
+    assert files and all("/_compacted/totals/" in name for name in files)
+
+
+def test_batches_read_only_scores_of_their_files(spark, tmp_path):
+    for batch, name in enumerate(("a.txt", "b.txt", "b.txt")):  # made up for the test
+        rows = spark.createDataFrame([(name, batch, None, 1, 0.5)], jobs.SCORE_SCHEMA)
+        rows.write.parquet(f"{tmp_path}/scores/batch_id={batch}")
+        jobs._commit_batch(rows, str(tmp_path), batch)
+    asked = spark.createDataFrame([("b.txt",)], "feed_file string")
+    known = jobs.read_scores(spark, str(tmp_path), asked, but=2)
+    assert [r.line_no for r in known.collect()] == [1]
+    assert all("batch_id=1/" in name for name in known.inputFiles())
+    assert jobs.read_scores(spark, str(tmp_path)).count() == 3
