@@ -37,7 +37,7 @@ def distinct_codes(counts: DataFrame) -> DataFrame:
 def feature_dictionary(counts: DataFrame) -> DataFrame:
     """Dense zero-based id per code, ascending in binary string order, so
     ``DIAG10`` precedes ``DIAG9`` and upper case precedes lower case."""
-    return dense_ids(counts, "event_id", "idx")
+    return dense_ids(distinct_codes(counts), "event_id", "idx")
 
 
 def encode_features(counts: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -11,16 +11,11 @@ and every sample updates them once per pass:
   ``w[i] += eta * (y - p) * value - (mu / k) * |w[i]|`` with ``k`` the
   sample's pair count and ``w[i]`` its value just before that pair.
 
-Sequential SGD is inherently ordered. ``sequential_sgd`` keeps that exact
-recurrence while bounding every task: the ordered samples are written once,
-range-partitioned into chunks, and the chunks run one after another, each as
-one grouped task per model that starts from the weights the previous chunk
-ended with (a vector bounded by the feature count). ``sharded_sgd`` is the
-scalable variant: samples are hashed into shards derived from the row count
-(never from the cluster size), each shard runs one ordered pass in parallel,
-and the shard weights are averaged in proportion to shard row counts
-(Zinkevich et al., 2010). Repeating that from the averaged weights gives
-epochs.
+Samples are hashed into shards derived from the row count (never from the
+cluster size), each shard runs one ordered pass in parallel, and the shard
+weights are averaged in proportion to shard row counts (Zinkevich et al.,
+2010). Repeating that from the averaged weights gives epochs. A single shard is
+the plain ordered pass, which only suits small inputs.
 """
 
 from __future__ import annotations
@@ -42,8 +37,6 @@ from cohortlab.sources.workspace import run_folder, write_and_read
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_N_FEATURES = 3000
-# Rows handled by one task in a chunk of the sequential pass.
-SEQUENTIAL_CHUNK_ROWS = 500_000
 # Rows per shard in parallel training.
 SHARD_ROWS = 250_000
 
@@ -151,14 +144,6 @@ def _as_init(table, model_cols: list[str], n_features: int) -> dict:
     return out
 
 
-def _rows_seen(table, model_cols: list[str]) -> dict:
-    if table.num_rows == 0:
-        return {}
-    pdf = table.to_pandas().drop_duplicates(model_cols)
-    keys = pdf[model_cols].to_numpy().tolist()
-    return {tuple(k): int(n) for k, n in zip(keys, pdf["rows"].tolist())}
-
-
 def with_params(samples: DataFrame, eta: float, mu: float = 0.0, penalty: str = "l2") -> DataFrame:
     """Attach constant hyperparameters (grids carry their own columns)."""
     return samples.withColumn("eta", F.lit(float(eta))).withColumn("mu", F.lit(float(mu))).withColumn(
@@ -166,45 +151,6 @@ def with_params(samples: DataFrame, eta: float, mu: float = 0.0, penalty: str =
     )
 
 
-def sequential_sgd(samples: DataFrame, order_cols: list[str], model_cols: list[str] | None = None,
-                   n_features: int = DEFAULT_N_FEATURES, init: dict | None = None,
-                   chunk_rows: int = SEQUENTIAL_CHUNK_ROWS) -> tuple[dict, dict]:
-    """The exact ordered recurrence, one model per ``model_cols`` group.
-
-    ``samples`` carries ``label``, ``idxs``, ``vals`` (see ``sample_arrays``),
-    ``eta``, ``mu``, ``penalty``, the order columns and the model columns.
-    Returns ``(weights, rows)``: per model key, the final weight vector and
-    the number of rows seen. Only weight vectors reach the driver."""
-    spark = samples.sparkSession
-    model_cols = list(model_cols or [])
-    group_cols = model_cols or ["_model"]
-    weights = dict(init or {})
-    if not model_cols:
-        samples = samples.withColumn("_model", F.lit(0))
-        weights = {(0,): w for w in weights.values()}
-    rows_seen: dict = {}
-    path = run_folder(spark, "sgd_chunks")
-    staged = write_and_read(samples, f"{path}/all")
-    total = staged.count()
-    n_chunks = math.ceil(total / chunk_rows)
-    if n_chunks > 1:
-        chunked = staged.repartitionByRange(n_chunks, *order_cols).withColumn("_chunk", F.spark_partition_id())
-        chunked.write.partitionBy("_chunk").parquet(f"{path}/chunks")
-        staged = spark.read.schema(chunked.schema).parquet(f"{path}/chunks")
-    else:
-        staged = staged.withColumn("_chunk", F.lit(0))
-    for chunk in range(n_chunks):
-        part = staged.where(F.col("_chunk") == chunk)
-        result = _grouped_pass(part, group_cols, group_cols, order_cols, weights, n_features).toArrow()
-        weights.update(_as_init(result, group_cols, n_features))
-        for key, n in _rows_seen(result, group_cols).items():
-            rows_seen[key] = rows_seen.get(key, 0) + n
-    if not model_cols:
-        weights = {(): w for (_k, w) in weights.items()}
-        rows_seen = {(): n for (_k, n) in rows_seen.items()}
-    return weights, rows_seen
-
-
 def shard_count(rows: int, min_shards: int = 2, shard_rows: int = SHARD_ROWS) -> int:
     """Shards derived from the row count alone, so results do not depend on
     the cluster's size."""
@@ -272,25 +218,19 @@ def weights_frame(spark, weights: dict, model_cols: list[str], nonzero: bool = T
 
 
 def train_sgd(samples: DataFrame, key_cols: list[str], eta: float = 0.01, mu: float = 0.0, penalty: str = "l2",
-              epochs: int = 1, shards: int | None = 1, n_features: int | None = None,
+              epochs: int = 1, shards: int | None = None, n_features: int | None = None,
               order_cols: list[str] | None = None) -> DataFrame:
     """Fit one logistic regression model by SGD from zero weights and return
     its non-zero weights ``(idx, weight)``. ``samples`` holds ``key_cols``,
-    ``label`` and ``features``. ``shards=1`` runs the exact ordered pass
-    (by ``order_cols``, default the keys) ``epochs`` times; ``shards=None``
-    derives at least two shards from the row count and averages them.
+    ``label`` and ``features``. They are dealt into ``shards``, by default at
+    least two and as many as their number asks for; each trains ``epochs`` ordered
+    passes (by ``order_cols``, default the keys), averaged after each.
     ``n_features`` defaults to one more than the largest id in the data."""
     order = list(order_cols or key_cols)
     if n_features is None:
         top = samples.select(F.max(F.array_max(F.transform("features", lambda f: f["idx"])))).first()[0]
         n_features = int(top or 0) + 1
     prepared = with_params(sample_arrays(samples, n_features), eta, mu, penalty)
-    if shards == 1:
-        weights: dict = {}
-        for _ in range(epochs):
-            weights, _rows = sequential_sgd(prepared, order, n_features=n_features, init=weights)
-        w = weights.get((), np.zeros(n_features))
-        return weights_frame(samples.sparkSession, {(): w}, [])
     averaged = sharded_sgd(prepared, list(key_cols), order, n_features=n_features, epochs=epochs,
                            min_shards=2 if shards is None else shards,
                            shard_rows=SHARD_ROWS if shards is None else 1 << 62)

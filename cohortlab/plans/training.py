@@ -1,12 +1,11 @@
-"""Training jobs: sequential, penalised, sharded and multi-epoch SGD, batch
-logistic regression, a hyperparameter grid, bagged ensembles and the
-end-to-end mortality model built from the event log.
-
-The sequential, grid, ensemble, event-sample and end-to-end jobs store what
-they train as model tables (a registry row per model with its parameters and
-rows seen, and its non-zero weights) under a fresh run folder and return
-what they read back from that store; the sharded, multi-epoch and batch jobs
-return their weights directly.
+"""Training jobs: sharded and multi-epoch SGD, batch logistic regression, a
+hyperparameter grid, bagged ensembles and the end-to-end mortality model built
+from the event log.
+
+The grid, ensemble and end-to-end jobs store what they train as model tables (a
+registry row per model with its parameters and rows seen, and its non-zero
+weights) under a fresh run folder and read it back from there; the sharded,
+multi-epoch and batch jobs return their weights directly.
 """
 
 from __future__ import annotations
@@ -44,42 +43,10 @@ def registry_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, schema).withColumn("trained_at", F.current_timestamp())
 
 
-def store_single_model(spark: SparkSession, job: str, weights, rows: int, eta: float, mu: float,
-                       penalty: str, ensemble: str, n_features: int = N_FEATURES) -> DataFrame:
-    """Store one model's tables and return its non-zero weights as read back."""
-    out = run_folder(spark, job)
-    registry = registry_frame(spark, [(0, ensemble, float(eta), float(mu), penalty, n_features, int(rows))])
-    weight_rows = sgd.weights_frame(spark, {(0,): weights}, ["model_id"])
-    save_models(registry, weight_rows, out)
-    _, stored = load_models(spark, out)
-    return stored.select("idx", "weight")
-
-
 def _train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sgd.sample_arrays(training_samples(spark, data_dir), N_FEATURES)
 
 
-def _sequential(spark, data_dir, job, eta, mu, penalty, ensemble):
-    samples = sgd.with_params(_train_lines(spark, data_dir), eta, mu, penalty)
-    weights, rows = sgd.sequential_sgd(samples, KEY, n_features=N_FEATURES)
-    w = weights.get((), np.zeros(N_FEATURES))
-    return store_single_model(spark, job, w, rows.get((), 0), eta, mu, penalty, ensemble)
-
-
-def train_sgd_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ordered pass (by file, then line) over the delivered training
-    lines, eta 0.01, no penalty; stored as a model."""
-    return _sequential(spark, data_dir, "train_sgd_sequential", 0.01, 0.0, "l2", "sequential")
-
-
-def train_sgd_l2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sequential(spark, data_dir, "train_sgd_l2", 0.01, 0.001, "l2", "sequential_l2")
-
-
-def train_sgd_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sequential(spark, data_dir, "train_sgd_legacy", 0.01, 0.1, "legacy", "sequential_legacy")
-
-
 def _nonzero(df: DataFrame) -> DataFrame:
     return df.where(F.col("weight") != 0.0)
 
@@ -189,19 +156,6 @@ def _event_samples(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFr
     return run_feature_etl(events, outcomes, f"{out}/etl"), out
 
 
-def train_sgd_event_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequential SGD over the training samples built from the event log,
-    visiting patients in ascending id order; stored as a model."""
-    stored, _ = _event_samples(spark, data_dir, "train_sgd_event_samples")
-    train = sgd.sample_arrays(stored.where(F.col("split") == "train"), None)
-    samples = sgd.with_params(train, 0.01, 0.0, "l2")
-    weights, rows = sgd.sequential_sgd(samples, ["patient_id"], n_features=_dictionary_size(stored))
-    w = weights.get((), np.zeros(_dictionary_size(stored)))
-    result = store_single_model(spark, "train_sgd_event_samples", w, rows.get((), 0), 0.01, 0.0, "l2",
-                                "event_samples", n_features=len(w))
-    return result
-
-
 def _dictionary_size(samples: DataFrame) -> int:
     top = samples.select(F.max(F.aggregate("features", F.lit(-1), lambda acc, f: F.greatest(acc, f["idx"])))).first()[0]
     return int(top or 0) + 1

@@ -220,7 +220,7 @@ def test_conform_and_train_entry_point(spark):
     assert rows[1].event_date is None and rows[1].value is None
     samples = spark.createDataFrame([(1, 1, [(0, 1.0)]), (2, 0, [(0, 1.0), (1, 0.5)])],
                                     "k int, label int, features array<struct<idx:int,value:double>>")
-    w = {r.idx: r.weight for r in train_sgd(samples, ["k"], eta=0.5).collect()}
+    w = {r.idx: r.weight for r in train_sgd(samples, ["k"], eta=0.5, shards=1).collect()}
     assert round(w[0], 6) == -0.031088 and round(w[1], 6) == -0.140544
     averaged = {r.idx: r.weight for r in train_sgd(samples, ["k"], eta=0.5, shards=None).collect()}
     assert averaged == {1: pytest.approx(-0.0625)}

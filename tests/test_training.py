@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import auc, pairs, parsed_lines, sgd
+from cohortlab.operators.sgd import train_sgd
 from cohortlab.plans import training
+from cohortlab.plans.models import KEY, training_samples
 
 
 def dense(df):
@@ -21,26 +23,17 @@ def lines(data_root):
     return parsed_lines(os.path.join(data_root, "sf0.01"))
 
 
-@pytest.mark.parametrize("name,eta,mu,penalty", [
-    ("train_sgd_sequential", 0.01, 0.0, "l2"),
-    ("train_sgd_l2", 0.01, 0.001, "l2"),
-    ("train_sgd_legacy", 0.01, 0.1, "legacy"),
-])
-def test_sequential_matches_recurrence(spark, sf_dir, lines, name, eta, mu, penalty):
+@pytest.mark.parametrize("eta,mu,penalty", [(0.01, 0.0, "l2"), (0.01, 0.001, "l2"), (0.01, 0.1, "legacy")])
+def test_one_shard_matches_recurrence(spark, sf_dir, lines, eta, mu, penalty):
     train = [(r[2], r[3]) for r in lines if r[4] > 0.2]
-    got = dense(getattr(training, name)(spark, sf_dir))
+    samples = training_samples(spark, sf_dir)
+    got = dense(train_sgd(samples, KEY, eta, mu, penalty, shards=1, n_features=3000))
     assert np.max(np.abs(got - sgd(train, eta, mu, penalty))) < 1e-9
 
 
-def test_sequential_is_exact_across_chunks(spark, sf_dir, lines):
-    from cohortlab.operators import sgd as ops
-    from cohortlab.plans.models import KEY, training_samples
-
-    samples = ops.with_params(ops.sample_arrays(training_samples(spark, sf_dir)), 0.01, 0.0, "l2")
-    chunked, rows = ops.sequential_sgd(samples, KEY, chunk_rows=200)
-    train = [(r[2], r[3]) for r in lines if r[4] > 0.2]
-    assert rows[()] == len(train)
-    assert np.max(np.abs(chunked[()] - sgd(train, 0.01, 0.0, "l2"))) < 1e-9
+def test_samples_are_dealt_into_shards_unless_told_otherwise(spark, sf_dir):
+    samples = training_samples(spark, sf_dir)
+    assert np.array_equal(dense(train_sgd(samples, KEY, n_features=3000)), dense(training.train_sgd_sharded(spark, sf_dir)))
 
 
 def test_sharded_does_not_depend_on_partitioning(spark, sf_dir):
@@ -88,7 +81,7 @@ def test_quality_at_five_thousand_samples(spark, data_root):
         return auc([(y, np.mean([1 / (1 + math.exp(-sum(w[i] * v for i, v in pairs(f)))) for w in weights])) for y, f in test])
 
     plain = test_auc(sgd(train, 0.01, 0.0, "l2"))
-    assert test_auc(dense(training.train_sgd_sharded(spark, data_dir))) >= plain - 0.03
+    assert test_auc(dense(training.train_sgd_sharded(spark, data_dir))) >= plain - 0.02
     stored = training.train_ensemble_job(spark, data_dir)
     assert test_auc(*(dense(stored.where(F.col("model_id") == m)) for m in range(5))) >= plain - 0.03
     report = {(r.eta, r.mu, r.members): r for r in training.model_selection_report(spark, data_dir).collect()}
