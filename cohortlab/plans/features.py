@@ -7,6 +7,7 @@ jobs that need several of them checkpoint the counts once and reuse them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts, features
 from cohortlab.plans.statistics import _ALIGNED_CTE
+from cohortlab.sources import landing as land
 from cohortlab.sources.svmlight import write_svmlight
 from cohortlab.sources.tables import read_table, write_stage
 from cohortlab.sources.workspace import checkpoint_root, run_folder, write_and_read
@@ -36,11 +38,12 @@ class FeatureStages:
 
 
 def build_feature_stages(events: DataFrame, outcomes: DataFrame, days: int = 2000,
-                         include_future: bool = False, reuse_counts: bool = True) -> FeatureStages:
-    """Index dates from all events, then window, null filter, counts (kept
+                         include_future: bool = False, reuse_counts: bool = True,
+                         prediction_days: int = 30) -> FeatureStages:
+    """Index dates from all events, ``prediction_days`` before a death, then window, null filter, counts (kept
     once when ``reuse_counts``), dictionary, encoding, max scaling, vectors
     and labelled samples."""
-    index = cohorts.index_dates(events, outcomes)
+    index = cohorts.index_dates(events, outcomes, prediction_days)
     aligned = cohorts.align_events(events.select("patient_id", "event_id", "event_date", "value"), index)
     windowed = cohorts.drop_missing_values(cohorts.observation_window(aligned, days, include_future))
     counts = features.count_features(windowed)
@@ -270,6 +273,40 @@ def mortality_feature_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_etl(events, outcomes, out).select("patient_id", "label", "line", "split")
 
 
+def refresh_training_set(events: DataFrame, outcomes: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """Loads delivered lines into the event log and the outcomes under ``out``,
+    builds all samples anew under ``out/etl`` and says what became of each
+    patient's sample. Safe to repeat for the event log and the outcomes: lines
+    loaded before are skipped. The samples go to a fresh folder each time."""
+    spark = events.sparkSession
+    land.extend_event_log(events, lines, f"{out}/event_log")
+    land.upsert_outcome_lines(lines, f"{out}/outcomes", outcomes)
+    etl = f"{out}/etl/{uuid.uuid4().hex}"
+    samples = run_feature_etl(land.read_event_log(spark, f"{out}/event_log"),
+                              land.read_outcome_table(spark, f"{out}/outcomes", outcomes), etl)
+
+    def content(counts: DataFrame, name: str) -> DataFrame:
+        rows = F.sort_array(F.collect_list(F.struct("event_id", "feature_value")))  # one per code at most
+        return counts.groupBy("patient_id").agg(rows.alias(name))
+
+    old = cohorts.with_label(content(features.count_features(cohorts.windowed_events(events, outcomes)), "old"), outcomes)
+    new = content(spark.read.parquet(f"{etl}/features_aggregate"), "new")
+    both = old.withColumnRenamed("label", "old_label").join(new, "patient_id", "full").join(
+        samples.select("patient_id", "label", "features", "split"), "patient_id", "left")
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(F.col("old_label") != F.col("label"), "relabelled").when(F.col("old") != F.col("new"), "changed").otherwise("same")
+    )
+    return both.select("patient_id", change.alias("change"), "label", "features", "split")
+
+
+def training_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the training set up to date with the delivered events and deaths,
+    and shows whose samples appeared, changed or vanished."""
+    return refresh_training_set(*_inputs(spark, data_dir), read_table(spark, data_dir, "landing_lines"),
+                                run_folder(spark, "training_set_refresh"))
+
+
 WINDOWED_LAB_SUMMARY_SQL = f"""
 WITH {_COUNTS_CTE}
 SELECT patient_id, event_id, count(*) AS n, avg(value) AS mean, min(value) AS min, max(value) AS max

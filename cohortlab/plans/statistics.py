@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.operators import audits, cohorts, stats
+from cohortlab.operators import audits, cohorts, stats, survival
 from cohortlab.sources.tables import read_events, read_outcomes, read_table, register_views
 from cohortlab.sources.workspace import run_folder, write_and_read
 
@@ -444,3 +444,33 @@ def code_mortality_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes ranked by how much more often their carriers die than patients
     overall, over the full record."""
     return stats.code_mortality_lift(_events(spark, data_dir), _outcomes(spark, data_dir))
+
+
+def survival_after_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curve after the first event of each diagnosis; patients still
+    alive count only for as long as they were observed."""
+    return survival.kaplan_meier(survival.follow_up(_events(spark, data_dir), _outcomes(spark, data_dir)))
+
+
+SURVIVAL_AFTER_DIAGNOSIS_SQL = """
+WITH f AS (
+  SELECT patient_id, event_id, min(event_date) AS first_date FROM patient_events
+  WHERE starts_with(event_id, 'DIAG') AND event_date IS NOT NULL GROUP BY patient_id, event_id
+),
+l AS (SELECT patient_id, max(event_date) AS last_date FROM patient_events GROUP BY patient_id),
+d AS (SELECT patient_id, min(outcome_date) AS death FROM mortality WHERE patient_id IS NOT NULL GROUP BY patient_id),
+x AS (
+  SELECT f.event_id, date_diff('day', f.first_date, coalesce(d.death, l.last_date)) AS days, d.death IS NOT NULL AS died
+  FROM f JOIN l ON l.patient_id = f.patient_id LEFT JOIN d ON d.patient_id = f.patient_id
+),
+t AS (SELECT event_id, days, count(*) AS deaths FROM x WHERE died AND days >= 0 GROUP BY event_id, days),
+r AS (
+  SELECT t.event_id, t.days, t.deaths, count(*) AS at_risk
+  FROM t JOIN x ON x.event_id = t.event_id AND x.days >= t.days GROUP BY t.event_id, t.days, t.deaths
+)
+SELECT a.event_id, CAST(a.days AS INTEGER) AS days, a.at_risk, a.deaths,
+       CASE WHEN min(b.at_risk - b.deaths) = 0 THEN 0.0
+            ELSE exp(sum(ln(CASE WHEN b.at_risk = b.deaths THEN 1.0 ELSE 1.0 - b.deaths / b.at_risk END))) END AS survival
+FROM r a JOIN r b ON b.event_id = a.event_id AND b.days <= a.days
+GROUP BY a.event_id, a.days, a.at_risk, a.deaths
+"""

@@ -10,6 +10,8 @@ multi-epoch and batch jobs return their weights directly.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import DEFAULT_SEED, hash_uniform
 from cohortlab.operators import batch, evaluation, sampling, scoring, sgd
-from cohortlab.plans.features import run_feature_etl
+from cohortlab.operators.features import train_test_split
+from cohortlab.plans.features import build_feature_stages, run_feature_etl
 from cohortlab.plans.models import KEY, test_samples, training_samples
 from cohortlab.sources.model_store import load_models, save_models
 from cohortlab.sources.tables import read_table
@@ -205,3 +208,36 @@ def end_to_end_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     roc.write.mode("overwrite").parquet(f"{out}/roc")
     auc.write.mode("overwrite").parquet(f"{out}/auc")
     return scores.select("patient_id", F.col("label").cast("int"), "probability")
+
+
+STUDY_OBSERVATION_DAYS = (365, 2000)
+STUDY_PREDICTION_DAYS = (30, 90, 180)
+
+
+def prediction_window_study(spark: SparkSession, data_dir: str, mu: float = 10.0) -> DataFrame:
+    """How far ahead death can be predicted, and how much history that takes:
+    held-out AUC of one model per observation and prediction window. Each gets
+    its own samples, and penalised logistic regression (L-BFGS) on the training
+    patients. Models, scores and ROC points are stored in the run's folder."""
+    events, outcomes = read_table(spark, data_dir, "patient_events"), read_table(spark, data_dir, "mortality")
+    out = run_folder(spark, "prediction_window_study")
+    settings = []
+    for model, (history, ahead) in enumerate(itertools.product(STUDY_OBSERVATION_DAYS, STUDY_PREDICTION_DAYS)):
+        stages = build_feature_stages(events, outcomes, days=history, prediction_days=ahead)
+        samples = write_and_read(train_test_split(stages.samples), f"{out}/samples/model_id={model}")
+        patients, deaths = samples.agg(F.count(F.lit(1)), F.count(F.when(F.col("label") == 1, 1))).first()
+        n_features = stages.dictionary.count()
+        train = batch.prepare_vectors(samples.where("split = 'train'"), ["patient_id"], max(n_features, 1))
+        weights = sgd.weights_frame(
+            spark, {(model,): np.asarray(batch.fit_vectors(train, mu, max_iter=200, tol=1e-8, n_features=max(n_features, 1)))}, ["model_id"])
+        registry = registry_frame(spark, [(model, f"{history}:{ahead}", 0.0, mu, "l2", n_features, train.count())])
+        train.unpersist()
+        save_models(registry, weights, f"{out}/models/{model}")
+        scoring.predict_proba(samples.where("split = 'test'"), registry, weights, ["patient_id"], ["label"]).write.mode(
+            "append").parquet(f"{out}/scores")
+        settings.append((model, history, ahead, patients, deaths, n_features))
+    points, areas = evaluation.roc_and_auc(spark.read.parquet(f"{out}/scores"), by=["model_id"])
+    known = spark.createDataFrame(
+        settings, "model_id int, observation_days int, prediction_days int, patients long, deaths long, features long")
+    points.join(known, "model_id").write.parquet(f"{out}/roc")
+    return known.join(areas.select("model_id", "auc"), "model_id", "left").drop("model_id")

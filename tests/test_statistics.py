@@ -23,6 +23,7 @@ CASES = [
     ("cohort_statistics_report", plans.COHORT_STATISTICS_REPORT_SQL),
     ("notebook_cohort_metrics", plans.NOTEBOOK_COHORT_METRICS_SQL),
     ("top_codes", plans.TOP_CODES_SQL),
+    ("survival_after_diagnosis", plans.SURVIVAL_AFTER_DIAGNOSIS_SQL),
     ("code_patient_counts", plans.CODE_PATIENT_COUNTS_SQL),
     ("approx_top_codes", plans.APPROX_TOP_CODES_SQL),
     ("sampled_cohort_statistics", plans.SAMPLED_COHORT_STATISTICS_SQL),
