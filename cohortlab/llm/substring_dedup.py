@@ -266,12 +266,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A byte goes if a string of ``PASSAGE`` bytes that covers it also starts
     earlier: in a document with a smaller identifier, or earlier in the same
     one. Strings are judged on the given texts. Null texts are empty; texts
-    shorter than a passage and rows without an identifier stay whole. Rows that
-    repeat an identifier are not told apart and should be removed before. An
-    empty table gives an empty result; other columns are ignored.
+    shorter than a passage and rows without an identifier stay whole. So do rows
+    that share an identifier, as they cannot be told apart, and nothing goes on
+    their account. An empty table gives an empty result; other columns are ignored.
     """
-    spans = write_and_read(repeated_spans(docs, id_col, text_col), run_folder(docs.sparkSession, "repeated_spans"))
+    folder = run_folder(docs.sparkSession, "repeated_passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    shared = write_and_read(
+        texts.filter("id IS NOT NULL").groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("id"), f"{folder}/shared")
+    alone = texts if shared.isEmpty() else join_narrow(texts, shared, "id", "left_anti")
+    spans = write_and_read(repeated_spans(alone, "id", "text"), f"{folder}/spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
