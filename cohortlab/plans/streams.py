@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.plans.models import ensemble_members, stored_models
 from cohortlab.sources.landing import read_event_table
 from cohortlab.sources.tables import LANDING_SCHEMA, SVM_LINES_SCHEMA, read_table, table_path
 from cohortlab.sources.workspace import run_folder
-from cohortlab.streaming import jobs, learning
+from cohortlab.streaming import alerts, jobs, learning
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,15 @@ def stream_score_and_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     start = read_table(spark, data_dir, "model_weights").join(baseline, "model_id", "left_semi").select("idx", "weight")
     learning.score_and_learn_stream(_lines(spark, data_dir, "svm_samples"), start, f"{out}/model", f"{out}/checkpoint")
     return learning.read_learning_scores(spark, f"{out}/model").drop("batch_id")
+
+
+def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients whose risk under the stored ensemble becomes severe with a
+    delivered file, each with the risk before and after it."""
+    out = run_folder(spark, "stream_risk_alerts")
+    registry, weights = stored_models(spark, data_dir)
+    gains = alerts.event_gains(read_table(spark, data_dir, "feature_dictionary"), ensemble_members(registry, "bag5"), weights)
+    alerts.risk_alerts_stream(
+        _lines(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "patient_events"),
+        read_table(spark, data_dir, "mortality"), gains, f"{out}/records", f"{out}/checkpoint")
+    return alerts.read_alerts(spark, f"{out}/records")

@@ -169,7 +169,7 @@ def _only_files(files: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.where(F.col("feed_file").isin(names))
 
 
-def committed_rows(spark: SparkSession, table_dir: str, folder: str, schema: T.StructType,
+def committed_rows(spark: SparkSession, table_dir: str, folder: str, schema: T.StructType | str,
                    files: DataFrame | None = None, ledger: str = "_ledger", run: str = "run_id",
                    but: str | int | None = None) -> DataFrame:
     """Rows under ``folder`` of the runs that the ledger names: the latest
