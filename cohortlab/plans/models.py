@@ -405,7 +405,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_patients = events.agg(F.count_distinct("patient_id")).scalar()
     e = (
-        _stored_space_values(events, last_event_dates(events), dictionary)
+        stored_space_values(events, last_event_dates(events), dictionary)
         .groupBy("idx")
         .agg(F.count(F.lit(1)).alias("e_carriers"), F.avg("value").alias("event_mean"))
     )
