@@ -109,12 +109,15 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 def _kept_postings(sets: DataFrame) -> DataFrame:
     """``(posting, n, id, mask, signature)``: the rarest shared postings of each
-    set that could have a partner; ``mask`` marks their coordinates."""
+    set that could have a partner; ``mask`` marks their coordinates.
+
+    The joins are by sorting: Spark takes arrays for far smaller than they are
+    and would send all signatures through its driver."""
     postings = sets.select("id", F.posexplode("signature").alias("at", "value")).select(
         "id", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value").cast("long") + (1 << 31)).alias("posting")
     )
     shared = postings.groupBy("posting").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    by_set = postings.join(shared, "posting").groupBy("id").agg(
+    by_set = postings.join(shared.hint("merge"), "posting").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("p")  # one per coordinate at most
     ).filter(F.size("p") >= MATCHES)
     kept = by_set.select("id", F.slice("p", F.lit(1), F.size("p") - MATCHES + 1).alias("p"))
@@ -122,7 +125,7 @@ def _kept_postings(sets: DataFrame) -> DataFrame:
     mask = F.aggregate("p", F.lit(0).cast("long"), lambda total, x: total + bit(x["posting"]))
     return (
         kept.withColumn("mask", mask)
-        .join(sets.select("id", "signature"), "id")
+        .join(sets.select("id", "signature").hint("merge"), "id")
         .select("id", "mask", "signature", F.explode("p").alias("p"))
         .select("p.posting", "p.n", "id", "mask", "signature")
     )
@@ -239,7 +242,7 @@ def near_duplicates(
     sets = write_and_read(
         map_texts(join_narrow(texts, wanted, "id").select("id", "text"), make, "id long, shingles binary"), f"{folder}/sets"
     )
-    met = matched.join(sets, "id").select(*keys, "id", "shingles").repartition(*keys).sortWithinPartitions(*keys)
+    met = matched.join(sets.hint("merge"), "id").select(*keys, "id", "shingles").repartition(*keys).sortWithinPartitions(*keys)
     found = components(met.mapInArrow(_links(percent), "a long, b long"))
     named = classes.select("digest", F.col("id").alias("node")).join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")

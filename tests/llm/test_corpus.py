@@ -171,6 +171,15 @@ def test_near_duplicates(spark, texts, block_sets):
         assert (found[i]["n_shingles"], found[i]["component_id"], found[i]["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_signatures_are_joined_by_sorting(spark):
+    """However small Spark takes them for, they never pass through its driver."""
+    sets = spark.range(50).select("id", F.array_repeat(F.lit(1), near_dedup.COORDINATES).alias("signature"))
+    postings = near_dedup._kept_postings(sets)
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert postings.select("id").distinct().count() == 50
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     assert {r["component"] for r in components(links).collect()} == {0}
