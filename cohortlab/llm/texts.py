@@ -71,7 +71,7 @@ def join_narrow(docs: DataFrame, narrow: DataFrame, on: str, how: str = "inner")
     table is small the texts stay where they are; beyond, both sides are
     shuffled."""
     small = narrow.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(narrow) if small else narrow, on, how)
+    return docs.join(F.broadcast(narrow) if small else narrow.hint("merge"), on, how)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
