@@ -75,19 +75,15 @@ def svm_line_defects(lines: DataFrame, n_features: int = 3000) -> DataFrame:
     """Per distinct line, flags for malformed or irregular text; only lines
     with a raised flag are returned."""
     deduped = lines.dropDuplicates(["feed_file", "line_no"]).select("feed_file", "line_no", "line")
-    flagged = with_parsed(deduped)
-    ok = F.col("p.ok")
-    ids = F.transform(F.col("p.features"), lambda f: f["idx"])
-    unsorted = F.exists(
-        F.sequence(F.lit(2), F.greatest(F.size(ids), F.lit(2))),
-        lambda i: (i <= F.size(ids)) & (F.element_at(ids, i) < F.element_at(ids, i - 1)),
-    )
+    # A column of its own, so that the ids are taken from a line once and not for each flag or pair.
+    flagged = with_parsed(deduped).withColumn("_ids", F.transform("p.features", lambda f: f["idx"]))
+    ok, ids = F.col("p.ok"), F.col("_ids")
     out = flagged.select(
         "feed_file",
         "line_no",
         (~ok).alias("unparseable"),
         (ok & (F.size(F.col("p.features")) == 0)).alias("label_only"),
-        (ok & unsorted).alias("unsorted"),
+        (ok & (ids != F.sort_array(ids))).alias("unsorted"),
         (ok & (F.size(F.array_distinct(ids)) < F.size(ids))).alias("repeated_idx"),
         (ok & F.exists(ids, lambda i: i >= n_features)).alias("out_of_range"),
         (F.col("line") != F.array_join(F.filter(F.col("p.tokens"), lambda t: t != ""), " ")).alias(

@@ -1,8 +1,10 @@
 import os
+import time
 
 import pytest
 
 from cohortlab.plans import models as plans
+from cohortlab.sources import svmlight
 from oracle import assert_same
 
 CASES = [
@@ -68,3 +70,14 @@ def test_line_defects_match_python(spark, data_root, folder):
                                       r.irregular_space)
            for r in plans.svm_line_defects(spark, data_dir).collect()}
     assert got == python_defects(data_dir)
+
+
+def test_defects_of_a_very_long_line(spark):
+    """The time for a line grows with its length, not with the square of it."""
+    pairs = [f"{i}:1" for i in range(60_000)]
+    lines = [("f", 1, "1 " + " ".join(pairs)), ("f", 2, "1 " + " ".join([*pairs[:-2], pairs[-1], pairs[-2]]))]
+    began = time.monotonic()
+    found = svmlight.svm_line_defects(spark.createDataFrame(lines, "feed_file string, line_no int, line string"))
+    got = {r.line_no: (r.unparseable, r.unsorted, r.repeated_idx, r.out_of_range) for r in found.collect()}
+    assert got == {1: (False, False, False, True), 2: (False, True, False, True)}
+    assert time.monotonic() - began < 60
