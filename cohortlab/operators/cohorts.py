@@ -16,6 +16,8 @@ sizes and splits skewed patients.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ from cohortlab.functions.columns import days_between
 EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value"]
 
 
+# Events that one task joins and counts, about; more take more tasks, not more memory.
+TASK_EVENTS = 1_000_000
+
+
+def deal_by_patient(events: DataFrame, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables dealt by ``patient_id`` into as many parts as the number of
+    events asks for. Few events stay as they are: Spark shares them out evenly."""
+    parts = math.ceil(events.count() / TASK_EVENTS)
+    if parts <= events.sparkSession.sparkContext.defaultParallelism:
+        return events, patients
+    return events.repartition(parts, "patient_id"), patients.repartition(parts, "patient_id")
+
+
 def outcome_ids(outcomes: DataFrame) -> DataFrame:
     """Distinct non-null patient ids with an outcome row."""
     return outcomes.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
@@ -155,7 +170,7 @@ def windowed_events(events: DataFrame, outcomes: DataFrame, days: int = 2000, in
     """Index dates from all events, then alignment, the observation window and
     the null-value filter, in that order."""
     index = index_dates(events, outcomes)
-    aligned = align_events(events.select("patient_id", "event_id", "event_date", "value"), index)
+    aligned = align_events(*deal_by_patient(events.select("patient_id", "event_id", "event_date", "value"), index))
     return drop_missing_values(observation_window(aligned, days, include_future))
 
 

@@ -44,7 +44,8 @@ def build_feature_stages(events: DataFrame, outcomes: DataFrame, days: int = 200
     once when ``reuse_counts``), dictionary, encoding, max scaling, vectors
     and labelled samples."""
     index = cohorts.index_dates(events, outcomes, prediction_days)
-    aligned = cohorts.align_events(events.select("patient_id", "event_id", "event_date", "value"), index)
+    aligned = cohorts.align_events(
+        *cohorts.deal_by_patient(events.select("patient_id", "event_id", "event_date", "value"), index))
     windowed = cohorts.drop_missing_values(cohorts.observation_window(aligned, days, include_future))
     counts = features.count_features(windowed)
     if reuse_counts:

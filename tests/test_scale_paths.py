@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from cohortlab.operators import evaluation, features, ordering, scoring
+from cohortlab.operators import cohorts, evaluation, features, ordering, scoring
 from cohortlab.plans import models as model_plans
 from cohortlab.plans.features import build_feature_stages
 from cohortlab.sources.tables import read_table
@@ -61,3 +61,16 @@ def test_join_scoring_matches_dense(spark, data_root):
                 for r in scoring.ensemble_scores(samples, key, registry, weights, method="join").collect()}
     assert ens_dense.keys() == ens_join.keys()
     assert all(abs(ens_dense[k] - ens_join[k]) < 1e-12 for k in ens_dense)
+
+
+def test_counts_of_many_events_take_more_tasks(spark, small_dir, monkeypatch):
+    events, outcomes = read_table(spark, small_dir, "patient_events"), read_table(spark, small_dir, "mortality")
+
+    def counts():
+        return features.count_features(cohorts.windowed_events(events, outcomes))
+
+    few = sorted(map(tuple, counts().collect()))
+    monkeypatch.setattr(cohorts, "TASK_EVENTS", events.count() // 20)
+    many = counts()
+    assert many.rdd.getNumPartitions() >= 20
+    assert sorted(map(tuple, many.collect())) == few
