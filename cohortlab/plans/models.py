@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation, sampling, scoring
+from cohortlab.operators.cohorts import deal_by_patient
 from cohortlab.sources import svmlight
 from cohortlab.sources.model_store import load_models, save_models
 from cohortlab.sources.tables import read_table
@@ -343,6 +344,7 @@ def stored_space_values(events: DataFrame, last: DataFrame, dictionary: DataFram
     scaled by the stored maximum (which may give values above 1)."""
     book = scoring.bounded_broadcast(dictionary.select("event_id", "idx", "max_value"), 1_000_000)
     coded = events.where(F.col("value").isNotNull()).join(book, "event_id")
+    coded, last = deal_by_patient(coded.select("patient_id", "event_date", "idx", "max_value"), last)
     kept = coded.join(last, "patient_id").where(F.datediff("index_date", "event_date").between(0, days))
     return kept.groupBy("patient_id", "idx", "max_value").agg(F.count(F.lit(1)).alias("n")).select(
         "patient_id", F.col("idx").cast("int").alias("idx"),
@@ -397,11 +399,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     n_stored = dictionary.agg(F.max("idx") + 1).scalar()
     delivered = delivered_samples(spark, data_dir)
     n_delivered = delivered.agg(F.count(F.lit(1))).scalar()
+    # Each id of a sample once more, without a value: carriers are counted without comparing keys.
+    value = lambda f: F.struct(f["idx"].alias("idx"), f["value"].alias("value"), F.lit(0).alias("carrier"))
+    once = lambda i: F.struct(i.alias("idx"), F.lit(None).cast("double").alias("value"), F.lit(1).alias("carrier"))
+    ids = F.array_distinct(F.transform("features", lambda f: f["idx"]))
     d = (
-        delivered.select(*KEY, F.explode("features").alias("f"))
+        delivered.select(F.explode(F.concat(F.transform("features", value), F.transform(ids, once))).alias("f"))
         .where(F.col("f.idx") < n_stored)
         .groupBy(F.col("f.idx").alias("idx"))
-        .agg(F.count_distinct(*[F.col(k) for k in KEY]).alias("d_carriers"), F.avg("f.value").alias("delivered_mean"))
+        .agg(F.sum("f.carrier").alias("d_carriers"), F.avg("f.value").alias("delivered_mean"))
     )
     n_patients = events.agg(F.count_distinct("patient_id")).scalar()
     e = (

@@ -74,3 +74,16 @@ def test_counts_of_many_events_take_more_tasks(spark, small_dir, monkeypatch):
     many = counts()
     assert many.rdd.getNumPartitions() >= 20
     assert sorted(map(tuple, many.collect())) == few
+
+
+def test_scaled_values_of_many_events_take_more_tasks(spark, small_dir, monkeypatch):
+    events, dictionary = (read_table(spark, small_dir, name) for name in ("patient_events", "feature_dictionary"))
+
+    def values():
+        return model_plans.stored_space_values(events, model_plans.last_event_dates(events), dictionary)
+
+    few = sorted(map(tuple, values().collect()))
+    monkeypatch.setattr(cohorts, "TASK_EVENTS", events.count() // 100)
+    many = values()
+    assert many.rdd.getNumPartitions() > 8
+    assert sorted(map(tuple, many.collect())) == few
