@@ -20,8 +20,10 @@ the plain ordered pass, which only suits small inputs.
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,9 +65,14 @@ def _stable_sigmoid(m: float) -> float:
 
 def sgd_pass(labels, idx_lists, val_lists, w: np.ndarray, eta: float, mu: float, penalty: str) -> np.ndarray:
     """One ordered pass over samples, updating a copy of ``w``."""
+    return _pass(zip(labels, idx_lists, val_lists), w, eta, mu, penalty)
+
+
+def _pass(samples: Iterable[tuple], w: np.ndarray, eta: float, mu: float, penalty: str) -> np.ndarray:
+    """``sgd_pass`` over ``(label, idxs, vals)``, taken one by one."""
     w = np.array(w, dtype=np.float64, copy=True)
     if penalty == "legacy":
-        for y, idx, val in zip(labels, idx_lists, val_lists):
+        for y, idx, val in samples:
             idx = np.asarray(idx, dtype=np.int64)
             val = np.asarray(val, dtype=np.float64)
             p = _stable_sigmoid(float(np.dot(w[idx], val)))
@@ -81,7 +88,7 @@ def sgd_pass(labels, idx_lists, val_lists, w: np.ndarray, eta: float, mu: float,
         raise ValueError(f"unknown penalty {penalty!r}")
     decay = 1.0 - 2.0 * eta * mu
     scale = 1.0
-    for y, idx, val in zip(labels, idx_lists, val_lists):
+    for y, idx, val in samples:
         idx = np.asarray(idx, dtype=np.int64)
         val = np.asarray(val, dtype=np.float64)
         p = _stable_sigmoid(scale * float(np.dot(w[idx], val)))
@@ -108,27 +115,40 @@ def _weights_schema(group_cols: list[T.StructField]) -> T.StructType:
     )
 
 
+def train_groups(batches: Iterable[pd.DataFrame], group_cols: list[str], init_cols: list[str], init: dict,
+                 n_features: int) -> Iterator[pd.DataFrame]:
+    """The weights of every group after one pass, from batches of rows that
+    come group by group and in order. Only one batch is held at a time, so a
+    group may have any number of samples."""
+    columns = [*group_cols, "eta", "mu", "penalty", "label", "idxs", "vals"]
+    n_keys = len(group_cols)
+    rows = itertools.chain.from_iterable(zip(*[pdf[c] for c in columns]) for pdf in batches)
+    for key, group in itertools.groupby(rows, key=lambda row: row[:n_keys]):
+        first = next(group)
+        eta, mu, penalty = first[n_keys:n_keys + 3]
+        count = itertools.count(1)
+        samples = (row[-3:] for row, _ in zip(itertools.chain([first], group), count))
+        names = dict(zip(group_cols, key))
+        start = init.get(tuple(names[c] for c in init_cols))
+        w = _pass(samples, np.zeros(n_features) if start is None else start, float(eta), float(mu), str(penalty))
+        out = pd.DataFrame({"idx": np.arange(n_features, dtype=np.int32), "weight": w})
+        yield out.assign(**names, rows=np.int64(next(count) - 1))
+
+
 def _grouped_pass(staged: DataFrame, group_cols: list[str], init_cols: list[str], order_cols: list[str],
                   init: dict, n_features: int) -> DataFrame:
     """One ordered pass per group; each group starts from ``init[key]``
     (keyed by the ``init_cols`` values) or from zeros."""
-    fields = [staged.schema[c] for c in group_cols]
-    schema = _weights_schema(fields)
-    zeros = np.zeros(n_features)
-
-    def run(key, pdf):
-        pdf = pdf.sort_values(order_cols, kind="mergesort")
-        row = pdf.iloc[0]
-        start = init.get(tuple(row[c] for c in init_cols), zeros)
-        w = sgd_pass(pdf["label"].to_numpy(), pdf["idxs"], pdf["vals"], start,
-                     float(row["eta"]), float(row["mu"]), str(row["penalty"]))
-        out = pd.DataFrame({"idx": np.arange(n_features, dtype=np.int32), "weight": w})
-        for c in group_cols:
-            out[c] = row[c]
-        out["rows"] = np.int64(len(pdf))
-        return out[[f.name for f in schema.fields]]
+    schema = _weights_schema([staged.schema[c] for c in group_cols])
+    names = schema.fieldNames()
+
+    def run(batches):
+        for weights in train_groups(batches, group_cols, init_cols, init, n_features):
+            yield weights[names]
 
-    return staged.groupBy(*group_cols).applyInPandas(run, schema)
+    # Spark sorts each group, on disk if need be, and hands it over in batches.
+    ordered = staged.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
+    return ordered.mapInPandas(run, schema)
 
 
 def _as_init(table, model_cols: list[str], n_features: int) -> dict:

@@ -2,10 +2,13 @@
 ones, checked by forcing them on small tables."""
 
 import os
+import weakref
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from cohortlab.operators import cohorts, evaluation, features, ordering, scoring
+from cohortlab.operators import cohorts, evaluation, features, ordering, scoring, sgd
 from cohortlab.plans import models as model_plans
 from cohortlab.plans.features import build_feature_stages
 from cohortlab.sources.tables import read_table
@@ -87,3 +90,32 @@ def test_scaled_values_of_many_events_take_more_tasks(spark, small_dir, monkeypa
     many = values()
     assert many.rdd.getNumPartitions() > 8
     assert sorted(map(tuple, many.collect())) == few
+
+
+def test_training_holds_one_batch_of_a_shard():
+    alive = weakref.WeakSet()
+
+    def batches():
+        for at in range(0, 60, 10):
+            assert len(alive) <= 1
+            batch = pd.DataFrame({"shard": [i // 35 for i in range(at, at + 10)], "eta": 0.1, "mu": 0.01, "penalty": "l2",
+                                  "label": [i % 2 for i in range(at, at + 10)], "idxs": [np.array([i % 3]) for i in range(at, at + 10)],
+                                  "vals": [np.array([1.0 + i]) for i in range(at, at + 10)]})
+            alive.add(Held(batch))
+            yield batch
+
+    class Held:
+        """Lives as long as the batch it belongs to."""
+
+        def __init__(self, batch):
+            batch.attrs["held"] = self
+
+        def __deepcopy__(self, memo):
+            return None
+
+    out = list(sgd.train_groups(batches(), ["shard"], ["shard"], {}, 3))
+    assert [(o["shard"][0], o["rows"][0]) for o in out] == [(0, 35), (1, 25)]
+    for o, rows in zip(out, (range(35), range(35, 60))):
+        whole = sgd.sgd_pass([i % 2 for i in rows], [np.array([i % 3]) for i in rows], [np.array([1.0 + i]) for i in rows],
+                             np.zeros(3), 0.1, 0.01, "l2")
+        assert o["weight"].tolist() == whole.tolist()
