@@ -147,6 +147,12 @@ def observation_window(aligned: DataFrame, days: int = 2000, include_future: boo
     return aligned.where(cond)
 
 
+def inside_earlier_window(days: int, earlier: int) -> F.Column:
+    """Whether an aligned event lies in the observation window of ``days`` if
+    the dead had their index date ``earlier`` days before the one aligned to."""
+    return (F.col("time_difference") - F.col("label") * earlier).between(0, days)
+
+
 def drop_missing_values(df: DataFrame) -> DataFrame:
     """Drop events with a null value. Apply only after index dates are fixed,
     or alive patients' index dates would move."""

@@ -29,6 +29,17 @@ def count_features(windowed: DataFrame) -> DataFrame:
     )
 
 
+def count_in_windows(events: DataFrame, windows: dict[str, F.Column]) -> DataFrame:
+    """``count_features`` for several windows in one pass over the events: a
+    column per window, named by its key, with the occurrences for which its
+    condition holds (0 if none)."""
+    return (
+        events.where(F.col("event_id").isNotNull())
+        .groupBy("patient_id", "event_id")
+        .agg(*[F.count(F.when(inside, 1)).alias(name) for name, inside in windows.items()])
+    )
+
+
 def distinct_codes(counts: DataFrame) -> DataFrame:
     """The set of codes in use."""
     return counts.select("event_id").where(F.col("event_id").isNotNull()).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts, features
+from cohortlab.operators.scoring import bounded_broadcast
 from cohortlab.plans.statistics import _ALIGNED_CTE
 from cohortlab.sources import landing as land
 from cohortlab.sources.svmlight import write_svmlight
@@ -21,6 +22,10 @@ from cohortlab.sources.tables import read_table, write_stage
 from cohortlab.sources.workspace import checkpoint_root, run_folder, write_and_read
 
 
+# Most codes whose ids and maxima are sent to every task.
+MAX_BROADCAST_CODES = 1_000_000
+
+
 @dataclass
 class FeatureStages:
     """The lazily built stages of the feature pipeline."""
@@ -51,15 +56,29 @@ def build_feature_stages(events: DataFrame, outcomes: DataFrame, days: int = 200
     if reuse_counts:
         checkpoint_root(events.sparkSession)
         counts = counts.checkpoint(eager=True)
-    dictionary = features.feature_dictionary(counts)
-    encoded = features.encode_features(counts, dictionary)
-    maxima = features.feature_maxima(encoded)
-    normalized = features.normalize_features(encoded, maxima)
-    vectors = features.assemble_vectors(normalized)
     labels = cohorts.patient_labels(events, outcomes)
-    samples = features.build_samples(vectors, labels)
-    return FeatureStages(aligned, windowed, counts, dictionary, encoded, maxima, normalized, vectors,
-                         labels, samples)
+    return FeatureStages(aligned, windowed, counts, labels=labels, **sample_stages(counts, labels))
+
+
+def sample_stages(counts: DataFrame, labels: DataFrame, largest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The stages after the counts, from the dictionary to the samples.
+
+    ``largest`` may hold the largest count of each code, as ``counts`` rows of
+    any patient. Dictionary and maxima then come from it, and as both are as
+    small as it is, the counts are joined where they are."""
+    dictionary = features.feature_dictionary(counts if largest is None else largest)
+    if largest is None:
+        encoded = features.encode_features(counts, dictionary)
+        maxima = features.feature_maxima(encoded)
+        normalized = features.normalize_features(encoded, maxima)
+    else:
+        book = bounded_broadcast(dictionary, MAX_BROADCAST_CODES)
+        encoded = features.encode_features(counts, book)
+        maxima = features.feature_maxima(features.encode_features(largest, book))
+        normalized = features.normalize_features(encoded, bounded_broadcast(maxima, MAX_BROADCAST_CODES))
+    vectors = features.assemble_vectors(normalized)
+    return {"dictionary": dictionary, "encoded": encoded, "maxima": maxima, "normalized": normalized,
+            "vectors": vectors, "samples": features.build_samples(vectors, labels)}
 
 
 def _inputs(spark: SparkSession, data_dir: str):

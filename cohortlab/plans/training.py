@@ -11,16 +11,18 @@ multi-epoch and batch jobs return their weights directly.
 from __future__ import annotations
 
 import itertools
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import DEFAULT_SEED, hash_uniform
-from cohortlab.operators import batch, evaluation, sampling, scoring, sgd
+from cohortlab.operators import batch, cohorts, evaluation, features, sampling, scoring, sgd
 from cohortlab.operators.features import train_test_split
-from cohortlab.plans.features import build_feature_stages, run_feature_etl
+from cohortlab.plans.features import run_feature_etl, sample_stages
 from cohortlab.plans.models import KEY, test_samples, training_samples
 from cohortlab.sources.model_store import load_models, save_models
 from cohortlab.sources.tables import read_table
@@ -212,6 +214,20 @@ def end_to_end_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STUDY_OBSERVATION_DAYS = (365, 2000)
 STUDY_PREDICTION_DAYS = (30, 90, 180)
+# Models trained at a time; each keeps its training samples cached.
+STUDY_PARALLEL_FITS = 3
+
+
+def count_study_windows(events: DataFrame, outcomes: DataFrame, settings: list[tuple[int, int]]) -> DataFrame:
+    """``patient_id, event_id, w0, w1, ...``: occurrences in the window of each
+    ``(observation days, prediction days)``, from one pass over the events."""
+    index = cohorts.index_dates(events, outcomes, 0)
+    aligned = cohorts.align_events(
+        *cohorts.deal_by_patient(events.select("patient_id", "event_id", "event_date", "value"), index))
+    longest = max(history + ahead for history, ahead in settings)
+    windowed = cohorts.drop_missing_values(cohorts.observation_window(aligned, longest))
+    return features.count_in_windows(
+        windowed, {f"w{i}": cohorts.inside_earlier_window(*setting) for i, setting in enumerate(settings)})
 
 
 def prediction_window_study(spark: SparkSession, data_dir: str, mu: float = 10.0) -> DataFrame:
@@ -221,21 +237,37 @@ def prediction_window_study(spark: SparkSession, data_dir: str, mu: float = 10.0
     patients. Models, scores and ROC points are stored in the run's folder."""
     events, outcomes = read_table(spark, data_dir, "patient_events"), read_table(spark, data_dir, "mortality")
     out = run_folder(spark, "prediction_window_study")
-    settings = []
-    for model, (history, ahead) in enumerate(itertools.product(STUDY_OBSERVATION_DAYS, STUDY_PREDICTION_DAYS)):
-        stages = build_feature_stages(events, outcomes, days=history, prediction_days=ahead)
-        samples = write_and_read(train_test_split(stages.samples), f"{out}/samples/model_id={model}")
+    windows = list(itertools.product(STUDY_OBSERVATION_DAYS, STUDY_PREDICTION_DAYS))
+    # Cached as dealt by patient, so that no setting has to shuffle its counts.
+    counts = count_study_windows(events, outcomes, windows).cache()
+    largest = write_and_read(
+        counts.groupBy("event_id").agg(*[F.max(c).alias(c) for c in counts.columns[2:]]).withColumn(
+            "patient_id", F.lit(None).cast("bigint")), f"{out}/largest_counts")
+    labels = write_and_read(cohorts.patient_labels(events, outcomes), f"{out}/labels")
+
+    def train(setting: tuple[int, tuple[int, int]]) -> tuple:
+        model, (history, ahead) = setting
+        inside, largest_inside = (
+            table.where(F.col(f"w{model}") > 0).select("patient_id", "event_id", F.col(f"w{model}").alias("feature_value"))
+            for table in (counts, largest))
+        stages = sample_stages(inside, labels, largest_inside)
+        samples = write_and_read(train_test_split(stages["samples"]), f"{out}/samples/model_id={model}")
         patients, deaths = samples.agg(F.count(F.lit(1)), F.count(F.when(F.col("label") == 1, 1))).first()
-        n_features = stages.dictionary.count()
-        train = batch.prepare_vectors(samples.where("split = 'train'"), ["patient_id"], max(n_features, 1))
+        n_features = stages["dictionary"].count()
+        vectors = batch.prepare_vectors(samples.where("split = 'train'"), ["patient_id"], max(n_features, 1))
         weights = sgd.weights_frame(
-            spark, {(model,): np.asarray(batch.fit_vectors(train, mu, max_iter=200, tol=1e-8, n_features=max(n_features, 1)))}, ["model_id"])
-        registry = registry_frame(spark, [(model, f"{history}:{ahead}", 0.0, mu, "l2", n_features, train.count())])
-        train.unpersist()
+            spark, {(model,): np.asarray(batch.fit_vectors(vectors, mu, max_iter=200, tol=1e-8, n_features=max(n_features, 1)))}, ["model_id"])
+        registry = registry_frame(spark, [(model, f"{history}:{ahead}", 0.0, mu, "l2", n_features, vectors.count())])
+        vectors.unpersist()
         save_models(registry, weights, f"{out}/models/{model}")
-        scoring.predict_proba(samples.where("split = 'test'"), registry, weights, ["patient_id"], ["label"]).write.mode(
-            "append").parquet(f"{out}/scores")
-        settings.append((model, history, ahead, patients, deaths, n_features))
+        scoring.predict_proba(samples.where("split = 'test'"), registry, weights, ["patient_id"], ["label"]).write.parquet(
+            f"{out}/scores/setting={model}")
+        return model, history, ahead, patients, deaths, n_features
+
+    # A fit is a long row of short jobs, so a few side by side keep the cluster busy.
+    with ThreadPool(STUDY_PARALLEL_FITS) as pool:
+        settings = pool.map(inheritable_thread_target(spark)(train), enumerate(windows), chunksize=1)
+    counts.unpersist()
     points, areas = evaluation.roc_and_auc(spark.read.parquet(f"{out}/scores"), by=["model_id"])
     known = spark.createDataFrame(
         settings, "model_id int, observation_days int, prediction_days int, patients long, deaths long, features long")

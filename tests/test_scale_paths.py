@@ -10,6 +10,7 @@ import pytest
 
 from cohortlab.operators import cohorts, evaluation, features, ordering, scoring, sgd
 from cohortlab.plans import models as model_plans
+from cohortlab.plans import training
 from cohortlab.plans.features import build_feature_stages
 from cohortlab.sources.tables import read_table
 
@@ -92,6 +93,15 @@ def test_scaled_values_of_many_events_take_more_tasks(spark, small_dir, monkeypa
     assert sorted(map(tuple, many.collect())) == few
 
 
+def test_windows_counted_together_match_each_alone(spark, small_dir):
+    events, outcomes = read_table(spark, small_dir, "patient_events"), read_table(spark, small_dir, "mortality")
+    settings = [(365, 180), (2000, 30)]
+    together = training.count_study_windows(events, outcomes, settings).collect()
+    for i, (history, ahead) in enumerate(settings):
+        alone = build_feature_stages(events, outcomes, days=history, prediction_days=ahead).counts.collect()
+        assert sorted((r.patient_id, r.event_id, r[f"w{i}"]) for r in together if r[f"w{i}"]) == sorted(map(tuple, alone))
+
+
 def test_training_holds_one_batch_of_a_shard():
     alive = weakref.WeakSet()
 
