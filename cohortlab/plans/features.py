@@ -370,11 +370,12 @@ def cohort_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     patients are left out, so the table can guide modelling without seeing
     held-out outcomes."""
     stages = build_feature_stages(*_inputs(spark, data_dir))
-    split = features.train_test_split(stages.samples.select("patient_id", "label"))
-    train = split.where(F.col("split") == "train").select("patient_id", "label")
-    joined = stages.normalized.join(train, "patient_id")
+    # Samples hold label and scaled values side by side, so no large tables are joined again.
+    train = features.train_test_split(stages.samples).where(F.col("split") == "train")
+    carried = train.select("label", F.explode("features").alias("f")).select(
+        "label", "f.idx", F.col("f.value").alias("feature_value"))
     dead, alive = F.col("label") == 1, F.col("label") == 0
-    per_idx = joined.groupBy("idx").agg(
+    per_idx = carried.groupBy("idx").agg(
         F.count(F.when(dead, 1)).alias("dead_carriers"),
         F.count(F.when(alive, 1)).alias("alive_carriers"),
         F.avg(F.when(dead, F.col("feature_value"))).alias("dead_mean"),

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cohortlab.plans import features as plans
+from cohortlab.sources.tables import read_table
 from oracle import assert_same
 
 CASES = [
@@ -29,3 +30,13 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(plans, name)(spark, data_dir), data_dir, sql)
+
+
+def test_balance_needs_only_samples_and_dictionary(spark, small_dir):
+    def stored_inputs(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+
+    events, outcomes = (read_table(spark, small_dir, name) for name in ("patient_events", "mortality"))
+    stages = plans.build_feature_stages(events, outcomes)
+    balance = plans.cohort_feature_balance(spark, small_dir)
+    assert stored_inputs(balance) == stored_inputs(stages.samples) + stored_inputs(stages.dictionary)
