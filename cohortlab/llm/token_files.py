@@ -18,9 +18,11 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 import zstandard
@@ -99,10 +101,17 @@ class ShardReader:
         return self.ids
 
 
+def _bounds(lengths: np.ndarray | list[int]) -> np.ndarray:
+    """Where stretches of these lengths begin when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
 class BatchTokenizer:
     """The ``tokenizers`` library on the distinct pieces of many texts."""
 
-    PIECES, CHARS, JOINED = 700_000, 64, 200
+    #: Pieces remembered (all are indexed for every batch, so more would cost
+    #: more than they save), their longest, and how many are encoded together.
+    PIECES, CHARS, JOINED = 200_000, 64, 200
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -115,32 +124,49 @@ class BatchTokenizer:
         self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         for token, number in vocabulary.items():
             self.begins[number] = token.startswith("Ġ")  # stands for a space
-        self.known: dict[str, bytes] = {}
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """Ids of pieces that follow a space. Those without a space inside are
+        joined by spaces, encoded together and cut where a token begins with one."""
+        plain = [" " not in p for p in pieces]
+        joined = [p for p, one in zip(pieces, plain) if one]
+        groups = [" " + " ".join(joined[i : i + self.JOINED]) for i in range(0, len(joined), self.JOINED)]
+        ids = np.concatenate([np.array([], "<u4"), *self._encode(groups)])
+        lists = pa.ListArray.from_arrays(np.append(np.flatnonzero(self.begins[ids]), len(ids)).astype(np.int32), ids)
+        if len(lists) != len(joined):
+            raise ValueError("the tokenizer does not begin a token at every space")
+        if len(joined) == len(pieces):
+            return lists
+        odd = self._encode([" " + p for p, one in zip(pieces, plain) if not one])
+        order = np.argsort(np.argsort(~np.array(plain), kind="stable"))
+        return pa.concat_arrays([lists, pa.array(odd, lists.type)]).take(pa.array(order))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers. Pieces seen
-        before are looked up. New ones are joined by spaces, encoded together
-        and cut where a token begins with a space."""
+        """Ids of each text as little-endian 32-bit integers. Each distinct
+        piece is looked up once, or encoded if it is new, and its ids are then
+        copied to wherever it stands."""
         cut = [space_pieces(text) for text in texts]
         heads = self._encode([pieces[0] for pieces in cut])
-        known = self.known
-        new = list({p for pieces in cut for p in pieces[1:] if p not in known})
-        plain = [p for p in new if " " not in p]
-        fresh = dict(zip(odd := [p for p in new if " " in p], (i.tobytes() for i in self._encode([" " + p for p in odd]))))
-        groups = [plain[i : i + self.JOINED] for i in range(0, len(plain), self.JOINED)]
-        for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
-            packed, starts = ids.tobytes(), (np.flatnonzero(self.begins[ids]) * 4).tolist()
-            fresh.update(zip(group, (packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)])), strict=True))
-        room = self.PIECES - len(known)
-        if room >= len(fresh):
-            known.update((p, i) for p, i in fresh.items() if len(p) <= self.CHARS)
-        return [
-            head.tobytes() + b"".join([known.get(p) or fresh[p] for p in pieces[1:]])
-            for head, pieces in zip(heads, cut)
-        ]
+        coded = pa.array(list(chain.from_iterable(pieces[1:] for pieces in cut)), pa.string()).dictionary_encode()
+        found = pc.index_in(coded.dictionary, self.known)
+        new = coded.dictionary.filter(found.is_null())
+        new_ids = self._encode_pieces(new.to_pylist())
+        at = found.to_numpy(zero_copy_only=False).copy()
+        at[np.isnan(at)] = len(self.known) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, new_ids])
+        places = at.astype(np.int64)[coded.indices.to_numpy()]
+        tokens = ids.take(pa.array(places))
+        bounds = tokens.offsets.to_numpy()[_bounds([len(pieces) - 1 for pieces in cut])].tolist()
+        tokens = tokens.values.to_numpy()
+        if len(self.known) + len(new) <= self.PIECES:
+            short = pc.less_equal(pc.utf8_length(new), self.CHARS)
+            self.known = pa.concat_arrays([self.known, new.filter(short)])
+            self.known_ids = pa.concat_arrays([self.known_ids, new_ids.filter(short)])
+        return [head.tobytes() + tokens[a:b].tobytes() for head, a, b in zip(heads, bounds, bounds[1:])]
 
 
 @functools.cache

@@ -268,6 +268,22 @@ def test_encoding_equals_the_library(spark, texts, tokenizer_file):
     assert [bytes(r["ids"]) for r in one] == [bytes(stored[17]["ids"])]
 
 
+def test_remembered_pieces_are_not_encoded_again(tokenizer_file, monkeypatch):
+    long = "x" * 100
+    texts = ["", " ", "one two two  three", f"a {long} b\n c", "two three one", "\u3000 d e"]
+    tokenizer = token_files.BatchTokenizer(tokenizer_file)
+    plain = [np.array(tokenizer.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoded, encode = [], tokenizer._encode_pieces
+    monkeypatch.setattr(tokenizer, "_encode_pieces", lambda pieces: encoded.append(sorted(pieces)) or encode(pieces))
+    for _ in range(2):
+        assert tokenizer(texts) == plain
+    assert len(encoded[0]) == len(set(encoded[0])) and encoded[1] == [long]
+    monkeypatch.setattr(tokenizer, "PIECES", 0)  # nothing more is remembered
+    for _ in range(2):
+        assert tokenizer(["new two new"]) == [np.array(tokenizer.tokenizer.encode("new two new").ids, "<u4").tobytes()]
+    assert encoded[2:] == [["new"], ["new"]]
+
+
 def test_merging_with_and_without_spaces(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in json.load(file)["model"]["merges"]]
