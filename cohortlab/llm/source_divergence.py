@@ -1,10 +1,10 @@
 """How far the sources of each language differ in the words that they use.
 
-``CountVectorizer`` finds the terms of each language that enough of its
-documents contain, without a limit on their number, and turns every document
-into a sparse vector of exact counts. The vectors are summed per source. Each
-source then has a smoothed share for every term of its language, and two
-sources differ by the triangular discrimination of their shares.
+One pass over the texts counts the terms of each source and the documents that
+hold them. Terms in enough documents of their language stay, without a limit on
+their number. Each source then has a smoothed share for every term of its
+language, and two sources differ by the triangular discrimination of their
+shares.
 
 A source lacks most terms of its language, and all those have the same share.
 So two sources are first compared as if they had no terms, then corrected for
@@ -16,31 +16,50 @@ do not depend on the order of sums.
 from __future__ import annotations
 
 import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.llm.texts import SLICE_ROWS, utf8
 from cohortlab.sources.workspace import run_folder, write_and_read
 
-#: Everything but letters and characters outside ASCII parts terms.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes of UTF-8 texts with A-Z in lower case. Everything but letters and
+#: characters outside ASCII parts terms and becomes a space.
+TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b) in string.ascii_letters else b if b > 127 else 32 for b in range(256))
+#: A task passes its counts on when it holds so many, which bounds its memory.
+HELD_COUNTS = 500_000
 TOP_TERMS = 10
 
 
-def _named_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, terms``; terms carry their language in front, so that one
-    vocabulary holds those of every language."""
-    text = F.coalesce("text", F.lit(""))
-    plain = F.octet_length(text) == F.char_length(text)  # lower() is faster, but changes letters outside ASCII too
-    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    terms = F.filter(F.split(lower, BETWEEN_TERMS), lambda term: term != "")
-    lang = F.coalesce("lang", F.lit(""))
-    return docs.select(
-        lang.alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
-        F.transform(terms, lambda term: F.concat(lang, F.lit(" "), term)).alias("terms"),
-    )
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, source, term, n, docs`` from ``lang, source, text``: how often the
+    terms occur and in how many documents. A term may come more than once."""
+    counts, docs = defaultdict(Counter), defaultdict(Counter)
+
+    def held() -> pa.RecordBatch:
+        columns = [[], [], [], [], []]
+        for (lang, source), n in counts.items():
+            values = [lang] * len(n), [source] * len(n), n, n.values(), map(docs[lang, source].__getitem__, n)
+            for column, more in zip(columns, values):
+                column.extend(more)
+        kinds = pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["lang", "source", "term", "n", "docs"])
+
+    for whole in batches:
+        for at in range(0, whole.num_rows, SLICE_ROWS):
+            batch = whole.slice(at, SLICE_ROWS)
+            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2))):
+                terms = text.translate(TERM_BYTES).split()
+                counts[lang, source].update(terms)
+                docs[lang, source].update(set(terms))
+            if sum(map(len, counts.values())) >= HELD_COUNTS:
+                yield held()
+                counts.clear()
+                docs.clear()
+    yield held()
 
 
 def _share(count: str, total: str, vocabulary: str = "vocabulary") -> Column:
@@ -53,28 +72,19 @@ def _apart(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q})) div ({p} + {q})"
 
 
-def count_terms(docs: DataFrame, folder: str, min_docs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The terms ``(idx, lang, term)``, the sources ``(id, lang, source)`` and how
-    often each source has each term ``(id, idx, n)``, for pairs that occur."""
-    spark = docs.sparkSession
-    named = _named_terms(docs)
-    # An empty term in just enough rows: a vocabulary must not be empty.
-    enough = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
-    counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1)
-    model = counter.fit(named.select("terms").unionByName(enough))
-    words = pa.table({"idx": pa.array(range(len(model.vocabulary)), pa.int32()), "word": model.vocabulary})
-    terms = write_and_read(
-        spark.createDataFrame(words).filter("word != ''").select(
-            "idx", F.expr("left(word, length(word) - length(substring_index(word, ' ', -1)) - 1)").alias("lang"),
-            F.substring_index("word", " ", -1).alias("term")),
-        f"{folder}/terms",
-    )
+def count_terms(docs: DataFrame, folder: str, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The sources ``(id, lang, source)`` and how often each has each term
+    ``(id, lang, term, n)``, for pairs that occur and terms that enough documents hold."""
+    named = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
     sources = write_and_read(
         named.select("lang", "source").distinct().withColumn("id", F.monotonically_increasing_id()), f"{folder}/sources")
-    vectors = model.transform(named.join(sources, ["lang", "source"])).select("id", F.unwrap_udt("vector").alias("v"))
-    counts = vectors.select("id", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e")).groupBy(
-        "id", F.col("e.indices").alias("idx")).agg(F.sum("e.values").cast("long").alias("n"))
-    return terms, sources, write_and_read(counts, f"{folder}/counts")
+    found = named.mapInArrow(_count_in_task, "lang string, source string, term binary, n long, docs long")
+    counts = (
+        found.withColumn("term", F.col("term").cast("string"))
+        .withColumn("docs", F.sum("docs").over(Window.partitionBy("term", "lang"))).filter(F.col("docs") >= min_docs)
+        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    )
+    return sources, write_and_read(counts.join(sources, ["lang", "source"]).select("id", "lang", "term", "n"), f"{folder}/counts")
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -90,14 +100,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = TOP_
     language without terms by 0. Ties go by name. An empty table gives no rows.
     """
     folder = run_folder(docs.sparkSession, "source_divergence")
-    terms, sources, counts = count_terms(docs, folder, min_docs)
-    size = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"))
+    sources, counts = count_terms(docs, folder, min_docs)
+    of_lang = write_and_read(counts.groupBy("lang", "term").agg(F.sum("n").alias("n")), f"{folder}/terms")
+    size = of_lang.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"))
     total = counts.groupBy("id").agg(F.sum("n").alias("total"))
     groups = write_and_read(
         sources.join(size, "lang", "left").join(total, "id", "left").fillna(0, ["vocabulary", "total"])
         .withColumn("none", _share("0", "total")), f"{folder}/groups")
     shares = write_and_read(
-        counts.join(groups, "id").select("id", "lang", "idx", "none", _share("n", "total").alias("p")), f"{folder}/shares")
+        counts.join(groups.drop("lang"), "id").select("id", "lang", "term", "none", _share("n", "total").alias("p")), f"{folder}/shares")
 
     a, b = groups.select("lang", "vocabulary", F.struct("id", "none").alias("a")), groups.select("lang", F.struct("id", "none").alias("b"))
     bare = a.join(b, "lang").filter("a.id != b.id").select(
@@ -105,7 +116,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = TOP_
     alike = shares.groupBy("lang", "id", "none", "p").agg(F.count(F.lit(1)).alias("n"))
     one = alike.join(b, "lang").filter("id != b.id").select(
         "id", F.col("b.id").alias("other"), F.expr(f"n * ({_apart('p', 'b.none')} - {_apart('none', 'b.none')})").alias("value"))
-    held = shares.groupBy("idx").agg(F.collect_list(F.struct("id", "none", "p")).alias("held"))  # one per source at most
+    held = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("id", "none", "p")).alias("held"))  # one per source at most
     both = held.select("held", F.explode("held").alias("a")).select("a", F.explode("held").alias("b")).filter("a.id < b.id").groupBy(
         "a.id", F.col("b.id").alias("other")).agg(F.sum(F.expr(
             f"{_apart('a.p', 'b.p')} - {_apart('a.p', 'b.none')} - {_apart('a.none', 'b.p')} + {_apart('a.none', 'b.none')}"
@@ -116,10 +127,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = TOP_
     pairs = sums.join(sources.select(F.col("id").alias("other"), F.col("source").alias("item")), "other").select(
         "id", F.lit("pair").alias("part"), "item", "value")
 
-    of_lang = counts.groupBy("idx").agg(F.sum("n").alias("n")).join(terms, "idx")
     whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("vocabulary").alias("vocabulary"))
-    usual = of_lang.join(whole, "lang").select("idx", "term", _share("n", "total").alias("q"))
-    telling = shares.join(usual, "idx").filter("p > q").select(
+    usual = of_lang.join(whole, "lang").select("lang", "term", _share("n", "total").alias("q"))
+    telling = shares.join(usual, ["lang", "term"]).filter("p > q").select(
         "id", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(_apart("p", "q")).alias("value"))
 
     first = Window.partitionBy("id").orderBy(F.desc("value"), "item")

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from cohortlab.llm import source_divergence as operator
 from cohortlab.llm.source_divergence import source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, term string, value string"
@@ -58,3 +61,16 @@ def test_divergence_matches_plain_sums(spark):
 
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_passes_counts_on_before_it_holds_many(monkeypatch):
+    texts = ["Éa b-B", None, "b\x0bc 漢"] * 600
+    rows = pa.record_batch([["en"] * 1800, ["a", "a", "b"] * 600, texts], ["lang", "source", "text"])
+    monkeypatch.setattr(operator, "HELD_COUNTS", 3)
+    passed = [batch.to_pylist() for batch in operator._count_in_task(iter([rows]))]
+    assert len(passed) == 5
+    sums = Counter()
+    for row in (row for batch in passed for row in batch):
+        sums.update({(row["source"], row["term"].decode(), column): row[column] for column in ("n", "docs")})
+    expected = {("a", "Éa"): (600, 600), ("a", "b"): (1200, 600), ("b", "b"): (600, 600), ("b", "c"): (600, 600), ("b", "漢"): (600, 600)}
+    assert sums == {(*key, column): n for key, both in expected.items() for column, n in zip(("n", "docs"), both)}
