@@ -28,7 +28,8 @@ WORDS = regex.compile(
 )
 
 _WHITE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LOOSE_SPACE = re.compile(f" (?:[{_WHITE}]|\\Z)")
+#: A space that begins no word.
+LOOSE_SPACE = re.compile(f" (?:[{_WHITE}]|\\Z)")
 _WORD_SPACE = re.compile(f" (?=[^{_WHITE}])")
 
 #: Pieces and words remembered per Python worker (workers serve many tasks and
@@ -44,7 +45,7 @@ def space_pieces(text: str) -> list[str]:
     Words never reach across such a space, so pieces can be encoded one by one
     (each but the first with its space put back).
     """
-    if _LOOSE_SPACE.search(text) is None:
+    if LOOSE_SPACE.search(text) is None:
         return text.split(" ")
     return _WORD_SPACE.split(text)
 

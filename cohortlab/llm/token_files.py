@@ -18,7 +18,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.bpe import space_pieces
+from cohortlab.llm.bpe import LOOSE_SPACE, space_pieces
 from cohortlab.llm.texts import SLICE_ROWS
 from cohortlab.sources.workspace import run_folder, write_and_read
 
@@ -106,12 +106,21 @@ def _bounds(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def _cut_texts(texts: list[str]) -> pa.ListArray:
+    """``space_pieces`` of every text. Arrow cuts those where each space begins a word."""
+    loose = np.array([LOOSE_SPACE.search(text) is not None for text in texts], bool)
+    plain = pc.split_pattern(pa.array([t for t, odd in zip(texts, loose) if not odd], pa.string()), " ")
+    if not loose.any():
+        return plain
+    others = pa.array([space_pieces(t) for t, odd in zip(texts, loose) if odd], plain.type)
+    return pa.concat_arrays([plain, others]).take(pa.array(np.argsort(np.argsort(loose, kind="stable"))))
+
+
 class BatchTokenizer:
     """The ``tokenizers`` library on the distinct pieces of many texts."""
 
-    #: Pieces remembered (all are indexed for every batch, so more would cost
-    #: more than they save), their longest, and how many are encoded together.
-    PIECES, CHARS, JOINED = 200_000, 64, 200
+    #: Pieces remembered, their longest, and how many are encoded together.
+    PIECES, CHARS, JOINED = 1_000_000, 64, 200
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -124,7 +133,8 @@ class BatchTokenizer:
         self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         for token, number in vocabulary.items():
             self.begins[number] = token.startswith("Ġ")  # stands for a space
-        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.known: dict[str, int] = {}  # where the ids of a piece are
+        self.known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -149,23 +159,28 @@ class BatchTokenizer:
         """Ids of each text as little-endian 32-bit integers. Each distinct
         piece is looked up once, or encoded if it is new, and its ids are then
         copied to wherever it stands."""
-        cut = [space_pieces(text) for text in texts]
-        heads = self._encode([pieces[0] for pieces in cut])
-        coded = pa.array(list(chain.from_iterable(pieces[1:] for pieces in cut)), pa.string()).dictionary_encode()
-        found = pc.index_in(coded.dictionary, self.known)
-        new = coded.dictionary.filter(found.is_null())
-        new_ids = self._encode_pieces(new.to_pylist())
-        at = found.to_numpy(zero_copy_only=False).copy()
-        at[np.isnan(at)] = len(self.known) + np.arange(len(new))
+        cut = _cut_texts(texts)
+        starts = cut.offsets.to_numpy()
+        first = np.zeros(len(cut.values), bool)
+        first[starts[:-1]] = True
+        heads = self._encode(cut.values.filter(pa.array(first)).to_pylist())
+        coded = cut.values.filter(pa.array(~first)).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        at = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(at < 0)
+        new = [distinct[i] for i in missing.tolist()]
+        new_ids = self._encode_pieces(new)
+        at[missing] = len(self.known_ids) + np.arange(len(new))
         ids = pa.concat_arrays([self.known_ids, new_ids])
-        places = at.astype(np.int64)[coded.indices.to_numpy()]
+        places = at[coded.indices.to_numpy()]
         tokens = ids.take(pa.array(places))
-        bounds = tokens.offsets.to_numpy()[_bounds([len(pieces) - 1 for pieces in cut])].tolist()
+        bounds = tokens.offsets.to_numpy()[_bounds(np.diff(starts) - 1)].tolist()
         tokens = tokens.values.to_numpy()
-        if len(self.known) + len(new) <= self.PIECES:
-            short = pc.less_equal(pc.utf8_length(new), self.CHARS)
-            self.known = pa.concat_arrays([self.known, new.filter(short)])
-            self.known_ids = pa.concat_arrays([self.known_ids, new_ids.filter(short)])
+        room = max(self.PIECES - len(self.known), 0)
+        short = [i for i, piece in enumerate(new) if len(piece) <= self.CHARS][:room]
+        if short:
+            self.known.update(zip([new[i] for i in short], range(len(self.known), self.PIECES)))
+            self.known_ids = pa.concat_arrays([self.known_ids, new_ids.take(pa.array(short))])
         return [head.tobytes() + tokens[a:b].tobytes() for head, a, b in zip(heads, bounds, bounds[1:])]
 
 

@@ -284,6 +284,21 @@ def test_remembered_pieces_are_not_encoded_again(tokenizer_file, monkeypatch):
     assert encoded[2:] == [["new"], ["new"]]
 
 
+def test_token_files_remember_pieces_up_to_the_limit(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_files.BatchTokenizer, "PIECES", 5)
+    tokenizer = token_files.BatchTokenizer(tokenizer_file)
+    made = []
+    encode = tokenizer._encode_pieces
+    monkeypatch.setattr(tokenizer, "_encode_pieces", lambda pieces: made.append(pieces) or encode(pieces))
+    batches = [["a b c", "", "b  c d "], ["x c b e f g h"], ["y h g f e d c b"]]
+    plain = bpe.PieceEncoder(tokenizer_file)
+    for texts in batches:
+        assert tokenizer(texts) == [plain.encode(text) for text in texts]
+    assert len(tokenizer.known) == len(tokenizer.known_ids) == 5
+    assert not set(made[0]) & set(made[1])
+
+
+
 def test_merging_with_and_without_spaces(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in json.load(file)["model"]["merges"]]
